@@ -25,12 +25,19 @@ LATEST_LOAN_COLUMNS = (
 VERSION_ORDER = ("loaded_at", "filename")
 
 
-def latest_by_key(df: DataFrame, key: str, payload: tuple[str, ...], count_col: str | None = None) -> DataFrame:
-    """One row per ``key``: the payload of its newest version, plus the number of its rows."""
+def latest_by_key(
+    df: DataFrame, key: str, payload: tuple[str, ...], count_col: str | None = None, weight_col: str | None = None
+) -> DataFrame:
+    """One row per ``key``: the payload of its newest version, plus the number of its rows.
+
+    With ``weight_col`` each row counts as that many rows (rows that are themselves counts, as
+    when merging a stored state with new rows).
+    """
     newest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in payload if c not in VERSION_ORDER]))
     aggs = [newest.alias("_newest")]
     if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
+        count = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+        aggs.append(count.cast("bigint").alias(count_col))
     grouped = df.groupBy(key).agg(*aggs)
     out = [F.col(key)] + [F.col(f"_newest.{c}").alias(c) for c in payload if c != key]
     if count_col:

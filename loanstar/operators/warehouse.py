@@ -174,8 +174,8 @@ def month_rank(df: DataFrame, year_col: str, month_col: str, rank_col: str) -> D
     return joined.drop("_rank_year", "_rank_month")
 
 
-def loan_mart(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
-    """The loan-level mart: one row per (fact row, matching borrower row, matching branch row)."""
+def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """The mart's rows and measures before the month rank: fact x borrower x branch."""
     f = fact.select(
         "loan_id", "customer_id", "branch_id", "loan_product", "disbursement_date", "maturity_date",
         F.col("loan_amount").alias("disbursed_amt"),
@@ -185,7 +185,7 @@ def loan_mart(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> Dat
     )
     joined = join_customers(join_branches(f, branches), customers)
     year, month = year_month(F.col("disbursement_date"))
-    measured = joined.select(
+    return joined.select(
         F.col("customer_id").alias("fact_customer_id"),
         "dim_customer_id",
         F.col("branch_id").alias("fact_branch_id"),
@@ -202,11 +202,20 @@ def loan_mart(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> Dat
         year.alias("disbursement_year"),
         month.alias("disbursement_month"),
     )
-    return month_rank(measured, "disbursement_year", "disbursement_month", "disbursement_month_rank").select(
+
+
+def rank_months(unranked: DataFrame) -> DataFrame:
+    """Add the gapless disbursement-month rank to star-joined rows, in mart column order."""
+    return month_rank(unranked, "disbursement_year", "disbursement_month", "disbursement_month_rank").select(
         *MART_COLUMNS
     )
 
 
+def loan_mart(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """The loan-level mart: one row per (fact row, matching borrower row, matching branch row)."""
+    return rank_months(star_join(fact, customers, branches))
+
+
 def matched_fact_rows(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Fact rows with at least one borrower and one branch match (semi-joins; no row multiplication)."""
     customer_keys = customers.select(F.col("customer_id").alias("_ck"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstar.operators import cleaning, current_state, datasets, portfolio, quality, warehouse
+from loanstar.operators import cleaning, current_state, datasets, lineage, portfolio, quality, sketches, warehouse
 from loanstar.plans.warehouse import build_loan_fact, report_mart, star_schema
 from loanstar.sources import staging
 
@@ -186,3 +186,19 @@ def borrower_age_band_default_rates(spark: SparkSession, staging_dir: str, as_of
     return current_state.borrower_age_band_default_rates(
         latest_loan_state(spark, staging_dir), current_borrower_dimension(spark, staging_dir), as_of
     )
+
+
+# Approximate statistics and load identity -------------------------------------------------------
+
+
+def approx_distinct_borrowers_by_branch(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return sketches.distinct_borrowers_by_branch(staging.read_loans(spark, staging_dir))
+
+
+def approx_balance_quantiles_by_product(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return sketches.balance_quantiles_by_product(staging.read_loans(spark, staging_dir))
+
+
+def stamp_load_ids(spark: SparkSession, staging_dir: str, load_id: str | None = None) -> DataFrame:
+    """Staged loan rows with the identity of this load and a row identifier."""
+    return lineage.stamp_load_ids(staging.read_loans(spark, staging_dir), load_id)
