@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstar.operators import cleaning, current_state, datasets, lineage, portfolio, quality, sketches, warehouse
+from loanstar.operators import cleaning, current_state, datasets, entities, lineage, portfolio, quality, sketches, warehouse
 from loanstar.plans.warehouse import build_loan_fact, report_mart, star_schema
 from loanstar.sources import staging
 
@@ -202,3 +202,8 @@ def approx_balance_quantiles_by_product(spark: SparkSession, staging_dir: str) -
 def stamp_load_ids(spark: SparkSession, staging_dir: str, load_id: str | None = None) -> DataFrame:
     """Staged loan rows with the identity of this load and a row identifier."""
     return lineage.stamp_load_ids(staging.read_loans(spark, staging_dir), load_id)
+
+
+def resolve_borrower_entities(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Each usable borrower key and the entity (smallest linked key) it belongs to."""
+    return entities.resolve_entities(staging.read_borrowers(spark, staging_dir))
