@@ -16,7 +16,7 @@ contents, and simply running again finishes the job; nothing is appended twice.
   before any table is replaced.
 * :func:`refresh_warehouse` runs both.
 
-Row counts are taken with ``observe`` while writing, not by scanning the results again.
+Row counts come from the written Parquet files' footers, not from scanning the results again.
 Connection strings and credentials are never logged: these jobs log table names and counts only.
 """
 
@@ -25,8 +25,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.operators import cleaning, datasets, warehouse
 from loanstar.session import work_dir
@@ -59,9 +58,10 @@ class Written:
 
 
 def _stage_counted(store: TableStore, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), meta=None) -> Written:
-    observation = Observation(f"{layer}.{name}")
-    staged = store.stage(df.observe(observation, F.count(F.lit(1)).alias("rows")), layer, name, partition_by, meta)
-    return Written(staged, int(observation.get["rows"]))
+    staged = store.stage(df, layer, name, partition_by, meta)
+    # Counting a just-written Parquet folder reads only the files' footers, not the rows.
+    rows = store.spark.read.parquet(store.version_dir(layer, name, staged.version)).count()
+    return Written(staged, int(rows))
 
 
 def _report(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
