@@ -1,9 +1,11 @@
 """Default model: train on the training set without leaky columns, evaluate, score.
 
-A Spark ML pipeline: categorical borrower and loan attributes are indexed and one-hot encoded,
+A Spark ML pipeline: categorical borrower and loan attributes are indexed (all in one pass) and
+one-hot encoded,
 numeric ones (amount, balance, rate, share of the amount still outstanding, cohort month) are
 assembled with missing-value flags, and a logistic regression is fitted with distributed
-L-BFGS. The label-defining arrears columns never enter the features.
+L-BFGS over training rows checkpointed once, so its iterations do not rebuild the mart. The
+label-defining arrears columns never enter the features.
 
 Evaluation is the area under the ROC curve computed exactly (no score binning), with tied
 scores counted half, by Spark's distributed binary-classification metrics.
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loanstar.operators import datasets
 from loanstar.plans.warehouse import report_mart
+from loanstar.session import checkpoint_dir
 
 LABEL = "target_default"
 CATEGORICAL = ("loan_product", "gender", "marital_status", "employment_status", "income_bracket", "region", "branch_type")
@@ -42,14 +45,16 @@ def with_features(rows: DataFrame) -> DataFrame:
 
 
 def pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"f_{c}", outputCol=f"f_{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=[f"f_{c}" for c in CATEGORICAL], outputCols=[f"f_{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"f_{c}_idx" for c in CATEGORICAL], outputCols=[f"f_{c}_vec" for c in CATEGORICAL])
     assembler = VectorAssembler(
         inputCols=[f"f_{c}_vec" for c in CATEGORICAL] + [f"f_{c}" for c in NUMERIC] + [f"f_{c}_missing" for c in NUMERIC],
         outputCol="features",
     )
     model = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg_param, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train(training_rows: DataFrame) -> PipelineModel:
@@ -57,7 +62,9 @@ def train(training_rows: DataFrame) -> PipelineModel:
     leaked = set(datasets.LEAKY_COLUMNS) & set(training_rows.columns)
     if leaked:
         raise ValueError(f"training rows carry label-defining columns: {sorted(leaked)}")
-    return pipeline().fit(with_features(training_rows).withColumn(LABEL, F.col(LABEL).cast("double")))
+    checkpoint_dir(training_rows.sparkSession)
+    rows = with_features(training_rows).withColumn(LABEL, F.col(LABEL).cast("double")).checkpoint()
+    return pipeline().fit(rows)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -92,9 +99,9 @@ def coefficients(model: PipelineModel) -> DataFrame:
         if col.endswith("_vec"):
             base = col[: -len("_vec")]
             label_base = base[len("f_"):]
-            indexer = next(s for s in model.stages if getattr(s, "getOutputCol", lambda: None)() == f"{base}_idx")
-            labels = list(indexer.labels) + ["(unseen)"]
-            names.extend(f"{label_base}={label}" for label in labels[:-1])
+            indexer = model.stages[0]
+            labels = indexer.labelsArray[indexer.getOutputCols().index(f"{base}_idx")]
+            names.extend(f"{label_base}={label}" for label in labels)
         else:
             names.append(col[len("f_"):])
     values = lr.coefficients.toArray().tolist()

@@ -16,6 +16,9 @@ contents, and simply running again finishes the job; nothing is appended twice.
   before any table is replaced.
 * :func:`refresh_warehouse` runs both.
 
+Independent builds (the three landing folders; the two dimensions and the fact; the three
+datasets) are submitted from separate threads so Spark overlaps their jobs.
+
 Row counts come from the written Parquet files' footers, not from scanning the results again.
 Connection strings and credentials are never logged: these jobs log table names and counts only.
 """
@@ -23,6 +26,7 @@ Connection strings and credentials are never logged: these jobs log table names
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +68,12 @@ def _stage_counted(store: TableStore, df: DataFrame, layer: str, name: str, part
     return Written(staged, int(rows))
 
 
+def _together(*tasks):
+    """Run independent Spark jobs from several threads, so the scheduler overlaps them."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def _report(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     return spark.createDataFrame(rows, columns)
 
@@ -82,13 +92,17 @@ def ingest_portfolio(spark: SparkSession, landing_root: str, store: TableStore,
     """
     if on_bad_record not in ("fail", "quarantine"):
         raise ValueError("on_bad_record must be 'fail' or 'quarantine'")
-    staged: list[tuple[Written, Written]] = []
-    for folder, table in LANDING_FOLDERS:
+
+    def load(folder: str, table: str):
         read = csv_folder.read_csv_folder(spark, landing_root, folder)
         rows = _stage_counted(store, read.rows, STAGING, table)
         bad = _stage_counted(store, read.quarantine, STAGING, f"{table}_quarantine")
+        first = read.quarantine.orderBy("file_path", "line_no").first() if bad.rows else None
+        return folder, rows, bad, first
+
+    staged: list[tuple[Written, Written]] = []
+    for folder, rows, bad, first in _together(*[lambda f=f, t=t: load(f, t) for f, t in LANDING_FOLDERS]):
         if on_bad_record == "fail" and bad.rows:
-            first = read.quarantine.orderBy("file_path", "line_no").first()
             raise ValueError(
                 f"{bad.rows} malformed records in {folder}; first in {first['file_path']} line {first['line_no']}"
             )
@@ -121,14 +135,18 @@ def transform_warehouse(
         staged = written[(layer, name)].staged
         return spark.read.parquet(store.version_dir(layer, name, staged.version))
 
-    customers = stage(warehouse.dim_customers(cleaning.clean_customers(borrowers, strict)), TRANSFORMED, "customers")
-    location = stage(warehouse.dim_branches(cleaning.clean_branches(branches, strict)), TRANSFORMED, "location")
-    fact = stage(warehouse.fact_loans(cleaning.clean_loans(loans, strict)), TRANSFORMED, "fact_tables")
+    customers, location, fact = _together(
+        lambda: stage(warehouse.dim_customers(cleaning.clean_customers(borrowers, strict)), TRANSFORMED, "customers"),
+        lambda: stage(warehouse.dim_branches(cleaning.clean_branches(branches, strict)), TRANSFORMED, "location"),
+        lambda: stage(warehouse.fact_loans(cleaning.clean_loans(loans, strict)), TRANSFORMED, "fact_tables"),
+    )
     mart = stage(warehouse.loan_mart(fact, customers, location), ANALYTICS, "analytics", MART_PARTITION)
     mart = mart.select(*warehouse.MART_COLUMNS)
-    stage(datasets.training_set(mart, as_of), ANALYTICS, "ml_training")
-    stage(datasets.testing_set(mart, as_of), ANALYTICS, "ml_testing")
-    stage(datasets.inference_set(mart), ANALYTICS, "ml_inference")
+    _together(
+        lambda: stage(datasets.training_set(mart, as_of), ANALYTICS, "ml_training"),
+        lambda: stage(datasets.testing_set(mart, as_of), ANALYTICS, "ml_testing"),
+        lambda: stage(datasets.inference_set(mart), ANALYTICS, "ml_inference"),
+    )
     for key in WAREHOUSE_TABLES:
         store.commit(written[key].staged)
     log.info("published %s", ", ".join(f"{n}={written[(l, n)].rows}" for l, n in WAREHOUSE_TABLES))
