@@ -4,8 +4,9 @@ Staged loan rows arrive as Parquet files in a watched folder, in any order and b
 size. Every job keeps its progress in a checkpoint folder; stopping it at any point and starting
 it again with the same checkpoint neither loses nor repeats a row.
 
-Stateful jobs keep their state in Spark's state store (a streaming ``groupBy``), emit only the
-keys a micro-batch changed (update mode), and hand those to an idempotent sink:
+Stateful jobs keep their state in Spark's state store (a streaming ``groupBy``, or
+``applyInPandasWithState`` where a key must remember what it already emitted), emit only the
+keys a micro-batch changed, and hand those to an idempotent sink:
 :class:`ChangelogTable` writes each micro-batch's rows to a folder named by the batch id,
 overwriting it when a batch is replayed after a restart, and reads the newest row per key.
 The cost of a micro-batch therefore follows the rows it changed, not the size of the table.
@@ -108,31 +109,69 @@ def read_latest_state(state: ChangelogTable) -> DataFrame:
 
 # Live defaults per branch -----------------------------------------------------------------------
 
+# Fields that order a loan's versions (newest last), as in the batch current state.
+VERSION_FIELDS = (
+    "loaded_at", "filename", "customer_id", "branch_id", "disbursement_date", "loan_amount",
+    "outstanding_balance", "days_past_due", "default_flag",
+)
+BRANCH_STATE = "version string, branch_id string, in_default boolean"
+BRANCH_DELTA = "branch_id string, loans bigint, default_loans bigint"
 
-def _branch_contribution(rows: DataFrame, sign: int) -> DataFrame:
-    usable = rows.where(F.col("branch_id").isNotNull() & (F.col("branch_id") != ""))
-    defaulted = F.when(F.col("days_past_due") >= 60, sign).otherwise(0)
-    return usable.select("branch_id", F.lit(sign).alias("loans"), defaulted.alias("default_loans"))
 
+def _version_key(row) -> tuple:
+    """Sort key of a version: field by field, a missing value before any value."""
+    return tuple((0,) if v is None or v != v else (1, v) for v in (row[f] for f in VERSION_FIELDS))
 
-def run_branch_default_monitor(stream: DataFrame, state: ChangelogTable, branch_deltas: ChangelogTable, checkpoint: str) -> None:
+
+def _branch_deltas(key, batches, state):
+    """Per loan: +1 at the branch of its new current row, -1 at the branch of the one it replaces.
+
+    The state keeps the current row's sort key (serialised), branch and default flag.
+    """
+    import pickle
+
+    import pandas as pd
+
+    best, best_key = None, None
+    for pdf in batches:
+        for row in pdf.to_dict("records"):
+            k = _version_key(row)
+            if best_key is None or k > best_key:
+                best, best_key = row, k
+    previous = state.get if state.exists else None
+    if previous is not None and pickle.loads(bytes.fromhex(previous[0])) >= best_key:
+        return
+    rows = []
+    if previous is not None and previous[1]:
+        rows.append((previous[1], -1, -1 if previous[2] else 0))
+    days = best["days_past_due"]
+    in_default = days is not None and days == days and days >= 60
+    branch = best["branch_id"] if best["branch_id"] not in (None, "") else None
+    if branch:
+        rows.append((branch, 1, 1 if in_default else 0))
+    state.update((pickle.dumps(best_key).hex(), branch, bool(in_default)))
+    if rows:
+        yield pd.DataFrame(rows, columns=["branch_id", "loans", "default_loans"])
+
+
+def run_branch_default_monitor(stream: DataFrame, branch_deltas: ChangelogTable, checkpoint: str) -> None:
     """Maintain per-branch counts of current loans and of those in default.
 
-    Each micro-batch adds the new current rows of the loans it changed and subtracts their
-    previous current rows, so a correction moving a loan out of default lowers the count.
+    Each loan's current version lives in the state store; when a newer version arrives (in any
+    order) the loan is moved: +1 at its new branch, -1 at its old one, so a correction taking
+    it out of default lowers the count. Each micro-batch stores only the summed deltas of the
+    branches it touched.
     """
+    versions = current_state.cleaned_loan_versions(stream).select("loan_id", *VERSION_FIELDS)
+    deltas = versions.groupBy("loan_id").applyInPandasWithState(
+        _branch_deltas, BRANCH_DELTA, BRANCH_STATE, "append", "NoTimeout"
+    )
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        previous = state.latest(before=batch_id)
-        delta = _branch_contribution(updates, 1)
-        if previous is not None:
-            changed = updates.select("loan_id")
-            delta = delta.unionByName(_branch_contribution(previous.join(changed, "loan_id", "left_semi"), -1))
-        totals = delta.groupBy("branch_id").agg(F.sum("loans").alias("loans"), F.sum("default_loans").alias("default_loans"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("branch_id").agg(F.sum("loans").alias("loans"), F.sum("default_loans").alias("default_loans"))
         branch_deltas.write(totals, batch_id)
-        state.write(updates, batch_id)
 
-    _foreach(latest_state_updates(stream), handle, checkpoint)
+    _run(deltas.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
 
 
 def read_branch_defaults(branch_deltas: ChangelogTable) -> DataFrame:
@@ -175,27 +214,51 @@ def read_daily_totals(pairs: ChangelogTable) -> DataFrame:
 
 # Arrears alerts -----------------------------------------------------------------------------------
 
+ALERT_STATE = "first_micros bigint, days_past_due double"
+ALERT_ROWS = "loan_id string, alert_loaded_at timestamp, days_past_due double, first_alert boolean"
 
-def arrears_updates(stream: DataFrame, threshold: int = 60) -> DataFrame:
-    """Per loan with a row at ``threshold``+ days: earliest such load time, and the largest days then."""
-    clean = cleaning.clean_loans(stream, strict=False, keep=("loaded_at",))
-    hits = clean.where((F.col("days_past_due") >= threshold) & (F.col("loan_id") != ""))
-    first = F.min(F.struct("loaded_at", (-F.col("days_past_due")).alias("neg_days"))).alias("_first")
-    return hits.groupBy("loan_id").agg(first).select(
-        "loan_id", F.col("_first.loaded_at").alias("alert_loaded_at"), (-F.col("_first.neg_days")).alias("days_past_due")
-    )
 
+def _alerts(key, batches, state):
+    """First alert per loan once; later rows with an earlier load time only correct it.
 
-def run_arrears_alerts(stream: DataFrame, alert_state: ChangelogTable, alerts: ChangelogTable, checkpoint: str) -> None:
-    """Emit one alert per loan the first time it reaches 60 days; keep the corrected first time."""
+    Load times are kept as epoch microseconds so the state does not depend on time zones.
+    """
+    import pandas as pd
+
+    first, days = None, None
+    for pdf in batches:
+        micros = pdf["loaded_at"].astype("int64") // 1000
+        for t, d in zip(micros.tolist(), pdf["days_past_due"].tolist()):
+            if first is None or t < first or (t == first and d > days):
+                first, days = t, d
+    known = state.get if state.exists else None
+    if known is not None:
+        t0, d0 = known
+        if t0 < first or (t0 == first and d0 >= days):
+            return
+    state.update((int(first), float(days)))
+    when = pd.to_datetime(first, unit="us")
+    yield pd.DataFrame([(key[0], when, float(days), known is None)], columns=["loan_id", "alert_loaded_at", "days_past_due", "first_alert"])
+
+
+def run_arrears_alerts(stream: DataFrame, alert_state: ChangelogTable, alerts: ChangelogTable, checkpoint: str, threshold: int = 60) -> None:
+    """Emit one alert per loan the first time it reaches ``threshold`` days; keep the corrected first time.
+
+    Whether a loan was alerted lives in the state store, so each micro-batch only sends the
+    loans alerted for the first time and records corrections of the first load time.
+    """
+    clean = cleaning.clean_loans(stream, strict=False, keep=("loaded_at",))
+    hits = clean.where((F.col("days_past_due") >= threshold) & (F.col("loan_id") != "")).select(
+        "loan_id", "loaded_at", F.col("days_past_due").cast("double").alias("days_past_due")
+    )
+    found = hits.groupBy("loan_id").applyInPandasWithState(_alerts, ALERT_ROWS, ALERT_STATE, "append", "NoTimeout")
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        sent = alerts.changes(before=batch_id)
-        fresh = updates if sent is None else updates.join(sent.select("loan_id"), "loan_id", "left_anti")
-        alerts.write(fresh, batch_id)
-        alert_state.write(updates, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("loan_id", "alert_loaded_at", F.col("days_past_due").cast("decimal(6,2)"), "first_alert")
+        alerts.write(rows.where("first_alert").drop("first_alert"), batch_id)
+        alert_state.write(rows.drop("first_alert"), batch_id)
 
-    _foreach(arrears_updates(stream), handle, checkpoint)
+    _run(found.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
 
 
 def read_alerts(alert_state: ChangelogTable) -> DataFrame:

@@ -137,13 +137,22 @@ def test_streams_survive_restart_and_match_batch(spark, small_dir, scratch_dir):
     incoming = os.path.join(scratch_dir, "incoming")
     state = streams.ChangelogTable(spark, os.path.join(scratch_dir, "state"), ("loan_id",))
     branch = streams.ChangelogTable(spark, os.path.join(scratch_dir, "branch"), ("branch_id",))
-    checkpoint = os.path.join(scratch_dir, "checkpoint")
-    fact_path, fact_checkpoint = os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "fact_checkpoint")
-    for part in (1, 0):  # later rows first, then a restart
+    alert_state = streams.ChangelogTable(spark, os.path.join(scratch_dir, "alert_state"), ("loan_id",))
+    alerts = streams.ChangelogTable(spark, os.path.join(scratch_dir, "alerts"), ("loan_id",))
+    fact_path = os.path.join(scratch_dir, "fact")
+
+    def stream():
+        return streams.loan_stream(spark, os.path.join(incoming, "*"), schema, files_per_trigger=1)
+
+    for part in (1, 0):  # later rows first, then a restart from the checkpoints
         _deliver(spark, small_dir, incoming, part)
-        stream = streams.loan_stream(spark, os.path.join(incoming, "*"), schema, files_per_trigger=1)
-        streams.run_branch_default_monitor(stream, state, branch, checkpoint)
-        streams.append_fact(streams.loan_stream(spark, os.path.join(incoming, "*"), schema), fact_path, fact_checkpoint)
+        streams.run_latest_state(stream(), state, os.path.join(scratch_dir, "cp_state"))
+        streams.run_branch_default_monitor(stream(), branch, os.path.join(scratch_dir, "cp_branch"))
+        streams.run_arrears_alerts(stream(), alert_state, alerts, os.path.join(scratch_dir, "cp_alerts"))
+        streams.append_fact(stream(), fact_path, os.path.join(scratch_dir, "cp_fact"))
     assert_same_bag(streams.read_latest_state(state), reference_sql("latest_loan_state"), small_dir)
     assert_same_bag(spark.read.parquet(fact_path), reference_sql("build_loan_fact"), small_dir)
     assert_same_bag(streams.read_branch_defaults(branch), reference_sql("stream_branch_default_monitor"), small_dir)
+    assert_same_bag(streams.read_alerts(alert_state), reference_sql("stream_arrears_alerts"), small_dir)
+    sent = alerts.changes()
+    assert sent.count() == sent.select("loan_id").distinct().count() == streams.read_alerts(alert_state).count()
