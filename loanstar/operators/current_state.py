@@ -22,6 +22,8 @@ LATEST_LOAN_COLUMNS = (
     "loan_id", "customer_id", "branch_id", "disbursement_date", "loan_amount", "outstanding_balance",
     "days_past_due", "default_flag", "loaded_at",
 )
+# Extra fields kept with each loan's newest version for reports beyond the current-state table.
+LATEST_LOAN_EXTRAS = ("delinquency_start_date",)
 VERSION_ORDER = ("loaded_at", "filename")
 
 
@@ -51,12 +53,16 @@ def cleaned_loan_versions(raw_loans: DataFrame) -> DataFrame:
     return warehouse.drop_blank_keys(clean, "loan_id")
 
 
-def latest_loan_state(raw_loans: DataFrame) -> DataFrame:
-    """The newest version of every loan, with ``source_rows`` counting all its rows."""
+def latest_loan_state(raw_loans: DataFrame, extras: tuple[str, ...] = ()) -> DataFrame:
+    """The newest version of every loan, with ``source_rows`` counting all its rows.
+
+    ``extras`` carries more cleaned columns of the newest version; they rank after the
+    current-state columns, so they never change which version is chosen.
+    """
     versions = cleaned_loan_versions(raw_loans)
-    payload = tuple(c for c in LATEST_LOAN_COLUMNS) + ("filename",)
+    payload = tuple(c for c in LATEST_LOAN_COLUMNS) + ("filename",) + extras
     latest = latest_by_key(versions, "loan_id", payload, count_col="source_rows")
-    return latest.select(*LATEST_LOAN_COLUMNS, F.col("source_rows").cast("bigint"))
+    return latest.select(*LATEST_LOAN_COLUMNS, *extras, F.col("source_rows").cast("bigint"))
 
 
 def current_borrower_dimension(raw_borrowers: DataFrame) -> DataFrame:
@@ -119,3 +125,84 @@ def borrower_age_band_default_rates(latest_loans: DataFrame, borrowers: DataFram
     joined = loans_with_current_borrower(latest_loans, borrowers)
     age = age_in_years(F.col("dob"), as_date(as_of))
     return band_default_rates(joined, floor_band(age, width))
+
+
+def delivered_versions(raw_loans: DataFrame) -> DataFrame:
+    """One cleaned version per (loan, delivered file): the newest row of that loan in that file.
+
+    Copies inside a file collapse here, so a loan's versions are bounded by the number of files
+    it was delivered in, however many rows it has.
+    """
+    versions = cleaned_loan_versions(raw_loans)
+    payload = ("loan_id", "loaded_at", "filename", "days_past_due", "outstanding_balance")
+    newest = F.max(F.struct(*[F.col(c) for c in payload[1:]])).alias("_v")
+    return versions.groupBy("loan_id", "loaded_at", "filename").agg(newest).select(
+        "loan_id", "loaded_at", "filename", "_v.days_past_due", "_v.outstanding_balance"
+    )
+
+
+def arrears_roll_rates(raw_loans: DataFrame) -> DataFrame:
+    """How loans move between arrears buckets from one delivered version to the next.
+
+    Each loan's versions (one per file it was delivered in) are ordered by load time and file
+    name; every consecutive pair is one transition from the earlier version's bucket to the
+    later one's. ``share`` is the part of the transitions leaving ``from_bucket`` that end in
+    ``to_bucket``; ``balance`` sums the later versions' outstanding balances.
+    """
+    from loanstar.functions import arrears_bucket_name
+
+    versions = delivered_versions(raw_loans).withColumn("bucket", arrears_bucket_name(F.col("days_past_due")))
+    order = Window.partitionBy("loan_id").orderBy("loaded_at", "filename")
+    pairs = versions.select(
+        F.lag("bucket").over(order).alias("from_bucket"),
+        F.col("bucket").alias("to_bucket"),
+        "outstanding_balance",
+    ).where(F.col("from_bucket").isNotNull())
+    counts = pairs.groupBy("from_bucket", "to_bucket").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.coalesce(F.sum("outstanding_balance"), F.lit(0)).cast("decimal(22,2)").alias("balance"),
+    )
+    per_source = Window.partitionBy("from_bucket")
+    return counts.select(
+        "from_bucket",
+        "to_bucket",
+        "transitions",
+        (F.col("transitions") / F.sum("transitions").over(per_source)).cast("double").alias("share"),
+        "balance",
+    )
+
+
+def vintage_default_curve(latest_loans: DataFrame, as_of=None, grace_days: int = 60) -> DataFrame:
+    """Cumulative share of each yearly vintage that has defaulted, by months on book.
+
+    A current loan in default (60+ days past due) is taken to have defaulted ``grace_days``
+    after its delinquency started (when that date is missing, at the reporting date). Months
+    run from 0 to the age of the vintage's youngest loan at ``as_of`` (the last month every
+    loan of the vintage has reached); the curve has one row per (vintage, month), built from a
+    per-(vintage, month) count and a window over those few rows.
+    """
+    as_of_date = as_date(as_of)
+    loans = latest_loans.where(F.col("disbursement_date").isNotNull() & (F.col("disbursement_date") <= as_of_date))
+    defaulted_on = F.coalesce(F.date_add(F.col("delinquency_start_date"), grace_days), as_of_date)
+    months_to_default = F.floor(F.months_between(F.least(defaulted_on, as_of_date), F.col("disbursement_date"))).cast("int")
+    marked = loans.select(
+        F.year("disbursement_date").cast("int").alias("vintage"),
+        F.when(F.col("days_past_due") >= 60, F.greatest(months_to_default, F.lit(0))).alias("default_month"),
+        F.floor(F.months_between(as_of_date, F.col("disbursement_date"))).cast("int").alias("age"),
+    )
+    sizes = marked.groupBy("vintage").agg(F.count(F.lit(1)).alias("loans"), F.min("age").alias("max_month"))
+    defaults = marked.where(F.col("default_month").isNotNull()).groupBy("vintage", "default_month").agg(
+        F.count(F.lit(1)).alias("new_defaults")
+    )
+    months = sizes.select("vintage", "loans", F.explode(F.sequence(F.lit(0), F.col("max_month"))).alias("months_on_book"))
+    curve = months.join(
+        defaults, (months["vintage"] == defaults["vintage"]) & (months["months_on_book"] == defaults["default_month"]), "left"
+    ).select(months["vintage"], "months_on_book", "loans", F.coalesce("new_defaults", F.lit(0)).alias("new_defaults"))
+    running = Window.partitionBy("vintage").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return curve.select(
+        "vintage",
+        "months_on_book",
+        "loans",
+        F.sum("new_defaults").over(running).cast("bigint").alias("defaulted"),
+        (F.sum("new_defaults").over(running) / F.col("loans")).cast("double").alias("cumulative_default_rate"),
+    )

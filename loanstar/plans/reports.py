@@ -207,3 +207,14 @@ def stamp_load_ids(spark: SparkSession, staging_dir: str, load_id: str | None =
 def resolve_borrower_entities(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Each usable borrower key and the entity (smallest linked key) it belongs to."""
     return entities.resolve_entities(staging.read_borrowers(spark, staging_dir))
+
+
+def arrears_roll_rates(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Transitions between arrears buckets from each delivered version of a loan to the next."""
+    return current_state.arrears_roll_rates(staging.read_loans(spark, staging_dir))
+
+
+def vintage_default_curve(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:
+    """Cumulative default rate by months on book for each yearly disbursement vintage."""
+    latest = current_state.latest_loan_state(staging.read_loans(spark, staging_dir), extras=current_state.LATEST_LOAN_EXTRAS)
+    return current_state.vintage_default_curve(latest, as_of)

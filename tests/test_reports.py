@@ -42,8 +42,9 @@ PLAIN = [
     "current_borrower_dimension",
     "monthly_disbursement_trend",
     "credit_score_band_default_rates",
+    "arrears_roll_rates",
 ]
-DATED = ["build_training_set", "build_testing_set", "training_set_without_leaky_columns", "assign_ml_split", "borrower_age_band_default_rates"]
+DATED = ["vintage_default_curve", "build_training_set", "build_testing_set", "training_set_without_leaky_columns", "assign_ml_split", "borrower_age_band_default_rates"]
 
 
 @pytest.mark.parametrize("name", PLAIN)
