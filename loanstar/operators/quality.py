@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from loanstar.functions import normalize_code
 from loanstar.operators import warehouse
+from loanstar.operators.relational import union_by_name
 
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
@@ -105,7 +106,4 @@ def layer_counts(staged: DataFrame, fact: DataFrame, customers: DataFrame, branc
     matched = warehouse.matched_fact_rows(fact, customers, branches)
     stages = [("staged", staged), ("fact", fact), ("matched", matched), ("mart", mart)]
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("stage"), "row_count") for name, df in stages]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return union_by_name(counts, allow_missing=False)

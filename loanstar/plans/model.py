@@ -53,7 +53,7 @@ def pipeline(reg_param: float = 0.01) -> Pipeline:
         inputCols=[f"f_{c}_vec" for c in CATEGORICAL] + [f"f_{c}" for c in NUMERIC] + [f"f_{c}_missing" for c in NUMERIC],
         outputCol="features",
     )
-    model = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg_param, maxIter=100)
+    model = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg_param, maxIter=50)
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
@@ -76,7 +76,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def evaluate(model: PipelineModel, testing_rows: DataFrame) -> DataFrame:
     """One row: rows scored, positives, and the exact ROC AUC (NULL when a class is absent)."""
     rows = testing_rows.drop(*[c for c in datasets.LEAKY_COLUMNS if c in testing_rows.columns])
-    scored = score(model, rows).withColumn(LABEL, F.col(LABEL).cast("double"))
+    checkpoint_dir(testing_rows.sparkSession)
+    scored = score(model, rows).select("default_probability", F.col(LABEL).cast("double")).checkpoint()
     counts = scored.agg(F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("positives")).first()
     total, positives = int(counts["rows"]), int(counts["positives"] or 0)
     auc = None
@@ -109,6 +110,15 @@ def coefficients(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def labelled_rows(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:
+    """The mart rows of the training and testing windows, built once and checkpointed."""
+    checkpoint_dir(spark)
+    mart = report_mart(spark, staging_dir)
+    return datasets.in_window(mart, datasets.TRAINING, as_of).unionByName(
+        datasets.in_window(mart, datasets.TESTING, as_of)
+    ).checkpoint()
+
+
 def train_default_model(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:
     """Fit the default model on the leak-free training set; returns its coefficients."""
     mart = report_mart(spark, staging_dir)
@@ -117,9 +127,9 @@ def train_default_model(spark: SparkSession, staging_dir: str, as_of=None) -> Da
 
 def evaluate_default_model(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:
     """Fit on the leak-free training set, report ranking quality on the testing set."""
-    mart = report_mart(spark, staging_dir)
-    model = train(datasets.training_set(mart, as_of, drop_leaky=True))
-    return evaluate(model, datasets.testing_set(mart, as_of))
+    labelled = labelled_rows(spark, staging_dir, as_of)
+    model = train(datasets.training_set(labelled, as_of, drop_leaky=True))
+    return evaluate(model, datasets.testing_set(labelled, as_of))
 
 
 def score_inference_set(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:

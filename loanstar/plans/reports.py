@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.operators import cleaning, current_state, datasets, entities, lineage, portfolio, quality, sketches, warehouse
+from loanstar.operators.relational import union_by_name
 from loanstar.plans.warehouse import build_loan_fact, report_mart, star_schema
 from loanstar.sources import staging
 
@@ -134,10 +135,7 @@ def validate_branch_records(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+    return union_by_name(frames, allow_missing=False)
 
 
 def profile_raw_columns(spark: SparkSession, staging_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ class TableStore:
 
     def append(self, df: DataFrame, layer: str, name: str, meta: dict | None = None) -> str:
         """Publish a version holding the current rows plus ``df``'s rows (a new segment only)."""
-        previous = self.meta(layer, name).get("segments", []) if self.exists(layer, name) else []
+        current = self.current_version(layer, name)
+        previous = self.meta(layer, name, current).get("segments", [current]) if current else []
         staged = self.stage(df, layer, name, meta=meta)
         self.commit(staged, previous + [staged.version])
         return staged.version
