@@ -53,6 +53,8 @@ WAREHOUSE_TABLES = (
     (ANALYTICS, "ml_inference"),
 )
 MART_PARTITION = ("disbursement_year",)
+# Within a year, rows are spread over write tasks by loan key.
+MART_CLUSTER = ("disbursement_month", "loan_id")
 
 
 @dataclass
@@ -62,7 +64,7 @@ class Written:
 
 
 def _stage_counted(store: TableStore, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), meta=None) -> Written:
-    staged = store.stage(df, layer, name, partition_by, meta)
+    staged = store.stage(df, layer, name, partition_by, meta, MART_CLUSTER if partition_by else ())
     # Counting a just-written Parquet folder reads only the files' footers, not the rows.
     rows = store.spark.read.parquet(store.version_dir(layer, name, staged.version)).count()
     return Written(staged, int(rows))
@@ -216,5 +218,5 @@ def publish_partitioned_mart(spark: SparkSession, staging_dir: str, store_root:
         warehouse.dim_customers(cleaning.clean_customers(staging.read_borrowers(spark, staging_dir), False)),
         warehouse.dim_branches(cleaning.clean_branches(staging.read_branches(spark, staging_dir), False)),
     )
-    store.replace(mart, ANALYTICS, "analytics", MART_PARTITION)
+    store.replace(mart, ANALYTICS, "analytics", MART_PARTITION, cluster_by=MART_CLUSTER)
     return read_mart(store)

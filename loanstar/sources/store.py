@@ -61,9 +61,25 @@ class TableStore:
     def version_dir(self, layer: str, name: str, version: str) -> str:
         return f"{self.table_dir(layer, name)}/{version}"
 
-    def stage(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), meta: dict | None = None) -> StagedVersion:
-        """Write ``df`` as a new, not yet visible version."""
+    def stage(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: tuple[str, ...] = (),
+        meta: dict | None = None,
+        cluster_by: tuple[str, ...] = (),
+    ) -> StagedVersion:
+        """Write ``df`` as a new, not yet visible version.
+
+        With ``partition_by`` the rows are first range-partitioned on the partition columns
+        (then ``cluster_by``): each task gets a contiguous, size-balanced slice and writes files
+        for one or two partition values, instead of every task writing a small file for every
+        value.
+        """
         version = new_version()
+        if partition_by:
+            df = df.repartitionByRange(*partition_by, *cluster_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -80,9 +96,17 @@ class TableStore:
             "errorifexists"
         ).text(f"{self.table_dir(staged.layer, staged.name)}/{COMMITS}/{staged.version}")
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), meta: dict | None = None) -> str:
+    def replace(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: tuple[str, ...] = (),
+        meta: dict | None = None,
+        cluster_by: tuple[str, ...] = (),
+    ) -> str:
         """Write and publish a new version in one call; returns the version name."""
-        staged = self.stage(df, layer, name, partition_by, meta)
+        staged = self.stage(df, layer, name, partition_by, meta, cluster_by)
         self.commit(staged)
         return staged.version
 

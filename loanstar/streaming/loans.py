@@ -7,8 +7,8 @@ it again with the same checkpoint neither loses nor repeats a row.
 Stateful jobs keep their state in Spark's state store (a streaming ``groupBy``, or
 ``applyInPandasWithState`` where a key must remember what it already emitted), emit only the
 keys a micro-batch changed, and hand those to an idempotent sink:
-:class:`ChangelogTable` writes each micro-batch's rows to a folder named by the batch id,
-overwriting it when a batch is replayed after a restart, and reads the newest row per key.
+:class:`ChangelogTable` appends each micro-batch's rows once (a batch replayed after a restart
+is recognised by its id and skipped) and reads the newest row per key.
 The cost of a micro-batch therefore follows the rows it changed, not the size of the table.
 """
 
@@ -16,33 +16,44 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanstar.operators import cleaning, current_state, warehouse
+from loanstar.sources.store import TableStore
 
 BATCH = "batch_id"
+CHANGES = "changes"
+LOG = "log"
 
 
 class ChangelogTable:
-    """A keyed table kept as per-micro-batch change folders ``<path>/batch_id=<n>``."""
+    """A keyed table kept as one appended segment per micro-batch.
+
+    Built on :class:`TableStore`: each micro-batch's rows are written as a new segment and
+    published together with the batch id in the table's commit marker. A batch replayed after
+    a restart finds its id already published and is skipped, so nothing is written twice and
+    nothing is ever overwritten or deleted.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...]):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.store = TableStore(spark, path)
         self.keys = keys
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's rows; a replayed batch replaces its own earlier attempt."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        """Store one micro-batch's rows once."""
+        meta = self.store.meta(CHANGES, LOG)
+        done = meta.get("batches", [])
+        if batch_id in done:
+            return
+        self.store.append(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), CHANGES, LOG, meta={"batches": done + [batch_id]})
 
     def changes(self, before: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        if not self.store.exists(CHANGES, LOG):
             return None
+        df = self.store.read(CHANGES, LOG)
         return df if before is None else df.where(F.col(BATCH) < before)
 
     def latest(self, before: int | None = None) -> DataFrame | None:
