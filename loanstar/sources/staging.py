@@ -35,9 +35,28 @@ def staged_path(staging_dir: str, name: str) -> str:
     return f"{staging_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_staged(spark: SparkSession, staging_dir: str, name: str) -> DataFrame:
-    """Scan one staged table (Parquet) from ``staging_dir``."""
-    return spark.read.parquet(staged_path(staging_dir, name))
+# Rows below which spreading a scan costs more than it saves.
+SPREAD_MIN_ROWS = 50_000
+
+
+def spread_over_cores(df: DataFrame, tasks_per_core: int = 2, min_rows: int = SPREAD_MIN_ROWS) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    Cleaning is CPU-bound (regular expressions per value); a table stored as one row group
+    would otherwise be cleaned by a single task. Large inputs already arrive in many splits and
+    are returned unchanged, without a shuffle; tiny ones are not worth a shuffle either (the
+    row count of a Parquet scan comes from file footers).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or df.count() < min_rows:
+        return df
+    return df.repartition(cores * tasks_per_core)
+
+
+def read_staged(spark: SparkSession, staging_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Scan one staged table (Parquet) from ``staging_dir``, spread over the cores if small."""
+    df = spark.read.parquet(staged_path(staging_dir, name))
+    return spread_over_cores(df) if spread else df
 
 
 def read_loans(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -49,7 +68,8 @@ def read_borrowers(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def read_branches(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return read_staged(spark, staging_dir, BRANCHES)
+    """The branch table: a few dozen rows that do not grow with the portfolio, read as is."""
+    return read_staged(spark, staging_dir, BRANCHES, spread=False)
 
 
 def read_landing_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
