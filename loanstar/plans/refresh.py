@@ -12,8 +12,8 @@ contents, and simply running again finishes the job; nothing is appended twice.
   then the mart and the three model datasets (layer ``analytics``) from the just-written
   versions, so each step reads Parquet rather than recomputing its inputs. The mart is stored
   partitioned by ``disbursement_year``; the date-sliced datasets read only their years. All
-  seven tables are published together at the end, so strict casts that fail stop the run
-  before any table is replaced.
+  seven tables are published together at the end by one commit, so strict casts that fail
+  stop the run before any table is replaced, and readers never see a mix of builds.
 * :func:`refresh_warehouse` runs both.
 
 Independent builds (the three landing folders; the two dimensions and the fact; the three
@@ -109,9 +109,8 @@ def ingest_portfolio(spark: SparkSession, landing_root: str, store: TableStore,
                 f"{bad.rows} malformed records in {folder}; first in {first['file_path']} line {first['line_no']}"
             )
         staged.append((rows, bad))
+    store.commit_all([(w.staged, None) for pair in staged for w in pair])
     for rows, bad in staged:
-        store.commit(rows.staged)
-        store.commit(bad.staged)
         log.info("staged %s: %d rows, %d set aside", rows.staged.name, rows.rows, bad.rows)
     return _report(
         spark,
@@ -149,8 +148,7 @@ def transform_warehouse(
         lambda: stage(datasets.testing_set(mart, as_of), ANALYTICS, "ml_testing"),
         lambda: stage(datasets.inference_set(mart), ANALYTICS, "ml_inference"),
     )
-    for key in WAREHOUSE_TABLES:
-        store.commit(written[key].staged)
+    store.commit_all([(written[key].staged, None) for key in WAREHOUSE_TABLES])
     log.info("published %s", ", ".join(f"{n}={written[(l, n)].rows}" for l, n in WAREHOUSE_TABLES))
     return _report(
         spark, [(name, written[(layer, name)].rows) for layer, name in WAREHOUSE_TABLES], "table_name string, row_count bigint"

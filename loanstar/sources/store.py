@@ -1,13 +1,14 @@
 """A folder of stored tables, each replaced atomically by publishing a new version.
 
-Layout of a table ``<root>/<layer>/<name>``::
+Layout::
 
-    v<time>-<id>/            one complete Parquet copy per successful build
-    _commits/v<time>-<id>/   a tiny marker written after the copy is complete
+    <root>/<layer>/<name>/v<time>-<id>/                          one Parquet copy per build
+    <root>/_commits/table=<layer>.<name>/version=v<time>-<id>/   its commit marker
 
-Readers take the newest version that has a commit marker. The marker's one data file reaches
-its final folder only when Spark commits the marker job, so its presence means the version is
-complete. A build that fails or is stopped part-way leaves at most
+Readers take the newest version that has a commit marker. A marker's data file reaches its
+final folder only when Spark commits the marker job, so its presence means the version is
+complete. Markers of several tables are written by one job, so a build that replaces several
+tables publishes them together. A build that fails or is stopped part-way leaves at most
 an unmarked folder that no reader ever sees, so the previous contents stay complete and
 readable until the swap. Listing markers uses Spark's own file listing (``binaryFile``), so the
 same code works on any file system Spark can reach.
@@ -16,7 +17,8 @@ A version may also *append*: its marker then lists the folders of the previous v
 newly written one, so adding a file's rows costs a write of those rows only.
 
 Old versions are kept for readers still using them; removing them is a retention decision
-left to the folder's owner.
+left to the folder's owner. A store has one writing application at a time (the scheduled
+refresh); any number of readers.
 """
 
 from __future__ import annotations
@@ -87,14 +89,23 @@ class TableStore:
         return StagedVersion(layer, name, version, dict(meta or {}))
 
     def commit(self, staged: StagedVersion, segments: list[str] | None = None) -> None:
-        """Make a staged version the current one (a one-row marker, committed by Spark).
+        """Make a staged version the current one.
 
         ``segments`` lists the version folders the table reads (default: the staged one only).
         """
-        marker = {"version": staged.version, "segments": segments or [staged.version], **staged.meta}
-        self.spark.createDataFrame([(json.dumps(marker, sort_keys=True),)], "value string").coalesce(1).write.mode(
-            "errorifexists"
-        ).text(f"{self.table_dir(staged.layer, staged.name)}/{COMMITS}/{staged.version}")
+        self.commit_all([(staged, segments)])
+
+    def commit_all(self, versions: list[tuple[StagedVersion, list[str] | None]]) -> None:
+        """Publish several staged versions with one marker job (all of them, or none)."""
+        rows = []
+        for staged, segments in versions:
+            marker = {"version": staged.version, "segments": segments or [staged.version], **staged.meta}
+            rows.append((json.dumps(marker, sort_keys=True), f"{staged.layer}.{staged.name}", staged.version))
+        markers = self.spark.createDataFrame(rows, "value string, table string, version string")
+        markers.repartition(1).write.mode("append").partitionBy("table", "version").text(f"{self.root}/{COMMITS}")
+
+    def _marker_dir(self, layer: str, name: str, version: str) -> str:
+        return f"{self.root}/{COMMITS}/table={layer}.{name}/version={version}"
 
     def replace(
         self,
@@ -120,12 +131,12 @@ class TableStore:
 
     def versions(self, layer: str, name: str) -> list[str]:
         """Committed versions, oldest first."""
-        pattern = f"{self.table_dir(layer, name)}/{COMMITS}/*/part-*"
+        pattern = f"{self.root}/{COMMITS}/table={layer}.{name}/version=*/part-*"
         try:
             paths = self.spark.read.format("binaryFile").load(pattern).select("path").collect()
         except AnalysisException:
             return []
-        return sorted({p["path"].rstrip("/").split("/")[-2] for p in paths})
+        return sorted({p["path"].rstrip("/").split("/")[-2][len("version="):] for p in paths})
 
     def current_version(self, layer: str, name: str) -> str | None:
         found = self.versions(layer, name)
@@ -136,7 +147,7 @@ class TableStore:
         version = version or self.current_version(layer, name)
         if version is None:
             return {}
-        row = self.spark.read.text(f"{self.table_dir(layer, name)}/{COMMITS}/{version}").first()
+        row = self.spark.read.text(self._marker_dir(layer, name, version)).first()
         return json.loads(row["value"]) if row else {}
 
     def exists(self, layer: str, name: str) -> bool:
