@@ -191,12 +191,16 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Daily refresh: ingest the landing folders, then rebuild every warehouse table.
 
-    Returns the rows stored in each of the three staging and seven warehouse tables. Running it
-    again after a stop, or on the same files, stores the same tables.
+    Returns the rows stored in each of the three staging and seven warehouse tables, named
+    ``<layer>.<table>`` (staging and warehouse both hold a ``customers`` and a ``location``).
+    Running it again after a stop, or on the same files, stores the same tables.
     """
-    staged = ingest_portfolio(spark, landing_root, store, on_bad_record).select("table_name", "row_count")
-    built = transform_staged_tables(spark, store, as_of, strict)
-    return _report(spark, [tuple(r) for r in staged.collect()] + [tuple(r) for r in built.collect()], "table_name string, row_count bigint")
+    staged = ingest_portfolio(spark, landing_root, store, on_bad_record).collect()
+    built = transform_staged_tables(spark, store, as_of, strict).collect()
+    layer = dict((name, lay) for lay, name in WAREHOUSE_TABLES)
+    rows = [(f"{STAGING}.{r['table_name']}", r["row_count"]) for r in staged]
+    rows += [(f"{layer[r['table_name']]}.{r['table_name']}", r["row_count"]) for r in built]
+    return _report(spark, rows, "table_name string, row_count bigint")
 
 
 def read_mart(store: TableStore) -> DataFrame:

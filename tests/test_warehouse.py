@@ -118,3 +118,27 @@ def test_disbursement_dates_fall_in_month_columns(spark, small_dir):
     )
     assert bad.count() == 0
     assert mart.schema["disbursement_date"].dataType.typeName() == "date"
+
+
+def test_validation_flags_exactly_what_strict_cleaning_rejects(spark):
+    # Made-up staged values: one good and one bad value per typed column.
+    from loanstar.operators.cleaning import LOAN_CASTS, validate_loans
+
+    good = {"date": "2024-01-31", "int": "1.0", "decimal(12,2)": " 10.5 ", "decimal(5,2)": "7", "decimal(6,2)": "12.5"}
+    bad = {"date": "2024-02-30", "int": "yes", "decimal(12,2)": "1,234.00", "decimal(5,2)": "1000", "decimal(6,2)": "N/A"}
+    base = {c: None for c in ("loan_id", "customer_id", "branch_id", "loan_product", "loan_status", "officer_note")}
+    for column, target in LOAN_CASTS:
+        rows = []
+        for value in (good[target], bad[target]):
+            row = dict(base, filename="f.csv", loan_id="L1")
+            row.update({c: good[t] for c, t in LOAN_CASTS})
+            row[column] = value
+            rows.append(row)
+        names = sorted(rows[0])
+        df = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], ", ".join(f"{n} string" for n in names))
+        df = df.withColumn("loaded_at", F.current_timestamp())
+        flagged = validate_loans(df).collect()
+        assert [(r["column_name"], r["raw_value"]) for r in flagged] == [(column, bad[target])]
+        cleaning.clean_loans(df.limit(1), strict=True).collect()
+        with pytest.raises(Exception):
+            cleaning.clean_loans(df.where(F.col(column) == bad[target]), strict=True).collect()
