@@ -151,3 +151,22 @@ def test_database_round_trip_keeps_values(spark, small_dir):
     back = database.column_names_lower(database.read_table(spark, url, "loans_copy", "loaded_at", 4, props))
     assert back.count() == loans.count()
     assert back.exceptAll(loans).count() == 0 and loans.exceptAll(back).count() == 0
+
+
+def test_landing_stream_loads_each_file_once(spark, landing_root, scratch_dir):
+    import shutil
+
+    from loanstar.streaming import landing
+
+    watched = os.path.join(scratch_dir, "watched")
+    store = TableStore(spark, os.path.join(scratch_dir, "stream-store"))
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    for rel in sorted(FILES):
+        target = os.path.join(watched, rel.split("/", 1)[1])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        shutil.copy(os.path.join(landing_root, rel), target)
+        landing.run_landing_ingest(spark, watched, store, checkpoint)
+    landing.run_landing_ingest(spark, watched, store, checkpoint)  # nothing new: no change
+    counts = {r["table_name"]: r["row_count"] for r in landing.staged_counts(spark, store).collect()}
+    assert counts == {"loans": 3, "customers": 1, "location": 1}
+    assert store.read("staging", "loans_quarantine").count() == 1
