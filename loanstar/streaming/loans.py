@@ -35,12 +35,21 @@ class ChangelogTable:
     published together with the batch id in the table's commit marker. A batch replayed after
     a restart finds its id already published and is skipped, so nothing is written twice and
     nothing is ever overwritten or deleted.
+
+    Rows fold per key either to the newest one (``fold="latest"``) or to their sum
+    (``fold="sum"``, for counters). Once more than ``compact_after`` segments accumulate, the
+    folded rows are written as one new segment, so reads stay proportional to the keys, not to
+    the history of micro-batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...]):
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], fold: str = "latest", compact_after: int = 32):
+        if fold not in ("latest", "sum"):
+            raise ValueError("fold must be 'latest' or 'sum'")
         self.spark = spark
         self.store = TableStore(spark, path)
         self.keys = keys
+        self.fold = fold
+        self.compact_after = compact_after
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows once."""
@@ -49,6 +58,21 @@ class ChangelogTable:
         if batch_id in done:
             return
         self.store.append(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), CHANGES, LOG, meta={"batches": done + [batch_id]})
+        if len(meta.get("segments", [])) + 1 > self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Replace the accumulated segments by their folded rows (one segment)."""
+        meta = self.store.meta(CHANGES, LOG)
+        folded = self._folded(self.store.read(CHANGES, LOG))
+        self.store.replace(folded, CHANGES, LOG, meta={"batches": meta.get("batches", [])})
+
+    def _folded(self, df: DataFrame) -> DataFrame:
+        values = [c for c in df.columns if c not in self.keys and c != BATCH]
+        if self.fold == "sum":
+            return df.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values], F.max(BATCH).alias(BATCH))
+        newest = F.max_by(F.struct(*[F.col(c) for c in values], F.col(BATCH)), F.col(BATCH)).alias("_row")
+        return df.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values + [BATCH]])
 
     def changes(self, before: int | None = None) -> DataFrame | None:
         if not self.store.exists(CHANGES, LOG):
@@ -57,13 +81,11 @@ class ChangelogTable:
         return df if before is None else df.where(F.col(BATCH) < before)
 
     def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest row of every key (from batches before ``before`` when given)."""
+        """The folded row of every key (from batches before ``before`` when given)."""
         df = self.changes(before)
         if df is None:
             return None
-        values = [c for c in df.columns if c not in self.keys and c != BATCH]
-        newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_row")
-        return df.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+        return self._folded(df).drop(BATCH)
 
 
 def loan_stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -186,8 +208,9 @@ def run_branch_default_monitor(stream: DataFrame, branch_deltas: ChangelogTable,
 
 
 def read_branch_defaults(branch_deltas: ChangelogTable) -> DataFrame:
-    sums = branch_deltas.changes().groupBy("branch_id").agg(
-        F.sum("loans").cast("bigint").alias("loans"), F.sum("default_loans").cast("bigint").alias("default_loans")
+    """Current loans and loans in default per branch (the deltas summed; needs ``fold="sum"``)."""
+    sums = branch_deltas.latest().select(
+        "branch_id", F.col("loans").cast("bigint").alias("loans"), F.col("default_loans").cast("bigint").alias("default_loans")
     )
     return sums.where(F.col("loans") > 0)
 

@@ -135,8 +135,8 @@ def _deliver(spark, small_dir, folder, part):
 def test_streams_survive_restart_and_match_batch(spark, small_dir, scratch_dir):
     schema = staging.read_loans(spark, small_dir).schema
     incoming = os.path.join(scratch_dir, "incoming")
-    state = streams.ChangelogTable(spark, os.path.join(scratch_dir, "state"), ("loan_id",))
-    branch = streams.ChangelogTable(spark, os.path.join(scratch_dir, "branch"), ("branch_id",))
+    state = streams.ChangelogTable(spark, os.path.join(scratch_dir, "state"), ("loan_id",), compact_after=2)
+    branch = streams.ChangelogTable(spark, os.path.join(scratch_dir, "branch"), ("branch_id",), fold="sum", compact_after=1)
     alert_state = streams.ChangelogTable(spark, os.path.join(scratch_dir, "alert_state"), ("loan_id",))
     alerts = streams.ChangelogTable(spark, os.path.join(scratch_dir, "alerts"), ("loan_id",))
     fact_path = os.path.join(scratch_dir, "fact")
