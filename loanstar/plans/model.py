@@ -90,6 +90,20 @@ def evaluate(model: PipelineModel, testing_rows: DataFrame) -> DataFrame:
     return spark.createDataFrame([(total, positives, auc)], "rows bigint, positives bigint, auc double")
 
 
+def save(model: PipelineModel, models_dir: str) -> str:
+    """Store a fitted model in a new folder under ``models_dir`` and return its path."""
+    from loanstar.sources.store import new_version
+
+    path = f"{models_dir.rstrip('/')}/default-model-{new_version()}"
+    model.write().save(path)
+    return path
+
+
+def load(path: str) -> PipelineModel:
+    """A model stored by :func:`save`, ready to score."""
+    return PipelineModel.load(path)
+
+
 def coefficients(model: PipelineModel) -> DataFrame:
     """The fitted model as a table: one row per feature, plus the intercept."""
     lr = model.stages[-1]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loanstar.operators import entities
@@ -156,3 +158,16 @@ def test_streams_survive_restart_and_match_batch(spark, small_dir, scratch_dir):
     assert_same_bag(streams.read_alerts(alert_state), reference_sql("stream_arrears_alerts"), small_dir)
     sent = alerts.changes()
     assert sent.count() == sent.select("loan_id").distinct().count() == streams.read_alerts(alert_state).count()
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, small_dir, scratch_dir):
+    from loanstar.operators import datasets
+    from loanstar.plans.warehouse import report_mart
+
+    mart = report_mart(spark, small_dir)
+    fitted = model.train(datasets.training_set(mart, AS_OF, drop_leaky=True))
+    path = model.save(fitted, scratch_dir)
+    rows = datasets.inference_set(mart)
+    a = sorted(r[0] for r in model.score(fitted, rows).select("default_probability").collect())
+    b = sorted(r[0] for r in model.score(model.load(path), rows).select("default_probability").collect())
+    assert a == pytest.approx(b)
