@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanstar.functions import age_in_years, as_date
 from loanstar.operators import cleaning, warehouse
+from loanstar.operators.relational import skew_safe_join
 
 LATEST_LOAN_COLUMNS = (
     "loan_id", "customer_id", "branch_id", "disbursement_date", "loan_amount", "outstanding_balance",
@@ -96,7 +97,7 @@ def monthly_disbursement_trend(latest_loans: DataFrame) -> DataFrame:
 def loans_with_current_borrower(latest_loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Current loans joined to their borrower's current record (loans without one drop out)."""
     side = borrowers.select(F.col("customer_id").alias("_borrower"), "credit_score", "dob")
-    return latest_loans.join(side, latest_loans["customer_id"] == side["_borrower"], "inner").drop("_borrower")
+    return skew_safe_join(latest_loans, side, "customer_id", "_borrower", "inner").drop("_borrower")
 
 
 def band_default_rates(loans: DataFrame, band: Column) -> DataFrame:

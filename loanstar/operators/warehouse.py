@@ -10,7 +10,8 @@ Plan shape of the mart (one shuffle on ``customer_id``):
 * the branch dimension does not grow with the portfolio and is broadcast, after a row-count
   check, so the fact side is filtered by branch before anything moves;
 * the borrower join is a shuffle join on ``customer_id``; adaptive execution splits a hot
-  borrower's partition (skew join) instead of sending it to one task;
+  borrower's partition (skew join) instead of sending it to one task, and without it hot
+  borrowers (1% of the loans or more) are salted over 16 tasks;
 * the month rank is computed over the *distinct months* of the joined rows (at most
   10,000 years x 12 months + 1, since dates are guarded to four-digit years), ranked in one
   small window and broadcast back with a null-safe join, instead of a global window that would
@@ -31,10 +32,12 @@ from loanstar.functions import (
     surrogate_key,
     year_month,
 )
+from loanstar.operators.relational import skew_safe_join
 
 # Largest branch dimension that is broadcast to the fact side; beyond it the join shuffles.
 BRANCH_BROADCAST_ROWS = 100_000
 
+
 CUSTOMER_DIMENSION_COLUMNS = (
     "sur_customer_id", "customer_id", "customer_name", "gender", "dob", "marital_status",
     "employment_status", "income_bracket", "region", "credit_score",
@@ -140,8 +143,13 @@ def join_branches(fact: DataFrame, branches: DataFrame, max_broadcast_rows: int
     return fact.join(side, fact["branch_id"] == side["dim_branch_id"], "inner")
 
 
-def join_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Inner join of fact rows to borrower rows on ``customer_id`` (a shuffle join on the key)."""
+def join_customers(fact: DataFrame, customers: DataFrame, salt_hot_keys: bool | None = None) -> DataFrame:
+    """Inner join of fact rows to borrower rows on ``customer_id`` (a shuffle join on the key).
+
+    A borrower holding a large share of the loans would put them all in one task. Adaptive
+    execution splits such partitions at run time; when the session has it switched off (or
+    ``salt_hot_keys`` asks for it), hot borrowers are salted explicitly instead.
+    """
     side = customers.select(
         F.col("customer_id").alias("dim_customer_id"),
         "customer_name",
@@ -150,7 +158,7 @@ def join_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
         "employment_status",
         "income_bracket",
     )
-    return fact.join(side, fact["customer_id"] == side["dim_customer_id"], "inner")
+    return skew_safe_join(fact, side, "customer_id", "dim_customer_id", "inner", salt_hot_keys)
 
 
 def month_rank(df: DataFrame, year_col: str, month_col: str, rank_col: str) -> DataFrame:
@@ -174,7 +182,7 @@ def month_rank(df: DataFrame, year_col: str, month_col: str, rank_col: str) -> D
     return joined.drop("_rank_year", "_rank_month")
 
 
-def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_hot_keys: bool | None = None) -> DataFrame:
     """The mart's rows and measures before the month rank: fact x borrower x branch."""
     f = fact.select(
         "loan_id", "customer_id", "branch_id", "loan_product", "disbursement_date", "maturity_date",
@@ -183,7 +191,7 @@ def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> Dat
         "loan_status", "interest_rate", "days_late", "par_0", "par_30", "par_60", "par_90",
         "amount_overdue", "delinquency_start_date",
     )
-    joined = join_customers(join_branches(f, branches), customers)
+    joined = join_customers(join_branches(f, branches), customers, salt_hot_keys)
     year, month = year_month(F.col("disbursement_date"))
     return joined.select(
         F.col("customer_id").alias("fact_customer_id"),
@@ -211,9 +219,9 @@ def rank_months(unranked: DataFrame) -> DataFrame:
     )
 
 
-def loan_mart(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+def loan_mart(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_hot_keys: bool | None = None) -> DataFrame:
     """The loan-level mart: one row per (fact row, matching borrower row, matching branch row)."""
-    return rank_months(star_join(fact, customers, branches))
+    return rank_months(star_join(fact, customers, branches, salt_hot_keys))
 
 
 def matched_fact_rows(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
@@ -223,7 +231,7 @@ def matched_fact_rows(fact: DataFrame, customers: DataFrame, branches: DataFrame
     if fits_broadcast(branch_keys, BRANCH_BROADCAST_ROWS):
         branch_keys = F.broadcast(branch_keys)
     with_branch = fact.join(branch_keys, fact["branch_id"] == branch_keys["_bk"], "left_semi")
-    return with_branch.join(customer_keys, with_branch["customer_id"] == customer_keys["_ck"], "left_semi")
+    return skew_safe_join(with_branch, customer_keys, "customer_id", "_ck", "left_semi")
 
 
 def key_match_flags(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
@@ -235,9 +243,8 @@ def key_match_flags(fact: DataFrame, customers: DataFrame, branches: DataFrame)
     branch_keys = branches.select(F.col("branch_id").alias("_bk")).distinct().withColumn("_has_branch", F.lit(True))
     if fits_broadcast(branch_keys, BRANCH_BROADCAST_ROWS):
         branch_keys = F.broadcast(branch_keys)
-    flagged = fact.join(branch_keys, fact["branch_id"] == branch_keys["_bk"], "left").join(
-        customer_keys, F.col("customer_id") == customer_keys["_ck"], "left"
-    )
+    with_branch = fact.join(branch_keys, fact["branch_id"] == branch_keys["_bk"], "left")
+    flagged = skew_safe_join(with_branch, customer_keys, "customer_id", "_ck", "left")
     return flagged.select(
         *fact.columns,
         F.coalesce(F.col("_has_customer"), F.lit(False)).alias("has_customer"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from loanstar.operators import cleaning, warehouse
+from loanstar.operators import cleaning, relational, warehouse
 from loanstar.plans import warehouse as builds
 from loanstar.plans.reference_sql import reference_sql
 
@@ -142,3 +142,26 @@ def test_validation_flags_exactly_what_strict_cleaning_rejects(spark):
         cleaning.clean_loans(df.limit(1), strict=True).collect()
         with pytest.raises(Exception):
             cleaning.clean_loans(df.where(F.col(column) == bad[target]), strict=True).collect()
+
+
+def test_salted_borrower_join_gives_the_same_mart(spark, small_dir):
+    fact, customers, branches = builds.star_schema(spark, small_dir, strict=False)
+    plain = warehouse.loan_mart(fact, customers, branches, salt_hot_keys=False)
+    salted = warehouse.loan_mart(fact, customers, branches, salt_hot_keys=True)
+    assert relational.hot_keys(fact, "customer_id")  # three borrowers carry far more than 1% here
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+
+
+def test_salted_join_handles_a_key_with_a_third_of_the_rows(spark):
+    left = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), F.col("id"))).alias("k"), "id"
+    )
+    right = spark.createDataFrame([("HOT", "a"), ("HOT", "b"), ("K1", "c"), ("K9", "d")], "rk string, v string")
+    hot = relational.hot_keys(left, "k", 0.2)
+    assert hot == ["HOT"]
+    joined = relational.salted_join(left, right, "k", "rk", hot, salts=4)
+    assert joined.count() == 1000 * 2 + 1 + 0
+    kept = relational.salted_join(left, right, "k", "rk", hot, salts=4, how="left_semi")
+    assert kept.count() == 1000 + 1
+    outer = relational.salted_join(left, right, "k", "rk", hot, salts=4, how="left")
+    assert outer.count() == 1000 * 2 + 2000 and outer.where(F.col("v").isNull()).count() == 1999
