@@ -170,3 +170,12 @@ def test_landing_stream_loads_each_file_once(spark, landing_root, scratch_dir):
     counts = {r["table_name"]: r["row_count"] for r in landing.staged_counts(spark, store).collect()}
     assert counts == {"loans": 3, "customers": 1, "location": 1}
     assert store.read("staging", "loans_quarantine").count() == 1
+
+
+def test_file_names_with_spaces_come_back_as_written(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing", "fact_db")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "loans 2025 (1).csv"), "w", encoding="utf-8") as handle:
+        handle.write("loan_id\nL1\n")
+    rows = csv_folder.read_csv_folder(spark, scratch_dir, "landing/fact_db").rows.collect()
+    assert [(r["loan_id"], r["filename"]) for r in rows] == [("L1", "landing/fact_db/loans 2025 (1).csv")]
