@@ -30,7 +30,6 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
@@ -168,7 +167,3 @@ class TableStore:
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
