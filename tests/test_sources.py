@@ -175,7 +175,11 @@ def test_landing_stream_loads_each_file_once(spark, landing_root, scratch_dir):
 def test_file_names_with_spaces_come_back_as_written(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landing", "fact_db")
     os.makedirs(folder)
-    with open(os.path.join(folder, "loans 2025 (1).csv"), "w", encoding="utf-8") as handle:
-        handle.write("loan_id\nL1\n")
+    names = ["loans 2025 (1).csv", "a+b [x].csv"]
+    for i, name in enumerate(names):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
+            handle.write(f"loan_id\nL{i}\n")
     rows = csv_folder.read_csv_folder(spark, scratch_dir, "landing/fact_db").rows.collect()
-    assert [(r["loan_id"], r["filename"]) for r in rows] == [("L1", "landing/fact_db/loans 2025 (1).csv")]
+    assert sorted((r["loan_id"], r["filename"]) for r in rows) == [("L0", f"landing/fact_db/{names[0]}"), ("L1", f"landing/fact_db/{names[1]}")]
+    one = csv_folder.read_csv_folder(spark, scratch_dir, "landing/fact_db", files=[names[1]]).rows.collect()
+    assert [(r["loan_id"], r["filename"]) for r in one] == [("L1", f"landing/fact_db/{names[1]}")]
