@@ -151,35 +151,36 @@ BRANCH_STATE = "version string, branch_id string, in_default boolean"
 BRANCH_DELTA = "branch_id string, loans bigint, default_loans bigint"
 
 
-def _version_key(row) -> tuple:
-    """Sort key of a version: field by field, a missing value before any value."""
-    return tuple((0,) if v is None or v != v else (1, v) for v in (row[f] for f in VERSION_FIELDS))
+def _missing(v) -> bool:
+    return v is None or v != v
 
 
 def _branch_deltas(key, batches, state):
     """Per loan: +1 at the branch of its new current row, -1 at the branch of the one it replaces.
 
-    The state keeps the current row's sort key (serialised), branch and default flag.
+    The state keeps the current row's sort key (serialised), branch and default flag. A sort
+    key compares field by field, a missing value before any value.
     """
     import pickle
 
     import pandas as pd
 
-    best, best_key = None, None
+    best_key, best_branch, best_days = None, None, None
+    branch_at = VERSION_FIELDS.index("branch_id")
+    days_at = VERSION_FIELDS.index("days_past_due")
     for pdf in batches:
-        for row in pdf.to_dict("records"):
-            k = _version_key(row)
+        for values in zip(*[pdf[f].tolist() for f in VERSION_FIELDS]):
+            k = tuple((0,) if _missing(v) else (1, v) for v in values)
             if best_key is None or k > best_key:
-                best, best_key = row, k
+                best_key, best_branch, best_days = k, values[branch_at], values[days_at]
     previous = state.get if state.exists else None
     if previous is not None and pickle.loads(bytes.fromhex(previous[0])) >= best_key:
         return
     rows = []
     if previous is not None and previous[1]:
         rows.append((previous[1], -1, -1 if previous[2] else 0))
-    days = best["days_past_due"]
-    in_default = days is not None and days == days and days >= 60
-    branch = best["branch_id"] if best["branch_id"] not in (None, "") else None
+    in_default = not _missing(best_days) and best_days >= 60
+    branch = None if _missing(best_branch) or best_branch == "" else best_branch
     if branch:
         rows.append((branch, 1, 1 if in_default else 0))
     state.update((pickle.dumps(best_key).hex(), branch, bool(in_default)))
