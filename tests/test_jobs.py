@@ -171,3 +171,37 @@ def test_saved_model_scores_like_the_fitted_one(spark, small_dir, scratch_dir):
     a = sorted(r[0] for r in model.score(fitted, rows).select("default_probability").collect())
     b = sorted(r[0] for r in model.score(model.load(path), rows).select("default_probability").collect())
     assert a == pytest.approx(b)
+
+
+class _StoppingStore(TableStore):
+    """A store whose writer stops after a number of table writes, as a killed job would."""
+
+    def __init__(self, spark, root, writes_left):
+        super().__init__(spark, root)
+        self.writes_left = writes_left
+
+    def stage(self, *args, **kwargs):
+        if self.writes_left == 0:
+            raise RuntimeError("stopped part-way")
+        self.writes_left -= 1
+        return super().stage(*args, **kwargs)
+
+
+def test_stopped_rebuild_leaves_old_tables_and_rerun_converges(spark, small_dir, scratch_dir):
+    from loanstar.sources import staging as staged
+
+    loans, borrowers, branches = staged.read_loans(spark, small_dir), staged.read_borrowers(spark, small_dir), staged.read_branches(spark, small_dir)
+    store = TableStore(spark, scratch_dir)
+    older = loans.where(F.col("filename") == loans.agg(F.min("filename")).first()[0])
+    first = {r[0]: r[1] for r in refresh.transform_warehouse(spark, older, borrowers, branches, store, AS_OF, False).collect()}
+    for stop_after in (2, 4):
+        try:
+            refresh.transform_warehouse(spark, loans, borrowers, branches, _StoppingStore(spark, scratch_dir, stop_after), AS_OF, False)
+        except RuntimeError:
+            pass
+        for layer, name in refresh.WAREHOUSE_TABLES:
+            assert store.read(layer, name).count() == first[name]
+    final = {r[0]: r[1] for r in refresh.transform_warehouse(spark, loans, borrowers, branches, store, AS_OF, False).collect()}
+    clean = {r[0]: r[1] for r in refresh.transform_staging_folder(spark, small_dir, f"{scratch_dir}/clean", AS_OF, False).collect()}
+    assert final == clean
+    assert_same_bag(refresh.read_mart(store), reference_sql("build_loan_mart"), small_dir)
