@@ -20,6 +20,7 @@ from loanstar.sources.store import TableStore
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="loanstar", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["ingest", "transform", "refresh"])
     parser.add_argument("--landing", help="landing root holding fact_db/, customer/ and location/")

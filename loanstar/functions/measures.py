@@ -51,6 +51,7 @@ def gender_label(col: Column) -> Column:
 
 
 def bucket_condition(days: Column, lower: int | None, upper: int | None) -> Column:
+    """True when known ``days`` lie in [lower, upper); an open end is unbounded."""
     cond = days.isNotNull()
     if lower is not None:
         cond = cond & (days >= lower)

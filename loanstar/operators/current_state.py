@@ -118,11 +118,13 @@ def floor_band(value: Column, width: int) -> Column:
 
 
 def credit_score_band_default_rates(latest_loans: DataFrame, borrowers: DataFrame, width: int = 50) -> DataFrame:
+    """Default rate per ``width``-point credit-score band of the loans' current borrowers."""
     joined = loans_with_current_borrower(latest_loans, borrowers)
     return band_default_rates(joined, floor_band(F.col("credit_score"), width))
 
 
 def borrower_age_band_default_rates(latest_loans: DataFrame, borrowers: DataFrame, as_of=None, width: int = 10) -> DataFrame:
+    """Default rate per ``width``-year band of borrower age at ``as_of``."""
     joined = loans_with_current_borrower(latest_loans, borrowers)
     age = age_in_years(F.col("dob"), as_date(as_of))
     return band_default_rates(joined, floor_band(age, width))

@@ -71,6 +71,7 @@ def performing_only(df: DataFrame) -> DataFrame:
 
 
 def in_window(mart: DataFrame, window: DateWindow, as_of) -> DataFrame:
+    """Mart rows disbursed in ``window`` (and old enough at ``as_of`` when the window asks)."""
     rows = date_window(mart, "disbursement_date", window.start, window.end).where(
         year_bounds("disbursement_year", window.start, window.end)
     )
@@ -87,10 +88,12 @@ def labelled_set(mart: DataFrame, window: DateWindow, as_of=None, drop_leaky: bo
 
 
 def training_set(mart: DataFrame, as_of=None, window: DateWindow = TRAINING, drop_leaky: bool = False) -> DataFrame:
+    """Labelled rows disbursed 2022-01-01 .. 2024-12-31 and at least six months old at ``as_of``."""
     return labelled_set(mart, window, as_of, drop_leaky)
 
 
 def testing_set(mart: DataFrame, as_of=None, window: DateWindow = TESTING, drop_leaky: bool = False) -> DataFrame:
+    """Labelled hold-out rows disbursed 2025-01-01 .. 2025-10-01 and at least six months old."""
     return labelled_set(mart, window, as_of, drop_leaky)
 
 

@@ -45,6 +45,7 @@ def with_features(rows: DataFrame) -> DataFrame:
 
 
 def pipeline(reg_param: float = 0.01) -> Pipeline:
+    """Indexing, encoding, assembling and a regularised logistic regression, unfitted."""
     indexer = StringIndexer(
         inputCols=[f"f_{c}" for c in CATEGORICAL], outputCols=[f"f_{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
     )

@@ -59,6 +59,7 @@ MART_CLUSTER = ("disbursement_month", "loan_id")
 
 @dataclass
 class Written:
+    """A staged (not yet published) table version and the rows it holds."""
     staged: StagedVersion
     rows: int
 

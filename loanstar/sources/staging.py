@@ -32,6 +32,7 @@ KEY_COLUMN = {LOANS: "loan_id", BORROWERS: "customer_id", BRANCHES: "branch_id"}
 
 
 def staged_path(staging_dir: str, name: str) -> str:
+    """Path of a staged table's Parquet data."""
     return f"{staging_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -41,10 +42,12 @@ def read_staged(spark: SparkSession, staging_dir: str, name: str) -> DataFrame:
 
 
 def read_loans(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Staged loan rows."""
     return read_staged(spark, staging_dir, LOANS)
 
 
 def read_borrowers(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Staged borrower rows."""
     return read_staged(spark, staging_dir, BORROWERS)
 
 
@@ -54,4 +57,5 @@ def read_branches(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def read_landing_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Raw landing CSV lines: ``(file_path, line_no, line)``."""
     return read_staged(spark, staging_dir, LANDING_LINES)

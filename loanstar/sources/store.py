@@ -57,9 +57,11 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def table_dir(self, layer: str, name: str) -> str:
+        """Folder holding every version of a table."""
         return f"{self.root}/{layer}/{name}"
 
     def version_dir(self, layer: str, name: str, version: str) -> str:
+        """Folder of one version of a table."""
         return f"{self.table_dir(layer, name)}/{version}"
 
     def stage(
@@ -138,6 +140,7 @@ class TableStore:
         return sorted({p["path"].rstrip("/").split("/")[-2][len("version="):] for p in paths})
 
     def current_version(self, layer: str, name: str) -> str | None:
+        """The newest committed version, or None before the first commit."""
         found = self.versions(layer, name)
         return found[-1] if found else None
 
@@ -150,6 +153,7 @@ class TableStore:
         return json.loads(row["value"]) if row else {}
 
     def exists(self, layer: str, name: str) -> bool:
+        """True once a version of the table has been committed."""
         return self.current_version(layer, name) is not None
 
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
@@ -166,4 +170,5 @@ class TableStore:
         return reader.parquet(*[self.version_dir(layer, name, s) for s in segments])
 
     def row_count(self, layer: str, name: str) -> int:
+        """Rows of the current version."""
         return self.read(layer, name).count()

@@ -75,6 +75,7 @@ class ChangelogTable:
         return df.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values + [BATCH]])
 
     def changes(self, before: int | None = None) -> DataFrame | None:
+        """Every stored row with its batch id (before ``before`` when given), or None when empty."""
         if not self.store.exists(CHANGES, LOG):
             return None
         df = self.store.read(CHANGES, LOG)
@@ -137,6 +138,7 @@ def run_latest_state(stream: DataFrame, state: ChangelogTable, checkpoint: str)
 
 
 def read_latest_state(state: ChangelogTable) -> DataFrame:
+    """The current state of every loan, in report columns."""
     return state.latest().select(*current_state.LATEST_LOAN_COLUMNS, F.col("source_rows").cast("bigint"))
 
 
@@ -239,6 +241,7 @@ def run_daily_totals(stream: DataFrame, pairs: ChangelogTable, checkpoint: str)
 
 
 def read_daily_totals(pairs: ChangelogTable) -> DataFrame:
+    """Rows, distinct loans and amount disbursed per load day."""
     latest = pairs.latest()
     return latest.groupBy("load_date").agg(
         F.sum("rows").cast("bigint").alias("rows"),
@@ -297,4 +300,5 @@ def run_arrears_alerts(stream: DataFrame, alert_state: ChangelogTable, alerts: C
 
 
 def read_alerts(alert_state: ChangelogTable) -> DataFrame:
+    """One row per alerted loan, with its (corrected) first alert time."""
     return alert_state.latest().select("loan_id", "alert_loaded_at", "days_past_due")
