@@ -3,6 +3,7 @@
     python -m loanstar ingest    --landing DIR --store DIR [--on-bad-record quarantine]
     python -m loanstar transform --store DIR [--as-of 2025-11-30] [--lenient]
     python -m loanstar refresh   --landing DIR --store DIR [--as-of ...] [--lenient] [--on-bad-record ...]
+    python -m loanstar report NAME --staging DIR --out DIR [--as-of ...]
 
 ``--landing`` holds the folders ``fact_db``, ``customer`` and ``location`` of CSV files;
 ``--store`` is the folder of stored tables. Use ``spark-submit -m loanstar`` style launchers
@@ -13,8 +14,9 @@ environment (``--master`` overrides it).
 from __future__ import annotations
 
 import argparse
+import inspect
 
-from loanstar.plans import refresh
+from loanstar.plans import refresh, reports
 from loanstar.session import build_session
 from loanstar.sources.store import TableStore
 
@@ -22,9 +24,12 @@ from loanstar.sources.store import TableStore
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="loanstar", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["ingest", "transform", "refresh"])
+    parser.add_argument("job", choices=["ingest", "transform", "refresh", "report"])
+    parser.add_argument("name", nargs="?", help="report to run (with 'report'), e.g. portfolio_at_risk_by_branch")
+    parser.add_argument("--staging", help="folder of staged tables (with 'report')")
+    parser.add_argument("--out", help="new folder for the report's Parquet output (with 'report')")
     parser.add_argument("--landing", help="landing root holding fact_db/, customer/ and location/")
-    parser.add_argument("--store", required=True, help="folder of stored tables")
+    parser.add_argument("--store", help="folder of stored tables")
     parser.add_argument("--as-of", default=None, help="reporting date (default: today)")
     parser.add_argument("--lenient", action="store_true", help="turn uncastable values into NULL instead of failing")
     parser.add_argument("--on-bad-record", default="fail", choices=["fail", "quarantine"])
@@ -32,6 +37,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session("loanstar-" + args.job, master=args.master)
+    if args.job == "report":
+        run_report(spark, args.name, args.staging, args.out, args.as_of)
+        return
+    if not args.store:
+        parser.error("--store is required")
     store = TableStore(spark, args.store)
     strict = not args.lenient
     if args.job == "ingest":
@@ -43,5 +53,26 @@ def main(argv: list[str] | None = None) -> None:
     report.show(truncate=False)
 
 
+def available_reports() -> list[str]:
+    """Names of the reports that run from a staging folder."""
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(reports, inspect.isfunction)
+        if not name.startswith("_") and fn.__module__ == reports.__name__
+    )
+
+
+def run_report(spark, name: str | None, staging_dir: str | None, out: str | None, as_of: str | None) -> None:
+    """Run one report over a staging folder and write it to a new Parquet folder."""
+    if name not in available_reports():
+        raise SystemExit(f"unknown report {name!r}; choose from: {', '.join(available_reports())}")
+    if not staging_dir or not out:
+        raise SystemExit("report needs --staging and --out")
+    fn = getattr(reports, name)
+    kwargs = {"as_of": as_of} if "as_of" in inspect.signature(fn).parameters else {}
+    fn(spark, staging_dir, **kwargs).write.mode("errorifexists").parquet(out)
+    print(f"wrote {name} to {out}")
+
+
 if __name__ == "__main__":
     main()
