@@ -205,3 +205,14 @@ def test_stopped_rebuild_leaves_old_tables_and_rerun_converges(spark, small_dir,
     clean = {r[0]: r[1] for r in refresh.transform_staging_folder(spark, small_dir, f"{scratch_dir}/clean", AS_OF, False).collect()}
     assert final == clean
     assert_same_bag(refresh.read_mart(store), reference_sql("build_loan_mart"), small_dir)
+
+
+def test_merge_folds_segments_and_stays_equal(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_COMPACT_AFTER", 2)
+    loans = staging.read_loans(spark, small_dir)
+    files = sorted(r[0] for r in loans.select("filename").distinct().collect())
+    store = TableStore(spark, scratch_dir)
+    for name in reversed(files):
+        incremental.merge_loan_batch(store, loans.where(F.col("filename") == name), name)
+    assert len(store.meta(incremental.CURRENT, "loans")["segments"]) <= 2
+    assert_same_bag(incremental.read_current_loans(store), reference_sql("latest_loan_state"), small_dir)
