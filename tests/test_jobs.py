@@ -216,3 +216,15 @@ def test_merge_folds_segments_and_stays_equal(spark, small_dir, scratch_dir, mon
         incremental.merge_loan_batch(store, loans.where(F.col("filename") == name), name)
     assert len(store.meta(incremental.CURRENT, "loans")["segments"]) <= 2
     assert_same_bag(incremental.read_current_loans(store), reference_sql("latest_loan_state"), small_dir)
+
+
+def test_incremental_refresh_folds_segments(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "REFRESH_COMPACT_AFTER", 1)
+    tables = [staging.read_loans(spark, small_dir), staging.read_borrowers(spark, small_dir), staging.read_branches(spark, small_dir)]
+    files = sorted(r[0] for r in tables[0].select("filename").distinct().collect())
+    store = TableStore(spark, scratch_dir)
+    for upto in range(1, len(files) + 1):
+        loans = tables[0].where(F.col("filename").isin(files[:upto]))
+        incremental.refresh_mart(spark, store, loans, tables[1], tables[2])
+    assert all(len(v) == 1 for v in store.meta(incremental.INCREMENTAL, "state")["tables"].values())
+    assert_same_bag(store.read("analytics", "analytics").select(*refresh.warehouse.MART_COLUMNS), reference_sql("build_loan_mart"), small_dir)
