@@ -183,3 +183,11 @@ def test_file_names_with_spaces_come_back_as_written(spark, scratch_dir):
     assert sorted((r["loan_id"], r["filename"]) for r in rows) == [("L0", f"landing/fact_db/{names[0]}"), ("L1", f"landing/fact_db/{names[1]}")]
     one = csv_folder.read_csv_folder(spark, scratch_dir, "landing/fact_db", files=[names[1]]).rows.collect()
     assert [(r["loan_id"], r["filename"]) for r in one] == [("L1", f"landing/fact_db/{names[1]}")]
+
+
+def test_typed_read_casts_to_the_inferred_types(spark, landing_root):
+    read = csv_folder.read_csv_folder(spark, landing_root, "landing/customer")
+    types = csv_folder.infer_types(read.rows)
+    typed = csv_folder.typed(read.rows, types)
+    assert dict(typed.dtypes) == {"customer_id": "string", "dob": "date", "filename": "string"}
+    assert typed.first()["dob"].isoformat() == "1990-01-01"
