@@ -4,14 +4,8 @@ Two rows are linked when they share a non-empty cleaned ``customer_id``, or when
 ``customer_name`` (compared without case) and ``dob`` are equal and present. An entity is a
 connected component of these links, named by its smallest ``customer_id``.
 
-The rows are reduced to a bipartite graph: one vertex per key and one per (name, birth date)
-pair, one edge per distinct (key, pair) seen on a row. Components are found by label
-propagation: every vertex takes the smallest key label among its neighbours until no label
-changes. Each round is two joins and two grouped ``min``s (partially aggregated, so a
-vertex with many edges is reduced before the shuffle); the lineage is cut with ``checkpoint``
-after every round (to the session's checkpoint folder) so the plan stays small however many
-rounds a long chain needs. Labels only ever decrease, so the rounds end (at the latest after
-as many rounds as the longest chain of links).
+The rows are reduced to links between a key and a (name, birth date) pair; the general component
+search then groups them in a number of rounds that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -20,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.operators import cleaning
-from loanstar.session import checkpoint_dir
+from loanstar.operators.components import connected_components
 
 
 def link_edges(raw_borrowers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,21 +33,9 @@ def link_edges(raw_borrowers: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def resolve_entities(raw_borrowers: DataFrame) -> DataFrame:
     """``(customer_id, entity_id)`` for every distinct usable key."""
-    checkpoint_dir(raw_borrowers.sparkSession)
     keys, edges = link_edges(raw_borrowers)
-    edges = edges.checkpoint()
-    labels = keys.select("key", F.col("key").alias("label")).checkpoint()
-    while True:
-        person_labels = edges.join(labels, "key").groupBy("person").agg(F.min("label").alias("plabel"))
-        offered = edges.join(person_labels, "person").groupBy("key").agg(F.min("plabel").alias("offer"))
-        new_labels = (
-            labels.join(offered, "key", "left")
-            .select("key", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        old = labels.withColumnRenamed("label", "old")
-        changed = new_labels.join(old, "key").where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new_labels
-        if not changed:
-            break
-    return labels.select(F.col("key").alias("customer_id"), F.col("label").alias("entity_id"))
+    # the prefixes keep keys and persons apart and make the smallest node of a component a key
+    links = edges.select(F.concat(F.lit("0"), "key").alias("key"), F.concat(F.lit("1"), "person").alias("person"))
+    found = connected_components(links).where(F.col("node").startswith("0"))
+    entities = found.select(F.substring("node", 2, 1 << 30).alias("key"), F.substring("component", 2, 1 << 30).alias("entity_id"))
+    return keys.join(entities, "key", "left").select(F.col("key").alias("customer_id"), F.coalesce("entity_id", "key").alias("entity_id"))
