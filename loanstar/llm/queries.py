@@ -68,14 +68,15 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     warc.write_warc(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
     captures = warc.assemble_captures(warc.read_warc(spark, path).drop("payload"))
     page_id = F.filter(F.col("metadata")[0]["fields"], lambda field: field["key"] == "id")[0]["value"].cast("long")
-    pages = captures.select("record_id", "type", "refers_to", "payload_bytes", "payload_digest", page_id.alias("page_id"))
+    original = F.coalesce("refers_to", "record_id")  # a response stands for itself
+    pages = captures.select("record_id", "type", original.alias("original"), "payload_bytes", "payload_digest", page_id.alias("page_id"))
     originals = pages.where("type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes")
+        F.col("record_id").alias("original"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes")
     )
-    return pages.join(originals, "refers_to", "left").select(
+    return pages.join(originals, "original", "left").select(
         "page_id",
         F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"),
         "payload_digest",
         F.col("type").alias("record_type"),
-        F.col("first_page").alias("refers_to"),
+        F.when(F.col("type") == "revisit", F.col("first_page")).alias("refers_to"),
     )
