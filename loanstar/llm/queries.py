@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.llm import exact_dedup, language_id, mixing, packing, sentence_spans, sharding, simhash, warc
+from loanstar.llm import exact_dedup, language_id, mixing, packing, sentence_spans, sharding, simhash, suffix_dedup, warc
 from loanstar.session import work_dir
 
 SHARDS = 40
@@ -47,6 +47,11 @@ def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(documents(spark, sf_dir), os.environ["TOKENIZER_DIR"], SEQUENCE_LENGTH)
 
 
+def remove_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return suffix_dedup.remove_repeated_strings(documents(spark, sf_dir), length=200).drop("kept")
+
+
 def mix_document_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus with its sources' shares evened out by repeating and leaving out documents."""
     return mixing.mix_sources(documents(spark, sf_dir))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.tables import with_text
+from loanstar.llm.tables import pair_tiles, with_text
 from loanstar.operators.components import connected_components
 from loanstar.session import checkpoint_dir
 
@@ -99,12 +99,9 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(masks)])
     members = prints.select("fingerprint", F.explode(keys).alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    slices = F.ceil(F.col("size") / TILE)
-    own = F.pmod(F.xxhash64("fingerprint"), slices)
-    tiles = F.transform(F.sequence(F.lit(0).cast("long"), slices - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     groups = (
         members.join(shared, "key")
-        .select("key", "fingerprint", F.explode(tiles).alias("tile"))
+        .select("key", "fingerprint", F.explode(pair_tiles("fingerprint", "size", TILE)).alias("tile"))
         .groupBy("key", "tile")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)

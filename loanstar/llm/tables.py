@@ -43,3 +43,15 @@ def number_rows(rows: DataFrame, groups: list[str], slice_col: str, order: list[
     within = Window.partitionBy(*groups, slice_col).orderBy(*order)
     numbered = rows.withColumn("_within", F.row_number().over(within))
     return numbered.join(starts, [*groups, slice_col]).withColumn("place", F.col("_start") + F.col("_within") - 1).drop("_start", "_within")
+
+
+def pair_tiles(member: str, size: str, tile: int) -> Column:
+    """The tiles that a member of a group of ``size`` goes to, so that every two members share one.
+
+    The group is cut into slices of about ``tile`` members by hash, and each two slices are a tile;
+    a group of up to ``tile`` members is one tile.
+    """
+    slices = F.ceil(F.col(size) / tile)
+    own = F.pmod(F.xxhash64(member), slices)
+    others = F.sequence(F.lit(0).cast("long"), slices - 1)
+    return F.transform(others, lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
