@@ -6,7 +6,7 @@ Two texts that share a run of ``gram + window - 1`` code points therefore share
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def _over_runs(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def over_runs(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """``combine`` over every run of ``length`` values, by joining two overlapping shorter runs at a time."""
     reach = 1
     while reach < length:
@@ -29,7 +29,7 @@ def _over_runs(values: np.ndarray, length: int, combine: Callable[[np.ndarray, n
     return values
 
 
-def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     mixed = left * MULTIPLIER + right
     return mixed ^ (mixed >> np.uint64(29))
 
@@ -42,9 +42,9 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
     points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     if not len(points):
         return points
-    hashes = _over_runs(points, min(gram, len(points)), _mix) * MULTIPLIER
+    hashes = over_runs(points, min(gram, len(points)), mix) * MULTIPLIER
     from_end = LOW_HALF - np.arange(len(hashes), dtype=np.uint64)  # makes the rightmost of equal hashes the smallest
-    lowest = _over_runs((hashes & ~LOW_HALF) | from_end, min(window, len(hashes)), np.minimum)
+    lowest = over_runs((hashes & ~LOW_HALF) | from_end, min(window, len(hashes)), np.minimum)
     kept = lowest[np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))]
     return kept ^ LOW_HALF  # turns the number from the end back into the position
 
@@ -56,27 +56,24 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return (len(a) + len(b) - together) / together if together else 1.0
 
 
-def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The fingerprint of a text column: for each kept k-gram 8 hex digits of its hash and 8 of its position.
+def fingerprint(text: Column, *others: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
+    """The fingerprint of a text column, and those of other texts with their likeness to it.
 
-    Null counts as the empty text, whose fingerprint is empty.
+    A struct of ``fingerprint`` and ``others``, an array of ``fingerprint`` and ``likeness``. A
+    fingerprint has 8 hex digits of the hash and 8 of the position of each kept k-gram. Null
+    counts as the empty text, whose fingerprint is empty.
     """
 
-    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([winnow(t, gram, window).astype(">u8").tobytes().hex() for t in texts], dtype=object)
+    def prints(*columns: pd.Series) -> pd.DataFrame:
+        found = []
+        for texts in zip(*columns):
+            first, *rest = [winnow(t, gram, window) for t in texts]
+            found.append((_as_hex(first), [{"fingerprint": _as_hex(r), "likeness": likeness(first, r)} for r in rest]))
+        return pd.DataFrame(found, columns=["fingerprint", "others"])
 
-    return F.pandas_udf(prints, "string")(F.coalesce(text, F.lit("")))
+    kind = "struct<fingerprint string, others array<struct<fingerprint string, likeness double>>>"
+    return F.pandas_udf(prints, kind)(*[F.coalesce(t, F.lit("")) for t in (text, *others)])
 
 
-def fingerprint_likeness(one: Column, other: Column) -> Column:
-    """How alike two fingerprints are, from 0 (no shared hash) to 1 (the same hashes)."""
-
-    def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        def read(text: str) -> np.ndarray:
-            return np.frombuffer(bytes.fromhex(text), dtype=">u8").astype(np.uint64)
-
-        for left, right in batches:
-            yield pd.Series([likeness(read(a), read(b)) for a, b in zip(left, right)], dtype=float)
-
-    return F.pandas_udf(compare, "double")(one, other)
+def _as_hex(kept: np.ndarray) -> str:
+    return kept.astype(">u8").tobytes().hex()
