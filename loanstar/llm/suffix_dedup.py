@@ -3,28 +3,33 @@
 No task can sort the suffixes of a whole corpus, so the strings to compare are first brought
 together. Each string of ``length`` bytes is filed under one of the k-grams in it, chosen by the
 string's content alone; equal strings share their k-gram. Neighbouring strings of a document under
-the same k-gram form one passage. Passages whose k-gram occurs once are unique. Those that are the
-same throughout are counted; the different ones under a k-gram are joined to one text, whose
-suffix array puts equal strings side by side.
+the same k-gram form one passage. Passages whose k-gram occurs once are unique. Those with equal
+hashes (of 64 bits each for k-gram and passage) are counted; one of each different kind under a
+k-gram is joined to one text, whose suffix array puts equal strings side by side.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.llm.tables import pair_tiles, with_text
 from loanstar.llm.winnowing import LOW_HALF, MULTIPLIER, mix, over_runs
+from loanstar.session import work_dir
 
-GRAM = 48
+GRAM = 100
 #: The most passages of a k-gram whose suffixes are sorted with as many others at once.
 TILE = 128
+#: Strings that are compared at once.
+BLOCK = 4096
 
 
 def sort_suffixes(text: np.ndarray) -> list[int]:
@@ -64,9 +69,20 @@ def sort_suffixes(text: np.ndarray) -> list[int]:
 
     end = size
     while end:
-        first = group[order[end - 1]]
+        first = group[suffix := order[end - 1]]
+        if first == end - 1:  # most groups are one suffix, which makes the move a single swap
+            end, lower = first, before[suffix]
+            while lower >= 0 and group[lower] >= first:
+                lower = before[lower]
+            before[suffix] = lower
+            if lower >= 0 and (top := ends[old := group[lower]] - 1) > old:
+                other, free = order[top], place[lower]
+                order[free], place[other] = other, free
+                order[top], place[lower] = lower, top
+                ends[old], ends[top], group[lower] = top, top + 1, top
+            continue
         extended = []
-        for suffix in sorted(order[first:end]) if end - first > 1 else order[first:end]:
+        for suffix in sorted(order[first:end]):
             lower = before[suffix]
             while lower >= 0 and group[lower] >= first:
                 lower = before[lower]
@@ -74,14 +90,11 @@ def sort_suffixes(text: np.ndarray) -> list[int]:
             if lower >= 0:
                 extended.append(lower)
         end = first
-        if len(extended) == 1:
-            raise_above(extended)
-        elif extended:
-            alike = defaultdict(list)
-            for suffix, times in Counter(extended).items():
-                alike[-times, group[suffix]].append(suffix)
-            for key in sorted(alike):
-                raise_above(alike[key])
+        alike = defaultdict(list)
+        for suffix, times in Counter(extended).items() if len(extended) > 1 else zip(extended, (1,)):
+            alike[-times, group[suffix]].append(suffix)
+        for key in sorted(alike):
+            raise_above(alike[key])
 
     result, free = [0] * size, list(range(size))
     ended = size
@@ -96,35 +109,44 @@ def sort_suffixes(text: np.ndarray) -> list[int]:
     return result
 
 
-def repeated_starts(passages: list[bytes], length: int) -> list[np.ndarray]:
-    """For each passage, whether the string of ``length`` bytes at each place is also elsewhere in them."""
-    sizes = np.array([len(p) for p in passages])
+def repeated_starts(passages: list[tuple[bytes, bytes]], length: int) -> list[np.ndarray]:
+    """For each passage, whether the string of ``length`` symbols at each place is also elsewhere in them.
+
+    A passage is what stands before and after the k-gram that all of them share; the k-gram itself
+    is one symbol.
+    """
+    sizes = np.array([len(left) + 1 + len(right) for left, right in passages])
     text = np.zeros((sizes + 1).sum(), dtype=np.int16)  # 0 parts the passages
     starts = np.cumsum([0, *(sizes + 1)])[:-1]
-    for start, passage in zip(starts, passages):
-        text[start : start + len(passage)] = np.frombuffer(passage, dtype=np.uint8).astype(np.int16) + 1
     whole = np.zeros(len(text), dtype=bool)
-    for start, size in zip(starts, sizes):
+    for start, size, (left, right) in zip(starts, sizes, passages):
+        text[start : start + size] = np.concatenate([_symbols(left), [257], _symbols(right)])
         whole[start : start + size - length + 1] = True
     order = np.array(sort_suffixes(text))
     order = order[whole[order]]
     strings = np.lib.stride_tricks.sliding_window_view(text, length)
-    same = np.concatenate([np.zeros(0, dtype=bool), *((strings[order[i : i + 4096]][: len(order) - i - 1] == strings[order[i + 1 : i + 4097]]).all(axis=1) for i in range(0, len(order) - 1, 4096))])
     found = np.zeros(len(text), dtype=bool)
-    found[order[:-1][same]] = found[order[1:][same]] = True
+    for i in range(0, len(order) - 1, BLOCK):
+        one, other = order[i : i + BLOCK][: len(order) - i - 1], order[i + 1 : i + BLOCK + 1]
+        same = (strings[one] == strings[other]).all(axis=1)
+        found[one[same]] = found[other[same]] = True
     return [found[start : start + size - length + 1] for start, size in zip(starts, sizes)]
 
 
-def file_strings(text: bytes, length: int) -> list[tuple[int, int, int]]:
-    """(k-gram hash, first start, end of starts) of the runs of strings filed under the same k-gram."""
+def _symbols(text: bytes) -> np.ndarray:
+    return np.frombuffer(text, dtype=np.uint8).astype(np.int16) + 1
+
+
+def file_strings(text: bytes, length: int) -> list[tuple[int, int, int, int]]:
+    """(k-gram hash, its place, first start, end of starts) of the runs of strings filed under the same k-gram."""
     if len(text) < length:
         return []
     hashes = over_runs(np.frombuffer(text, dtype=np.uint8).astype(np.uint64), GRAM, mix) * MULTIPLIER
     places = LOW_HALF - np.arange(len(hashes), dtype=np.uint64)
     chosen = over_runs((hashes & ~LOW_HALF) | places, length - GRAM + 1, np.minimum)
     firsts = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-    grams = hashes[(LOW_HALF - (chosen[firsts] & LOW_HALF)).astype(np.int64)].view(np.int64)
-    return list(zip(grams.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(chosen)]))
+    at = (LOW_HALF - (chosen[firsts] & LOW_HALF)).astype(np.int64)
+    return list(zip(hashes[at].view(np.int64).tolist(), at.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(chosen)]))
 
 
 def _as_runs(marks: np.ndarray) -> list[tuple[int, int]]:
@@ -132,41 +154,56 @@ def _as_runs(marks: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
-    """``id``, ``start``, ``stop``: where repeated strings of ``length`` bytes cover the texts (``id``, ``text``)."""
+def file_passages(texts: DataFrame, length: int) -> DataFrame:
+    """Every passage of the texts: ``id``, ``gram``, bytes ``ahead`` of the k-gram, ``start``, ``size`` (the strings in it), ``passage`` (a hash of its bytes)."""
 
-    def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def passages(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([[gram for gram, _, _ in file_strings(t.encode(), length)] for t in batch])
+            found = []
+            for text in map(str.encode, batch):
+                runs = file_strings(text, length)
+                found.append([(gram, at - start, start, end - start, xxhash.xxh64_intdigest(text[start : end + length - 1]) - (1 << 63)) for gram, at, start, end in runs])
+            yield pd.Series(found)
+
+    filed = F.pandas_udf(passages, "array<struct<gram long, ahead int, start int, size int, passage long>>")("text")
+    return texts.select("id", F.explode(filed).alias("p")).select("id", "p.*")
+
+
+def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+    """``id``, ``start``, ``stop``: where repeated strings of ``length`` bytes cover the texts (``id``, ``text``)."""
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        def around(text: bytes, p: dict) -> dict:
+            gram = p["start"] + p["ahead"]
+            return {**p, "left": text[p["start"] : gram], "right": text[gram + GRAM : p["start"] + p["size"] + length - 1]}
+
         for batch, wanted in batches:
-            found = []
-            for text, shared in zip(batch, wanted):
-                body, shared = text.encode(), set(shared)
-                found.append([{"gram": g, "start": a, "body": body[a : b + length - 1]} for g, a, b in file_strings(body, length) if g in shared])
-            yield pd.Series(found)
+            yield pd.Series([[] if places is None else [around(body, p) for body in [text.encode()] for p in places] for text, places in zip(batch, wanted)])
 
     def compare(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             found = []
             for members in batch:
-                marks = repeated_starts([m["body"] for m in members], length)
+                marks = repeated_starts([(m["left"], m["right"]) for m in members], length - GRAM + 1)
                 found.append([{"passage": m["passage"], "first": a, "end": b} for m, mark in zip(members, marks) for a, b in _as_runs(mark)])
             yield pd.Series(found)
 
-    filed = texts.select("id", F.explode(F.pandas_udf(grams, "array<long>")("text")).alias("gram"))
+    folder = work_dir(texts.sparkSession, f"passages-{uuid.uuid4().hex}")
+    file_passages(texts, length).write.parquet(folder)
+    filed = texts.sparkSession.read.parquet(folder)
     shared = filed.groupBy("gram").agg(F.count("*").alias("uses")).where("uses > 1").select("gram")
-    wanted = filed.join(shared, "gram").groupBy("id").agg(F.collect_set("gram").alias("grams"))
-    cut_out = F.pandas_udf(cut, "array<struct<gram long, start int, body binary>>")("text", "grams")
-    passages = texts.join(wanted, "id").select("id", F.explode(cut_out).alias("p")).select("id", "p.*", F.xxhash64("p.body").alias("passage"))
-
-    kinds = passages.groupBy("gram", "passage", "body").agg(F.count("*").alias("uses"))
-    sizes = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("uses").alias("fewest")).where("kinds > 1 and fewest = 1")
-    tiles = kinds.join(sizes, "gram").select("gram", F.explode(pair_tiles("passage", "kinds", TILE)).alias("tile"), F.struct("passage", "body").alias("member"))
+    passages = filed.join(shared, "gram").checkpoint()
+
+    kinds = passages.groupBy("gram", "passage").agg(F.count("*").alias("uses"), F.min(F.struct("id", "start", "size", "ahead")).alias("example")).checkpoint()
+    mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("uses").alias("fewest")).where("kinds > 1 and fewest = 1")
+    examples = kinds.join(mixed, "gram").select("example.*", "gram", "passage", "kinds")
+    wanted = examples.groupBy("id").agg(F.collect_list(F.struct("gram", "passage", "kinds", "start", "size", "ahead")).alias("places"))
+    cut_out = F.pandas_udf(cut, "array<struct<gram long, passage long, kinds long, left binary, right binary>>")("text", "places")
+    bodies = texts.join(wanted, "id", "left").select(F.explode(cut_out).alias("p")).select("p.*")
+    tiles = bodies.select("gram", F.explode(pair_tiles("passage", "kinds", TILE)).alias("tile"), F.struct("passage", "left", "right").alias("member"))
     compared = F.pandas_udf(compare, "array<struct<passage long, first int, end int>>")("members")
     within = tiles.groupBy("gram", "tile").agg(F.collect_list("member").alias("members")).select("gram", F.explode(compared).alias("r")).select("gram", "r.*")
-    throughout = kinds.where("uses > 1").select("gram", "passage", F.lit(0).alias("first"), (F.length("body") - length + 1).alias("end"))
+    throughout = kinds.where("uses > 1").select("gram", "passage", F.lit(0).alias("first"), F.col("example.size").alias("end"))
     starts = within.unionByName(throughout).distinct()
     return passages.join(starts, ["gram", "passage"]).select("id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end") + length - 1).alias("stop"))
 
