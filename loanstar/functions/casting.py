@@ -68,7 +68,7 @@ def _boolean_or_number(col: Column) -> Column:
     return (
         F.when(text == "true", F.lit(1.0))
         .when(text == "false", F.lit(0.0))
-        .otherwise(text.try_cast("double"))
+        .when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
     )
 
 

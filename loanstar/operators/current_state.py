@@ -180,8 +180,8 @@ def vintage_default_curve(latest_loans: DataFrame, as_of=None, grace_days: int =
 
     A current loan in default (60+ days past due) is taken to have defaulted ``grace_days``
     after its delinquency started (when that date is missing, at the reporting date). Months
-    run from 0 to the age of the vintage's youngest loan at ``as_of`` (the last month every
-    loan of the vintage has reached); the curve has one row per (vintage, month), built from a
+    run from 0 to the age of the vintage's oldest loan at ``as_of``, so the last month counts every
+    default so far; loans that are still younger than a month count as not defaulted in it. The curve has one row per (vintage, month), built from a
     per-(vintage, month) count and a window over those few rows.
     """
     as_of_date = as_date(as_of)
@@ -193,7 +193,7 @@ def vintage_default_curve(latest_loans: DataFrame, as_of=None, grace_days: int =
         F.when(F.col("days_past_due") >= 60, F.greatest(months_to_default, F.lit(0))).alias("default_month"),
         F.floor(F.months_between(as_of_date, F.col("disbursement_date"))).cast("int").alias("age"),
     )
-    sizes = marked.groupBy("vintage").agg(F.count(F.lit(1)).alias("loans"), F.min("age").alias("max_month"))
+    sizes = marked.groupBy("vintage").agg(F.count(F.lit(1)).alias("loans"), F.max("age").alias("max_month"))
     defaults = marked.where(F.col("default_month").isNotNull()).groupBy("vintage", "default_month").agg(
         F.count(F.lit(1)).alias("new_defaults")
     )

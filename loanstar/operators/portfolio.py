@@ -202,12 +202,12 @@ def status_arrears_crosstab(fact: DataFrame) -> DataFrame:
 def stratified_sample(mart: DataFrame, fraction: float = 0.01, seed: int = 17, stratum: str = "dim_branch_id") -> DataFrame:
     """About ``fraction`` of the rows of every stratum, reproducibly for a seed.
 
-    Each row's draw is a seeded 64-bit hash of its content mapped to [0, 1), so the sample does
-    not depend on partitioning or arrival order, and every stratum is sampled at the same rate
-    (Bernoulli sampling within each branch). Exact copies of a row share one draw.
+    Rows are drawn by a seeded hash of the columns returned, so the sample does not depend on
+    partitioning or arrival order. Equal rows are counted and numbered, and each number has a draw
+    of its own, so copies are chosen independently.
     """
-    content = F.xxhash64(F.lit(seed), *[F.col(c) for c in mart.columns])
-    draw = (F.pmod(content, F.lit(1 << 52)) / F.lit(float(1 << 52)))
-    return mart.where(draw < F.lit(fraction)).select(
-        "loan_id", "dim_customer_id", stratum, "disbursement_date", "outstanding_bal", "days_late", "default_status"
-    )
+    columns = ["loan_id", "dim_customer_id", stratum, "disbursement_date", "outstanding_bal", "days_late", "default_status"]
+    copies = mart.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return numbered.where(draw < F.lit(fraction)).select(*columns)

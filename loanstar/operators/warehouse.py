@@ -184,14 +184,7 @@ def month_rank(df: DataFrame, year_col: str, month_col: str, rank_col: str) -> D
 
 def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_hot_keys: bool | None = None) -> DataFrame:
     """The mart's rows and measures before the month rank: fact x borrower x branch."""
-    f = fact.select(
-        "loan_id", "customer_id", "branch_id", "loan_product", "disbursement_date", "maturity_date",
-        F.col("loan_amount").alias("disbursed_amt"),
-        F.col("outstanding_balance").alias("outstanding_bal"),
-        "loan_status", "interest_rate", "days_late", "par_0", "par_30", "par_60", "par_90",
-        "amount_overdue", "delinquency_start_date",
-    )
-    joined = join_customers(join_branches(f, branches), customers, salt_hot_keys)
+    joined = join_customers(join_branches(fact, branches), customers, salt_hot_keys)
     year, month = year_month(F.col("disbursement_date"))
     return joined.select(
         F.col("customer_id").alias("fact_customer_id"),
@@ -200,11 +193,12 @@ def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_h
         "dim_branch_id",
         "loan_id", "customer_name", "gender", "marital_status", "employment_status", "income_bracket",
         "branch_name", "region", "country", "manager_name", "branch_type", "loan_product",
-        "disbursement_date", "maturity_date", "disbursed_amt", "outstanding_bal", "interest_rate",
+        "disbursement_date", "maturity_date", F.col("loan_amount").alias("disbursed_amt"),
+        F.col("outstanding_balance").alias("outstanding_bal"), "interest_rate",
         "loan_status", "days_late", "par_0", "par_30", "par_60", "par_90", "amount_overdue",
         "delinquency_start_date",
         default_status(F.col("days_late")).alias("default_status"),
-        par_ratio(F.col("par_30"), F.col("par_60"), F.col("par_90"), F.col("outstanding_bal")).alias(
+        par_ratio(F.col("par_30"), F.col("par_60"), F.col("par_90"), F.col("outstanding_balance")).alias(
             "portfolio_at_risk_ratio"
         ),
         year.alias("disbursement_year"),

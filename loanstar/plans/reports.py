@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.operators import cleaning, current_state, datasets, entities, lineage, portfolio, quality, sketches, warehouse
 from loanstar.operators.relational import union_by_name
-from loanstar.plans.warehouse import build_loan_fact, report_mart, star_schema
+from loanstar.plans.warehouse import build_loan_fact, build_loan_mart, report_mart, star_schema
 from loanstar.sources import staging
 
 
@@ -58,7 +58,7 @@ def par_ratio_balance_basis(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def cohort_default_rates(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Default rate and amount disbursed per monthly disbursement cohort, numbered by the mart's month rank."""
-    return portfolio.cohort_default_rates(report_mart(spark, staging_dir))
+    return portfolio.cohort_default_rates(build_loan_mart(spark, staging_dir, strict=False))
 
 
 def product_portfolio_summary(spark: SparkSession, staging_dir: str) -> DataFrame:

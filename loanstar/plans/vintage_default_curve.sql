@@ -26,7 +26,7 @@ marked AS (
              THEN 1 ELSE 0 END) END AS default_month
   FROM (SELECT *, least(coalesce(CAST(delinquency_start_date + INTERVAL 60 DAY AS DATE), DATE '2025-11-30'), DATE '2025-11-30') AS d FROM latest)
 ),
-sizes AS (SELECT vintage, count(*) AS loans, min(age) AS max_month FROM marked GROUP BY vintage),
+sizes AS (SELECT vintage, count(*) AS loans, max(age) AS max_month FROM marked GROUP BY vintage),
 defaults AS (SELECT vintage, default_month, count(*) AS new_defaults FROM marked WHERE default_month IS NOT NULL GROUP BY ALL),
 months AS (SELECT vintage, loans, unnest(range(0, max_month + 1)) AS months_on_book FROM sizes),
 curve AS (

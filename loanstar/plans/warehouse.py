@@ -59,5 +59,5 @@ def build_loan_mart(spark: SparkSession, staging_dir: str, strict: bool = True)
 
 
 def report_mart(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The mart that portfolio reports read: built leniently, so bad values are NULL, not errors."""
-    return build_loan_mart(spark, staging_dir, strict=False)
+    """The mart's rows as reports read them: bad values are NULL, and there is no month rank, which costs a second join."""
+    return warehouse.star_join(*star_schema(spark, staging_dir, strict=False))
