@@ -26,6 +26,7 @@ Connection strings and credentials are never logged: these jobs log table names
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -223,3 +224,12 @@ def publish_partitioned_mart(spark: SparkSession, staging_dir: str, store_root:
     )
     store.replace(mart, ANALYTICS, "analytics", MART_PARTITION, cluster_by=MART_CLUSTER)
     return read_mart(store)
+
+
+def store_result(
+    spark: SparkSession, staging_dir: str, build: Callable[[SparkSession, str], DataFrame], layer: str, name: str, store_root: str | None = None
+) -> DataFrame:
+    """Build a table from a staging folder, store it as the current version of ``layer.name`` and read it back."""
+    store = default_store(spark, store_root)
+    store.replace(build(spark, staging_dir), layer, name)
+    return store.read(layer, name)
