@@ -38,7 +38,10 @@ def test_snake_case_header_names(spark):
 
 
 def test_guarded_date(spark):
-    lenient = lambda c: L.guarded_date(c, strict=False)
+
+    def lenient(c):
+        return L.guarded_date(c, strict=False)
+
     got = values(spark, lenient, ["2023-02-03 10:30:00", "2023-2-3", "31/12/1980", "2023-02-30", "n/a", None, ""])
     assert got == [dt.date(2023, 2, 3), None, None, None, None, None, None]
 
@@ -49,7 +52,10 @@ def test_guarded_date_strict_fails_on_impossible_day(spark):
 
 
 def test_to_decimal_rounds_half_away_from_zero(spark):
-    lenient = lambda c: L.to_decimal(c, 12, 2, strict=False)
+
+    def lenient(c):
+        return L.to_decimal(c, 12, 2, strict=False)
+
     got = values(spark, lenient, ["1.005", "-1.005", " 50125.50 ", "1,234.00", "abc", "", None, "123456789012.5"])
     assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("50125.50"), None, None, None, None, None]
 
@@ -60,7 +66,10 @@ def test_to_decimal_strict_fails_on_overflow(spark):
 
 
 def test_to_int_rounds_half_to_even_and_reads_booleans(spark):
-    lenient = lambda c: L.to_int(c, strict=False)
+
+    def lenient(c):
+        return L.to_int(c, strict=False)
+
     got = values(spark, lenient, ["650.0", "650.5", "651.5", "true", "FALSE", "NA", None, "1.0"])
     assert got == [650, 650, 652, 1, 0, None, None, 1]
 
