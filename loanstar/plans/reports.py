@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstar.operators import cleaning, current_state, datasets, entities, lineage, portfolio, quality, sketches, warehouse
+from loanstar.operators import (
+    cleaning, current_state, datasets, drift, entities, exposure, history, lineage, portfolio, quality, sketches, warehouse,
+)
 from loanstar.operators.relational import union_by_name
 from loanstar.plans.warehouse import build_loan_fact, build_loan_mart, report_mart, star_schema
 from loanstar.sources import staging
@@ -246,3 +248,39 @@ def vintage_default_curve(spark: SparkSession, staging_dir: str, as_of=None) ->
     """Cumulative default rate by months on book for each yearly disbursement vintage."""
     latest = current_state.latest_loan_state(staging.read_loans(spark, staging_dir), extras=current_state.LATEST_LOAN_EXTRAS)
     return current_state.vintage_default_curve(latest, as_of)
+
+
+# Delivered versions, exposure and drift ---------------------------------------------------------
+
+
+def borrower_history_dimension(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Every delivered version of a borrower with the period in which it held."""
+    return history.borrower_history(staging.read_borrowers(spark, staging_dir))
+
+
+def loan_correction_log(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Each field of a loan that a later delivery changed, with its old and new value."""
+    return history.loan_corrections(staging.read_loans(spark, staging_dir))
+
+
+def month_end_portfolio_trend(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Loans, balance, balance at risk and defaults as they stood at each month's end."""
+    return history.month_end_trend(staging.read_loans(spark, staging_dir))
+
+
+def collections_worklist(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Per branch, every current loan in arrears ranked by amount overdue, with the borrower's name."""
+    return exposure.collections_worklist(
+        history.current_loans(staging.read_loans(spark, staging_dir)), current_borrower_dimension(spark, staging_dir)
+    )
+
+
+def branch_concentration_report(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Share of each branch's balance owed by its largest borrower and its ten largest."""
+    return exposure.branch_concentration(history.current_loans(staging.read_loans(spark, staging_dir)))
+
+
+def ml_set_drift_report(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:
+    """How far each model feature has moved from the training set to the inference set."""
+    mart = report_mart(spark, staging_dir)
+    return drift.feature_drift(datasets.training_set(mart, as_of), datasets.inference_set(mart))

@@ -43,8 +43,13 @@ PLAIN = [
     "monthly_disbursement_trend",
     "credit_score_band_default_rates",
     "arrears_roll_rates",
+    "borrower_history_dimension",
+    "loan_correction_log",
+    "month_end_portfolio_trend",
+    "collections_worklist",
+    "branch_concentration_report",
 ]
-DATED = ["vintage_default_curve", "build_training_set", "build_testing_set", "training_set_without_leaky_columns", "assign_ml_split", "borrower_age_band_default_rates"]
+DATED = ["ml_set_drift_report", "vintage_default_curve", "build_training_set", "build_testing_set", "training_set_without_leaky_columns", "assign_ml_split", "borrower_age_band_default_rates"]
 
 
 @pytest.mark.parametrize("name", PLAIN)
@@ -57,7 +62,13 @@ def test_dated_report_matches_reference_sql(spark, small_dir, name):
     assert_same_bag(getattr(reports, name)(spark, small_dir, as_of=AS_OF), reference_sql(name), small_dir)
 
 
-@pytest.mark.parametrize("name", ["latest_loan_state", "duplicate_key_report", "profile_raw_columns", "orphan_loan_report"])
+ODD = [
+    "latest_loan_state", "duplicate_key_report", "profile_raw_columns", "orphan_loan_report", "borrower_history_dimension",
+    "loan_correction_log", "month_end_portfolio_trend", "collections_worklist", "branch_concentration_report",
+]
+
+
+@pytest.mark.parametrize("name", ODD)
 def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_bag(getattr(reports, name)(spark, odd_dir), reference_sql(name), odd_dir)
 
