@@ -52,6 +52,31 @@ def test_read_csv_folder_aligns_by_header_name(spark, landing_root):
     assert bad == [("landing/fact_db/a.csv", 6, 3, 4)]
 
 
+def test_delimiters_quotes_and_line_ends_of_each_file(spark, scratch_dir):
+    # Made-up files with the same odd values: other delimiters inside fields, stray quotes, mixed line ends.
+    values = [["L1", "a;b|c\td,e", ""], ["L2", 'pipe 5" wide', "x"], ["L3", 'two\nlines, "quoted"', "\\"], ["L4", "", "last"]]
+    folder = os.path.join(scratch_dir, "f")
+    os.makedirs(folder)
+    for i, delimiter in enumerate(",;\t|"):
+        for spans in (False, True):
+            text = io.StringIO()
+            writer = csv.writer(text, delimiter=delimiter, lineterminator="\r\n" if i % 2 else "\n")
+            writer.writerows([["loan_id", "Note, or text", "c"]] + [v for v in values if spans or "\n" not in v[1]])
+            with open(os.path.join(folder, f"{i} {spans}.csv"), "w", encoding="utf-8-sig", newline="") as handle:
+                handle.write(text.getvalue().replace('"pipe 5"" wide"', 'pipe 5" wide') + "L9\n")
+    read = csv_folder.read_csv_folder(spark, scratch_dir, "f")
+    got = {}
+    for row in read.rows.collect():
+        got.setdefault(row["filename"], []).append([row["loan_id"], row["note_or_text"], row["c"]])
+    expected = [[v or None for v in row] for row in values]
+    assert len(got) == 8
+    for name, rows in got.items():
+        assert sorted(rows, key=str) == sorted([r for r in expected if "True" in name or r[0] != "L3"], key=str), name
+    assert read.rows.count() == 28
+    bad = read.quarantine.collect()
+    assert len({r["file_path"] for r in bad}) == len(bad) == 8 and {(r["expected_fields"], r["found_fields"]) for r in bad} == {(3, 1)}
+
+
 def test_records_match_python_csv(spark, landing_root):
     for rel, text in FILES.items():
         folder, name = rel.rsplit("/", 1)
