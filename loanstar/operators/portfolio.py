@@ -211,3 +211,18 @@ def stratified_sample(mart: DataFrame, fraction: float = 0.01, seed: int = 17, s
     numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
     draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return numbered.where(draw < F.lit(fraction)).select(*columns)
+
+
+def portfolio_pack(mart: DataFrame) -> DataFrame:
+    """Rows, balance and defaults of the mart by branch, by product and by disbursement month, in one pass."""
+    groups = {
+        "branch": F.col("dim_branch_id"),
+        "product": F.col("loan_product"),
+        "cohort": F.date_format("disbursement_date", "yyyy-MM"),
+    }
+    cells = F.array(*[F.struct(F.lit(name).alias("report"), value.alias("group_value")) for name, value in groups.items()])
+    return mart.select("outstanding_bal", "default_status", F.explode(cells).alias("_cell")).groupBy("_cell").agg(
+        _rows().alias("loan_rows"),
+        _sum_or_zero(F.col("outstanding_bal")).alias("outstanding"),
+        F.count(F.when(F.col("default_status") == 1, True)).alias("default_loans"),
+    ).select("_cell.*", "loan_rows", "outstanding", "default_loans")

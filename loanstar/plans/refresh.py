@@ -25,6 +25,7 @@ Connection strings and credentials are never logged: these jobs log table names
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -32,9 +33,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstar.operators import cleaning, datasets, warehouse
+from loanstar.operators import cleaning, datasets, history, lineage, portfolio, warehouse
 from loanstar.session import work_dir
-from loanstar.sources import csv_folder, staging
+from loanstar.sources import csv_folder, database, staging
 from loanstar.sources.store import StagedVersion, TableStore
 
 log = logging.getLogger(__name__)
@@ -92,14 +93,17 @@ def ingest_portfolio(spark: SparkSession, landing_root: str, store: TableStore,
 
     ``on_bad_record='fail'`` stops before any table is replaced when a record's field count
     differs from its header's; ``'quarantine'`` stores such records in ``<table>_quarantine``
-    with file and line, and loads the rest.
+    with file and line, and loads the rest. Every stored row carries the load's time and id and a
+    row id (``loaded_at``, ``_load_id``, ``_row_id``).
     """
     if on_bad_record not in ("fail", "quarantine"):
         raise ValueError("on_bad_record must be 'fail' or 'quarantine'")
 
+    load_id, loaded_at = lineage.new_load_id(), dt.datetime.now(dt.timezone.utc)
+
     def load(folder: str, table: str):
         read = csv_folder.read_csv_folder(spark, landing_root, folder)
-        rows = _stage_counted(store, read.rows, STAGING, table)
+        rows = _stage_counted(store, lineage.stamp_load(read.rows, load_id, loaded_at, table), STAGING, table)
         bad = _stage_counted(store, read.quarantine, STAGING, f"{table}_quarantine")
         first = read.quarantine.orderBy("file_path", "line_no").first() if bad.rows else None
         return folder, rows, bad, first
@@ -205,11 +209,49 @@ def refresh_warehouse(
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
+def deliver_to_database(spark: SparkSession, store: TableStore, url: str, properties: dict | None = None) -> None:
+    """Replace the ten database tables (``<layer>.<table>``) with the stored staging and warehouse tables."""
+    keys = [(STAGING, table) for _, table in LANDING_FOLDERS] + list(WAREHOUSE_TABLES)
+    database.replace_tables(spark, {f"{layer}.{name}": _stored(store, layer, name) for layer, name in keys}, url, properties)
+    log.info("delivered %d tables", len(keys))
+
+
+def refresh_to_database(
+    spark: SparkSession, landing_root: str, store: TableStore, url: str, properties: dict | None = None, **options
+) -> DataFrame:
+    """:func:`refresh_warehouse`, then deliver every table to a database; returns the database's mart.
+
+    The store holds the build until it is complete, so the database is only touched by a good one.
+    """
+    refresh_warehouse(spark, landing_root, store, **options)
+    deliver_to_database(spark, store, url, properties)
+    mart = database.read_table(spark, url, f"{ANALYTICS}.analytics", "disbursement_month_rank", properties=properties)
+    return database.column_names_lower(mart)
+
+
+def _stored(store: TableStore, layer: str, name: str) -> DataFrame:
+    return read_mart(store) if (layer, name) == (ANALYTICS, "analytics") else store.read(layer, name)
+
+
 def read_mart(store: TableStore) -> DataFrame:
     """The stored mart, columns in mart order (the partition column is read back last)."""
     return store.read(ANALYTICS, "analytics").select(*warehouse.MART_COLUMNS)
 
 
+def current_staged_loans(store: TableStore) -> DataFrame:
+    """The current version of every loan in the staging table, with the load that delivered it."""
+    loans = history.current_loans(store.read(STAGING, "loans"), keep=("_load_id",))
+    return loans.select(
+        "loan_id", "customer_id", "branch_id", "disbursement_date", "loan_amount", "outstanding_balance", "days_past_due",
+        "default_flag", "loaded_at", "_load_id", "source_rows",
+    )
+
+
+def report_stored_portfolio(store: TableStore) -> DataFrame:
+    """The portfolio by branch, product and disbursement month, from the stored mart alone."""
+    return portfolio.portfolio_pack(read_mart(store))
+
+
 def publish_partitioned_mart(spark: SparkSession, staging_dir: str, store_root: str | None = None) -> DataFrame:
     """Store the lenient mart partitioned by disbursement year and read it back whole.
 

@@ -16,8 +16,9 @@ same code works on any file system Spark can reach.
 A version may also *append*: its marker then lists the folders of the previous version plus the
 newly written one, so adding a file's rows costs a write of those rows only.
 
-Old versions are kept for readers still using them; removing them is a retention decision
-left to the folder's owner. A store has one writing application at a time (the scheduled
+Old versions are kept for readers still using them until :meth:`TableStore.expire` removes them. It
+removes only versions that the same store object wrote; folders left by earlier runs are for the
+store's owner to clear. A store has one writing application at a time (the scheduled
 refresh); any number of readers.
 """
 
@@ -55,6 +56,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: set[tuple[str, str, str]] = set()
 
     def table_dir(self, layer: str, name: str) -> str:
         """Folder holding every version of a table."""
@@ -87,6 +89,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_dir(layer, name, version))
+        self._own.add((layer, name, version))
         return StagedVersion(layer, name, version, dict(meta or {}))
 
     def commit(self, staged: StagedVersion, segments: list[str] | None = None) -> None:
@@ -156,9 +159,32 @@ class TableStore:
         """True once a version of the table has been committed."""
         return self.current_version(layer, name) is not None
 
-    def read(self, layer: str, name: str, schema=None) -> DataFrame:
-        """The current version of a table."""
-        version = self.current_version(layer, name)
+    def expire(self, layer: str, name: str, keep: int = 1) -> list[str]:
+        """Remove superseded versions that this object wrote, but for the ``keep`` newest; returns their names.
+
+        Folders that a kept version still reads stay. A version's marker goes before its rows, so no
+        reader finds a version without rows.
+        """
+        if keep < 1:
+            raise ValueError("the current version always stays: keep must be at least 1")
+        versions = self.versions(layer, name)
+        kept = versions[-keep:]
+        own = [v for v in versions[:-keep] if (layer, name, v) in self._own]
+        in_use = {s for v in versions if v not in own for s in self.meta(layer, name, v).get("segments", [v])} if own else set()
+        removed = [v for v in own if v not in in_use and v not in kept]
+        for version in removed:
+            self._remove(self._marker_dir(layer, name, version))
+            self._remove(self.version_dir(layer, name, version))
+            self._own.discard((layer, name, version))
+        return removed
+
+    def _remove(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def read(self, layer: str, name: str, schema=None, version: str | None = None) -> DataFrame:
+        """A table's current version, or the one named."""
+        version = version or self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         segments = self.meta(layer, name, version).get("segments", [version])
