@@ -7,6 +7,11 @@ import os
 import pytest
 
 from loanstar import __main__ as cli
+from loanstar.plans import refresh
+from loanstar.plans.reference_sql import reference_sql
+from loanstar.sources.store import TableStore
+
+from .oracle import assert_same_bag
 
 
 def test_report_names_cover_the_portfolio_reports():
@@ -26,3 +31,16 @@ def test_run_report_writes_a_new_folder(spark, small_dir, scratch_dir):
 def test_unknown_report_is_refused(spark):
     with pytest.raises(SystemExit):
         cli.run_report(spark, "no_such_report", "x", "y", None)
+
+
+def test_a_report_reads_the_stored_mart(spark, small_dir, scratch_dir):
+    refresh.publish_partitioned_mart(spark, small_dir, f"{scratch_dir}/store")
+    store = TableStore(spark, f"{scratch_dir}/store")
+    for name in ("portfolio_at_risk_by_branch", "portfolio_pack"):
+        cli.run_stored_report(store, name, f"{scratch_dir}/{name}")
+    stored = spark.read.parquet(f"{scratch_dir}/portfolio_at_risk_by_branch")
+    assert_same_bag(stored, reference_sql("portfolio_at_risk_by_branch"), small_dir)
+    pack = spark.read.parquet(f"{scratch_dir}/portfolio_pack").groupBy("report").sum("loan_rows").collect()
+    assert {r[0]: r[1] for r in pack} == dict.fromkeys(("branch", "product", "cohort"), refresh.read_mart(store).count())
+    with pytest.raises(SystemExit):
+        cli.run_stored_report(store, "latest_loan_state", f"{scratch_dir}/x")

@@ -137,6 +137,19 @@ def test_store_replaces_atomically(spark, scratch_dir):
     assert store.read("staging", "t").count() == 10
 
 
+def test_expiry_removes_own_old_versions_only(spark, scratch_dir):
+    earlier = TableStore(spark, scratch_dir).replace(spark.range(9).toDF("x"), "staging", "t")
+    store = TableStore(spark, scratch_dir)
+    first, second = (store.replace(spark.range(n).toDF("x"), "staging", "t") for n in (3, 2))
+    store.append(spark.range(1).toDF("x"), "staging", "t")  # still reads the second version's folder
+    assert store.expire("staging", "t") == [first]
+    assert store.expire("staging", "t") == []
+    assert store.versions("staging", "t")[:2] == [earlier, second] and store.read("staging", "t").count() == 3
+    assert not os.path.exists(store.version_dir("staging", "t", first))
+    with pytest.raises(ValueError):
+        store.expire("staging", "t", keep=0)
+
+
 def test_failed_build_leaves_old_table(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.replace(spark.range(3).toDF("x"), "staging", "t")
