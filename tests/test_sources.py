@@ -229,3 +229,19 @@ def test_typed_read_casts_to_the_inferred_types(spark, landing_root):
     typed = csv_folder.typed(read.rows, types)
     assert dict(typed.dtypes) == {"customer_id": "string", "dob": "date", "filename": "string"}
     assert typed.first()["dob"].isoformat() == "1990-01-01"
+
+
+def test_a_failed_delivery_leaves_all_old_tables(spark):
+    url, props = "jdbc:derby:memory:loanstar_swap;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    old, new = (spark.range(n).toDF("x") for n in (2, 5))
+    broken = new.select(F.when(F.col("x") == 4, F.raise_error(F.lit("boom"))).otherwise(F.col("x")).alias("x"))
+
+    def counts():
+        return [database.read_table(spark, url, t, "x", 2, props).count() for t in ("staging.a", "staging.b")]
+
+    database.replace_tables(spark, {"staging.a": old, "staging.b": old}, url, props)
+    with pytest.raises(Exception):
+        database.replace_tables(spark, {"staging.a": new, "staging.b": broken}, url, props)
+    assert counts() == [2, 2]
+    database.replace_tables(spark, {"staging.a": new, "staging.b": new}, url, props)
+    assert counts() == [5, 5]
