@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from loanstar.functions import age_in_years, as_date
 from loanstar.operators import cleaning, warehouse
-from loanstar.operators.relational import skew_safe_join
 
 LATEST_LOAN_COLUMNS = (
     "loan_id", "customer_id", "branch_id", "disbursement_date", "loan_amount", "outstanding_balance",
@@ -94,20 +93,19 @@ def monthly_disbursement_trend(latest_loans: DataFrame) -> DataFrame:
     )
 
 
-def loans_with_current_borrower(latest_loans: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Current loans joined to their borrower's current record (loans without one drop out)."""
-    side = borrowers.select(F.col("customer_id").alias("_borrower"), "credit_score", "dob")
-    return skew_safe_join(latest_loans, side, "customer_id", "_borrower", "inner").drop("_borrower")
+def band_default_rates(latest_loans: DataFrame, borrowers: DataFrame, band: Column) -> DataFrame:
+    """Loans, defaults (60+ days past due) and default rate per band of the loans' current borrowers.
 
-
-def band_default_rates(loans: DataFrame, band: Column) -> DataFrame:
-    """Loans, defaults (60+ days past due) and default rate per band."""
+    ``band`` is computed from a borrower's row. Loans are counted for each borrower before the join, so a
+    borrower with many loans reaches it as one row; loans without a current borrower drop out.
+    """
+    counted = latest_loans.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_loans"), F.count(F.when(F.col("days_past_due") >= 60, True)).alias("_defaults")
+    )
     return (
-        loans.groupBy(band.alias("band"))
-        .agg(
-            F.count(F.lit(1)).alias("loans"),
-            F.count(F.when(F.col("days_past_due") >= 60, True)).alias("default_loans"),
-        )
+        counted.join(borrowers.select("customer_id", band.alias("band")), "customer_id")
+        .groupBy("band")
+        .agg(F.sum("_loans").alias("loans"), F.sum("_defaults").alias("default_loans"))
         .select("band", "loans", "default_loans", (F.col("default_loans") / F.col("loans")).cast("double").alias("default_rate"))
     )
 
@@ -119,15 +117,12 @@ def floor_band(value: Column, width: int) -> Column:
 
 def credit_score_band_default_rates(latest_loans: DataFrame, borrowers: DataFrame, width: int = 50) -> DataFrame:
     """Default rate per ``width``-point credit-score band of the loans' current borrowers."""
-    joined = loans_with_current_borrower(latest_loans, borrowers)
-    return band_default_rates(joined, floor_band(F.col("credit_score"), width))
+    return band_default_rates(latest_loans, borrowers, floor_band(F.col("credit_score"), width))
 
 
 def borrower_age_band_default_rates(latest_loans: DataFrame, borrowers: DataFrame, as_of=None, width: int = 10) -> DataFrame:
     """Default rate per ``width``-year band of borrower age at ``as_of``."""
-    joined = loans_with_current_borrower(latest_loans, borrowers)
-    age = age_in_years(F.col("dob"), as_date(as_of))
-    return band_default_rates(joined, floor_band(age, width))
+    return band_default_rates(latest_loans, borrowers, floor_band(age_in_years(F.col("dob"), as_date(as_of)), width))
 
 
 def delivered_versions(raw_loans: DataFrame) -> DataFrame:

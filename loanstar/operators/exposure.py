@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanstar.operators.ranking import rank_in_group
 from loanstar.operators.relational import skew_safe_join
+from loanstar.operators.warehouse import join_branches
 
 
 def _named_branch(loans: DataFrame) -> DataFrame:
@@ -52,3 +53,30 @@ def branch_concentration(loans: DataFrame, largest: int = 10) -> DataFrame:
     return branches.join(tops, F.col("branch_id").eqNullSafe(F.col("_branch")), "left").select(
         "branch_id", "outstanding", "borrowers", "largest_borrower", share("_first").alias("top_1_share"), share("_top").alias(f"top_{largest}_share")
     )
+
+
+def borrower_totals(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per borrower: rows, balance, amount overdue and worst arrears of the mart's rows, without building the mart.
+
+    Loans are summed for each borrower before they meet the borrower rows, so a borrower with many
+    loans reaches the join as one row. A borrower key delivered n times counts each loan n times, as in
+    the mart.
+    """
+    owed = join_branches(fact, branches).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_loans"),
+        F.sum("outstanding_balance").alias("_balance"),
+        F.sum("amount_overdue").alias("_overdue"),
+        F.max("days_late").alias("max_days_late"),
+    )
+    copies = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_copies"))
+
+    def counted(amount: str):
+        return F.coalesce(F.col(amount) * F.col("_copies"), F.lit(0)).cast("decimal(22,2)")
+
+    return owed.join(copies, "customer_id").select(
+        "customer_id",
+        (F.col("_loans") * F.col("_copies")).alias("loan_rows"),
+        counted("_balance").alias("outstanding"),
+        counted("_overdue").alias("overdue"),
+        "max_days_late",
+    )

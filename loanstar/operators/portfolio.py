@@ -129,28 +129,36 @@ def top_branches_by_balance(mart: DataFrame, k: int = 10) -> DataFrame:
     return top_k_with_ties(per_branch, "outstanding", k).select("rank", "branch_id", "outstanding")
 
 
-def top_overdue_borrowers(mart: DataFrame, k: int = 100) -> DataFrame:
-    """Borrowers owing the most overdue amount across their mart rows, ties at the cut included."""
-    per_borrower = mart.groupBy(F.col("dim_customer_id").alias("customer_id")).agg(
-        _sum_or_zero(F.col("amount_overdue")).alias("overdue"),
+def borrower_totals(mart: DataFrame) -> DataFrame:
+    """Per borrower of the mart: rows, balance, amount overdue and worst arrears."""
+    return mart.groupBy(F.col("dim_customer_id").alias("customer_id")).agg(
         _rows().alias("loan_rows"),
+        _sum_or_zero(F.col("outstanding_bal")).alias("outstanding"),
+        _sum_or_zero(F.col("amount_overdue")).alias("overdue"),
+        F.max("days_late").alias("max_days_late"),
     )
-    return top_k_with_ties(per_borrower, "overdue", k).select("rank", "customer_id", "overdue", "loan_rows")
+
+
+def top_overdue_borrowers(mart: DataFrame, k: int = 100) -> DataFrame:
+    """Borrowers owing the most overdue amount across their mart rows, ties at the cut included."""
+    return largest_overdue(borrower_totals(mart), k)
+
+
+def largest_overdue(totals: DataFrame, k: int = 100) -> DataFrame:
+    """The borrowers whose overdue total ranks within the ``k`` largest."""
+    return top_k_with_ties(totals.select("customer_id", "overdue", "loan_rows"), "overdue", k).select("rank", "customer_id", "overdue", "loan_rows")
 
 
 def borrower_exposure(mart: DataFrame) -> DataFrame:
-    """Per borrower: rows, balance, worst arrears and share of the whole mart balance.
+    """Per borrower: rows, balance, worst arrears and share of the whole mart balance."""
+    return exposure_shares(borrower_totals(mart))
 
-    The portfolio total is one aggregate value, computed first and used as a literal.
-    """
-    total = mart.agg(F.sum("outstanding_bal").alias("t")).first()["t"]
-    per_borrower = mart.groupBy(F.col("dim_customer_id").alias("customer_id")).agg(
-        _rows().alias("loan_rows"),
-        _sum_or_zero(F.col("outstanding_bal")).alias("outstanding"),
-        F.max("days_late").alias("max_days_late"),
-    )
-    share = (F.col("outstanding").cast("double") / F.lit(float(total))) if total else F.lit(None).cast("double")
-    return per_borrower.select("customer_id", "loan_rows", "outstanding", "max_days_late", share.alias("portfolio_share"))
+
+def exposure_shares(totals: DataFrame) -> DataFrame:
+    """Each borrower's balance as a share of all balances (NULL when they add up to nothing)."""
+    whole = totals.agg(F.sum("outstanding").cast("double")).scalar()
+    share = F.col("outstanding").cast("double") / F.nullif(whole, F.lit(0.0))
+    return totals.select("customer_id", "loan_rows", "outstanding", "max_days_late", share.alias("portfolio_share"))
 
 
 def product_mix_by_branch(mart: DataFrame) -> DataFrame:

@@ -231,14 +231,15 @@ def matched_fact_rows(fact: DataFrame, customers: DataFrame, branches: DataFrame
 def key_match_flags(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Fact rows with two flags telling whether any borrower / branch row shares their key.
 
-    Distinct dimension keys are joined on (left outer), so flags never multiply fact rows.
+    Distinct dimension keys are joined on (left outer), so flags never multiply fact rows. Adaptive
+    execution does not split a join whose other side is an aggregate, so hot borrowers are salted.
     """
     customer_keys = customers.select(F.col("customer_id").alias("_ck")).distinct().withColumn("_has_customer", F.lit(True))
     branch_keys = branches.select(F.col("branch_id").alias("_bk")).distinct().withColumn("_has_branch", F.lit(True))
     if fits_broadcast(branch_keys, BRANCH_BROADCAST_ROWS):
         branch_keys = F.broadcast(branch_keys)
     with_branch = fact.join(branch_keys, fact["branch_id"] == branch_keys["_bk"], "left")
-    flagged = skew_safe_join(with_branch, customer_keys, "customer_id", "_ck", "left")
+    flagged = skew_safe_join(with_branch, customer_keys, "customer_id", "_ck", "left", salt_hot_keys=True)
     return flagged.select(
         *fact.columns,
         F.coalesce(F.col("_has_customer"), F.lit(False)).alias("has_customer"),

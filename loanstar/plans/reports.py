@@ -85,12 +85,12 @@ def top_branches_by_balance(spark: SparkSession, staging_dir: str, k: int = 10)
 
 def top_overdue_borrowers(spark: SparkSession, staging_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` borrowers owing the most overdue amount, ties at the cut included."""
-    return portfolio.top_overdue_borrowers(report_mart(spark, staging_dir), k)
+    return portfolio.largest_overdue(exposure.borrower_totals(*star_schema(spark, staging_dir, strict=False)), k)
 
 
 def borrower_exposure(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Per borrower: rows, balance, worst days past due and share of the whole mart balance."""
-    return portfolio.borrower_exposure(report_mart(spark, staging_dir))
+    return portfolio.exposure_shares(exposure.borrower_totals(*star_schema(spark, staging_dir, strict=False)))
 
 
 def product_mix_by_branch(spark: SparkSession, staging_dir: str) -> DataFrame:

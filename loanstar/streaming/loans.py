@@ -4,9 +4,8 @@ Staged loan rows arrive as Parquet files in a watched folder, in any order and b
 size. Every job keeps its progress in a checkpoint folder; stopping it at any point and starting
 it again with the same checkpoint neither loses nor repeats a row.
 
-Stateful jobs keep their state in Spark's state store (a streaming ``groupBy``, or
-``applyInPandasWithState`` where a key must remember what it already emitted), emit only the
-keys a micro-batch changed, and hand those to an idempotent sink:
+Stateful jobs keep their state in Spark's state store (a streaming ``groupBy``), emit only the keys a
+micro-batch changed, and hand those to an idempotent sink:
 :class:`ChangelogTable` appends each micro-batch's rows once (a batch replayed after a restart
 is recognised by its id and skipped) and reads the newest row per key.
 The cost of a micro-batch therefore follows the rows it changed, not the size of the table.
@@ -32,9 +31,9 @@ class ChangelogTable:
     """A keyed table kept as one appended segment per micro-batch.
 
     Built on :class:`TableStore`: each micro-batch's rows are written as a new segment and
-    published together with the batch id in the table's commit marker. A batch replayed after
-    a restart finds its id already published and is skipped, so nothing is written twice and
-    nothing is ever overwritten or deleted.
+    published together with the batch id in the table's commit marker. Batch ids only grow, so a batch
+    replayed after a restart is no newer than the published id and is skipped: nothing is written twice
+    and nothing is ever overwritten or deleted.
 
     Rows fold per key either to the newest one (``fold="latest"``) or to their sum
     (``fold="sum"``, for counters). Once more than ``compact_after`` segments accumulate, the
@@ -54,10 +53,9 @@ class ChangelogTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows once."""
         meta = self.store.meta(CHANGES, LOG)
-        done = meta.get("batches", [])
-        if batch_id in done:
+        if batch_id <= meta.get("last_batch", -1):
             return
-        self.store.append(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), CHANGES, LOG, meta={"batches": done + [batch_id]})
+        self.store.append(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), CHANGES, LOG, meta={"last_batch": batch_id})
         if len(meta.get("segments", [])) + 1 > self.compact_after:
             self.compact()
 
@@ -65,7 +63,7 @@ class ChangelogTable:
         """Replace the accumulated segments by their folded rows (one segment)."""
         meta = self.store.meta(CHANGES, LOG)
         folded = self._folded(self.store.read(CHANGES, LOG))
-        self.store.replace(folded, CHANGES, LOG, meta={"batches": meta.get("batches", [])})
+        self.store.replace(folded, CHANGES, LOG, meta={"last_batch": meta["last_batch"]})
 
     def _folded(self, df: DataFrame) -> DataFrame:
         values = [c for c in df.columns if c not in self.keys and c != BATCH]
@@ -74,19 +72,14 @@ class ChangelogTable:
         newest = F.max_by(F.struct(*[F.col(c) for c in values], F.col(BATCH)), F.col(BATCH)).alias("_row")
         return df.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values + [BATCH]])
 
-    def changes(self, before: int | None = None) -> DataFrame | None:
-        """Every stored row with its batch id (before ``before`` when given), or None when empty."""
-        if not self.store.exists(CHANGES, LOG):
-            return None
-        df = self.store.read(CHANGES, LOG)
-        return df if before is None else df.where(F.col(BATCH) < before)
+    def changes(self) -> DataFrame | None:
+        """Every stored row with its batch id, or None before the first write."""
+        return self.store.read(CHANGES, LOG) if self.store.exists(CHANGES, LOG) else None
 
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """The folded row of every key (from batches before ``before`` when given)."""
-        df = self.changes(before)
-        if df is None:
-            return None
-        return self._folded(df).drop(BATCH)
+    def latest(self) -> DataFrame | None:
+        """The folded row of every key, or None before the first write."""
+        df = self.changes()
+        return None if df is None else self._folded(df).drop(BATCH)
 
 
 def loan_stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -144,70 +137,36 @@ def read_latest_state(state: ChangelogTable) -> DataFrame:
 
 # Live defaults per branch -----------------------------------------------------------------------
 
-# Fields that order a loan's versions (newest last), as in the batch current state.
-VERSION_FIELDS = (
-    "loaded_at", "filename", "customer_id", "branch_id", "disbursement_date", "loan_amount",
-    "outstanding_balance", "days_past_due", "default_flag",
-)
-BRANCH_STATE = "version string, branch_id string, in_default boolean"
-BRANCH_DELTA = "branch_id string, loans bigint, default_loans bigint"
-
-
-def _missing(v) -> bool:
-    return v is None or v != v
 
+def _branch_counts(loans: DataFrame, sign: int) -> DataFrame:
+    """One row per current loan with a branch: ``sign`` for the loan, and for its default if it has one."""
+    in_default = F.coalesce(F.col("days_past_due") >= 60, F.lit(False))
+    return loans.where(F.col("branch_id") != "").select(
+        "branch_id", F.lit(sign).cast("bigint").alias("loans"), F.when(in_default, sign).otherwise(0).cast("bigint").alias("default_loans")
+    )
 
-def _branch_deltas(key, batches, state):
-    """Per loan: +1 at the branch of its new current row, -1 at the branch of the one it replaces.
 
-    The state keeps the current row's sort key (serialised), branch and default flag. A sort
-    key compares field by field, a missing value before any value.
-    """
-    import pickle
-
-    import pandas as pd
-
-    best_key, best_branch, best_days = None, None, None
-    branch_at = VERSION_FIELDS.index("branch_id")
-    days_at = VERSION_FIELDS.index("days_past_due")
-    for pdf in batches:
-        for values in zip(*[pdf[f].tolist() for f in VERSION_FIELDS]):
-            k = tuple((0,) if _missing(v) else (1, v) for v in values)
-            if best_key is None or k > best_key:
-                best_key, best_branch, best_days = k, values[branch_at], values[days_at]
-    previous = state.get if state.exists else None
-    if previous is not None and pickle.loads(bytes.fromhex(previous[0])) >= best_key:
-        return
-    rows = []
-    if previous is not None and previous[1]:
-        rows.append((previous[1], -1, -1 if previous[2] else 0))
-    in_default = not _missing(best_days) and best_days >= 60
-    branch = None if _missing(best_branch) or best_branch == "" else best_branch
-    if branch:
-        rows.append((branch, 1, 1 if in_default else 0))
-    state.update((pickle.dumps(best_key).hex(), branch, bool(in_default)))
-    if rows:
-        yield pd.DataFrame(rows, columns=["branch_id", "loans", "default_loans"])
-
-
-def run_branch_default_monitor(stream: DataFrame, branch_deltas: ChangelogTable, checkpoint: str) -> None:
+def run_branch_default_monitor(stream: DataFrame, loan_state: ChangelogTable, branch_deltas: ChangelogTable, checkpoint: str) -> None:
     """Maintain per-branch counts of current loans and of those in default.
 
-    Each loan's current version lives in the state store; when a newer version arrives (in any
-    order) the loan is moved: +1 at its new branch, -1 at its old one, so a correction taking
-    it out of default lowers the count. Each micro-batch stores only the summed deltas of the
-    branches it touched.
+    A streaming aggregate keeps each loan's current version. For the loans a micro-batch touched, the
+    row stored before is taken off its branch and the new one is added, so a correction taking a loan
+    out of default lowers the count. Only the sums of the branches touched are stored. They are stored
+    before the loans: a batch replayed in between finds the same old rows and adds nothing twice.
     """
-    versions = current_state.cleaned_loan_versions(stream).select("loan_id", *VERSION_FIELDS)
-    deltas = versions.groupBy("loan_id").applyInPandasWithState(
-        _branch_deltas, BRANCH_DELTA, BRANCH_STATE, "append", "NoTimeout"
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("branch_id").agg(F.sum("loans").alias("loans"), F.sum("default_loans").alias("default_loans"))
-        branch_deltas.write(totals, batch_id)
+        batch = batch.select("loan_id", "branch_id", "days_past_due").persist()
+        moves = _branch_counts(batch, 1)
+        known = loan_state.latest()
+        if known is not None:
+            moves = moves.unionByName(_branch_counts(known.join(batch.select("loan_id"), "loan_id", "left_semi"), -1))
+        totals = moves.groupBy("branch_id").agg(F.sum("loans").alias("loans"), F.sum("default_loans").alias("default_loans"))
+        branch_deltas.write(totals.where("loans <> 0 OR default_loans <> 0"), batch_id)
+        loan_state.write(batch, batch_id)
+        batch.unpersist()
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
+    _foreach(latest_state_updates(stream), handle, checkpoint)
 
 
 def read_branch_defaults(branch_deltas: ChangelogTable) -> DataFrame:
@@ -252,51 +211,32 @@ def read_daily_totals(pairs: ChangelogTable) -> DataFrame:
 
 # Arrears alerts -----------------------------------------------------------------------------------
 
-ALERT_STATE = "first_micros bigint, days_past_due double"
-ALERT_ROWS = "loan_id string, alert_loaded_at timestamp, days_past_due double, first_alert boolean"
-
-
-def _alerts(key, batches, state):
-    """First alert per loan once; later rows with an earlier load time only correct it.
 
-    Load times are kept as epoch microseconds so the state does not depend on time zones.
-    """
-    import pandas as pd
-
-    first, days = None, None
-    for pdf in batches:
-        micros = pdf["loaded_at"].astype("int64") // 1000
-        for t, d in zip(micros.tolist(), pdf["days_past_due"].tolist()):
-            if first is None or t < first or (t == first and d > days):
-                first, days = t, d
-    known = state.get if state.exists else None
-    if known is not None:
-        t0, d0 = known
-        if t0 < first or (t0 == first and d0 >= days):
-            return
-    state.update((int(first), float(days)))
-    when = pd.to_datetime(first, unit="us")
-    yield pd.DataFrame([(key[0], when, float(days), known is None)], columns=["loan_id", "alert_loaded_at", "days_past_due", "first_alert"])
+def first_arrears(stream: DataFrame, threshold: int) -> DataFrame:
+    """Per loan, the earliest load time of a row with ``threshold`` days past due or more, and the most days at that time."""
+    clean = cleaning.clean_loans(stream, strict=False, keep=("loaded_at",))
+    hits = clean.where((F.col("days_past_due") >= threshold) & (F.col("loan_id") != ""))
+    earliest = F.min(F.struct(F.col("loaded_at").isNull().alias("undated"), "loaded_at", (-F.col("days_past_due")).alias("days")))
+    return hits.groupBy("loan_id").agg(earliest.alias("first")).select(
+        "loan_id", F.col("first.loaded_at").alias("alert_loaded_at"), (-F.col("first.days")).cast("decimal(6,2)").alias("days_past_due")
+    )
 
 
 def run_arrears_alerts(stream: DataFrame, alert_state: ChangelogTable, alerts: ChangelogTable, checkpoint: str, threshold: int = 60) -> None:
     """Emit one alert per loan the first time it reaches ``threshold`` days; keep the corrected first time.
 
-    Whether a loan was alerted lives in the state store, so each micro-batch only sends the
-    loans alerted for the first time and records corrections of the first load time.
+    Each micro-batch sends the loans that no earlier one has alerted, then stores the first load time of
+    all loans it touched. A batch replayed in between sends nothing again.
     """
-    clean = cleaning.clean_loans(stream, strict=False, keep=("loaded_at",))
-    hits = clean.where((F.col("days_past_due") >= threshold) & (F.col("loan_id") != "")).select(
-        "loan_id", "loaded_at", F.col("days_past_due").cast("double").alias("days_past_due")
-    )
-    found = hits.groupBy("loan_id").applyInPandasWithState(_alerts, ALERT_ROWS, ALERT_STATE, "append", "NoTimeout")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("loan_id", "alert_loaded_at", F.col("days_past_due").cast("decimal(6,2)"), "first_alert")
-        alerts.write(rows.where("first_alert").drop("first_alert"), batch_id)
-        alert_state.write(rows.drop("first_alert"), batch_id)
+        batch = batch.persist()
+        known = alert_state.latest()
+        alerts.write(batch if known is None else batch.join(known.select("loan_id"), "loan_id", "left_anti"), batch_id)
+        alert_state.write(batch, batch_id)
+        batch.unpersist()
 
-    _run(found.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
+    _foreach(first_arrears(stream, threshold), handle, checkpoint)
 
 
 def read_alerts(alert_state: ChangelogTable) -> DataFrame:

@@ -139,6 +139,7 @@ def test_streams_survive_restart_and_match_batch(spark, small_dir, scratch_dir):
     incoming = os.path.join(scratch_dir, "incoming")
     state = streams.ChangelogTable(spark, os.path.join(scratch_dir, "state"), ("loan_id",), compact_after=2)
     branch = streams.ChangelogTable(spark, os.path.join(scratch_dir, "branch"), ("branch_id",), fold="sum", compact_after=1)
+    branch_loans = streams.ChangelogTable(spark, os.path.join(scratch_dir, "branch_loans"), ("loan_id",))
     alert_state = streams.ChangelogTable(spark, os.path.join(scratch_dir, "alert_state"), ("loan_id",))
     alerts = streams.ChangelogTable(spark, os.path.join(scratch_dir, "alerts"), ("loan_id",))
     fact_path = os.path.join(scratch_dir, "fact")
@@ -149,7 +150,7 @@ def test_streams_survive_restart_and_match_batch(spark, small_dir, scratch_dir):
     for part in (1, 0):  # later rows first, then a restart from the checkpoints
         _deliver(spark, small_dir, incoming, part)
         streams.run_latest_state(stream(), state, os.path.join(scratch_dir, "cp_state"))
-        streams.run_branch_default_monitor(stream(), branch, os.path.join(scratch_dir, "cp_branch"))
+        streams.run_branch_default_monitor(stream(), branch_loans, branch, os.path.join(scratch_dir, "cp_branch"))
         streams.run_arrears_alerts(stream(), alert_state, alerts, os.path.join(scratch_dir, "cp_alerts"))
         streams.append_fact(stream(), fact_path, os.path.join(scratch_dir, "cp_fact"))
     assert_same_bag(streams.read_latest_state(state), reference_sql("latest_loan_state"), small_dir)
