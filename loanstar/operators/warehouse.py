@@ -161,25 +161,23 @@ def join_customers(fact: DataFrame, customers: DataFrame, salt_hot_keys: bool |
     return skew_safe_join(fact, side, "customer_id", "dim_customer_id", "inner", salt_hot_keys)
 
 
-def month_rank(df: DataFrame, year_col: str, month_col: str, rank_col: str) -> DataFrame:
-    """Add a dense rank of (year, month), ascending from 1 with a NULL month last.
+def rank_distinct_months(rows: DataFrame) -> DataFrame:
+    """The disbursement months of ``rows`` with a dense rank, ascending from 1 with a NULL month last.
 
-    Only the distinct months are ranked (a partial aggregate, then a window over at most
-    120,001 rows); the ranks are broadcast back with a null-safe equi-join.
+    Only the distinct months are ranked (a partial aggregate, then a window over at most 120,001 rows).
     """
-    months = df.select(year_col, month_col).distinct()
-    order = Window.orderBy(F.col(year_col).asc_nulls_last(), F.col(month_col).asc_nulls_last())
+    order = Window.orderBy(F.col("disbursement_year").asc_nulls_last(), F.col("disbursement_month").asc_nulls_last())
+    months = rows.select("disbursement_year", "disbursement_month").distinct()
+    return months.withColumn("disbursement_month_rank", F.dense_rank().over(order).cast("bigint"))
+
+
+def join_month_rank(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Add each row's month rank; ``months`` is bounded by the calendar and broadcast."""
     ranks = months.select(
-        F.col(year_col).alias("_rank_year"),
-        F.col(month_col).alias("_rank_month"),
-        F.dense_rank().over(order).cast("bigint").alias(rank_col),
+        F.col("disbursement_year").alias("_year"), F.col("disbursement_month").alias("_month"), "disbursement_month_rank"
     )
-    joined = df.join(
-        F.broadcast(ranks),
-        df[year_col].eqNullSafe(ranks["_rank_year"]) & df[month_col].eqNullSafe(ranks["_rank_month"]),
-        "inner",
-    )
-    return joined.drop("_rank_year", "_rank_month")
+    same_month = rows["disbursement_year"].eqNullSafe(ranks["_year"]) & rows["disbursement_month"].eqNullSafe(ranks["_month"])
+    return rows.join(F.broadcast(ranks), same_month).drop("_year", "_month")
 
 
 def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_hot_keys: bool | None = None) -> DataFrame:
@@ -208,9 +206,7 @@ def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_h
 
 def rank_months(unranked: DataFrame) -> DataFrame:
     """Add the gapless disbursement-month rank to star-joined rows, in mart column order."""
-    return month_rank(unranked, "disbursement_year", "disbursement_month", "disbursement_month_rank").select(
-        *MART_COLUMNS
-    )
+    return join_month_rank(unranked, rank_distinct_months(unranked)).select(*MART_COLUMNS)
 
 
 def loan_mart(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_hot_keys: bool | None = None) -> DataFrame:

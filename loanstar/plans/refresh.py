@@ -55,8 +55,8 @@ WAREHOUSE_TABLES = (
     (ANALYTICS, "ml_inference"),
 )
 MART_PARTITION = ("disbursement_year",)
-# Within a year, rows are spread over write tasks by loan key.
-MART_CLUSTER = ("disbursement_month", "loan_id")
+# Layer of what an incremental refresh keeps to extend the mart.
+INCREMENTAL = "incremental"
 
 
 @dataclass
@@ -67,7 +67,7 @@ class Written:
 
 
 def _stage_counted(store: TableStore, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), meta=None) -> Written:
-    staged = store.stage(df, layer, name, partition_by, meta, MART_CLUSTER if partition_by else ())
+    staged = store.stage(df, layer, name, partition_by, meta)
     # Counting a just-written Parquet folder reads only the files' footers, not the rows.
     rows = store.spark.read.parquet(store.version_dir(layer, name, staged.version)).count()
     return Written(staged, int(rows))
@@ -234,8 +234,16 @@ def _stored(store: TableStore, layer: str, name: str) -> DataFrame:
 
 
 def read_mart(store: TableStore) -> DataFrame:
-    """The stored mart, columns in mart order (the partition column is read back last)."""
-    return store.read(ANALYTICS, "analytics").select(*warehouse.MART_COLUMNS)
+    """The stored mart, columns in mart order (the partition column is read back last).
+
+    An incrementally kept mart has its month ranks in a table of their own, joined here.
+    """
+    version = store.current_version(ANALYTICS, "analytics")
+    rows = store.read(ANALYTICS, "analytics", version=version)
+    months = store.meta(ANALYTICS, "analytics", version).get("tables", {}).get("months")
+    if months:
+        rows = warehouse.join_month_rank(rows, store.read_segments(INCREMENTAL, "months", months))
+    return rows.select(*warehouse.MART_COLUMNS)
 
 
 def current_staged_loans(store: TableStore) -> DataFrame:
@@ -264,7 +272,7 @@ def publish_partitioned_mart(spark: SparkSession, staging_dir: str, store_root:
         warehouse.dim_customers(cleaning.clean_customers(staging.read_borrowers(spark, staging_dir), False)),
         warehouse.dim_branches(cleaning.clean_branches(staging.read_branches(spark, staging_dir), False)),
     )
-    store.replace(mart, ANALYTICS, "analytics", MART_PARTITION, cluster_by=MART_CLUSTER)
+    store.replace(mart, ANALYTICS, "analytics", MART_PARTITION)
     return read_mart(store)
 
 

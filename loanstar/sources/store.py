@@ -2,7 +2,7 @@
 
 Layout::
 
-    <root>/<layer>/<name>/v<time>-<id>/                          one Parquet copy per build
+    <root>/<layer>/<name>/_version=v<time>-<id>/                 the rows one build wrote, as Parquet
     <root>/_commits/table=<layer>.<name>/version=v<time>-<id>/   its commit marker
 
 Readers take the newest version that has a commit marker. A marker's data file reaches its
@@ -14,7 +14,8 @@ readable until the swap. Listing markers uses Spark's own file listing (``binary
 same code works on any file system Spark can reach.
 
 A version may also *append*: its marker then lists the folders of the previous version plus the
-newly written one, so adding a file's rows costs a write of those rows only.
+newly written one, so adding a file's rows costs a write of those rows only. Version folders are named
+like partition values, so Spark reads several of them as one table and still skips partitions.
 
 Old versions are kept for readers still using them until :meth:`TableStore.expire` removes them. It
 removes only versions that the same store object wrote; folders left by earlier runs are for the
@@ -33,6 +34,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
+VERSION = "_version"
 
 
 def new_version() -> str:
@@ -64,7 +66,7 @@ class TableStore:
 
     def version_dir(self, layer: str, name: str, version: str) -> str:
         """Folder of one version of a table."""
-        return f"{self.table_dir(layer, name)}/{version}"
+        return f"{self.table_dir(layer, name)}/{VERSION}={version}"
 
     def stage(
         self,
@@ -73,18 +75,16 @@ class TableStore:
         name: str,
         partition_by: tuple[str, ...] = (),
         meta: dict | None = None,
-        cluster_by: tuple[str, ...] = (),
     ) -> StagedVersion:
         """Write ``df`` as a new, not yet visible version.
 
-        With ``partition_by`` the rows are first range-partitioned on the partition columns
-        (then ``cluster_by``): each task gets a contiguous, size-balanced slice and writes files
-        for one or two partition values, instead of every task writing a small file for every
-        value.
+        With ``partition_by`` the rows are first brought together by partition value, so that not every
+        task writes a small file for every value. Adaptive execution splits large values into tasks of
+        its advisory size and merges small ones; keep it on for this.
         """
         version = new_version()
         if partition_by:
-            df = df.repartitionByRange(*partition_by, *cluster_by)
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -118,10 +118,9 @@ class TableStore:
         name: str,
         partition_by: tuple[str, ...] = (),
         meta: dict | None = None,
-        cluster_by: tuple[str, ...] = (),
     ) -> str:
         """Write and publish a new version in one call; returns the version name."""
-        staged = self.stage(df, layer, name, partition_by, meta, cluster_by)
+        staged = self.stage(df, layer, name, partition_by, meta)
         self.commit(staged)
         return staged.version
 
@@ -187,13 +186,16 @@ class TableStore:
         version = version or self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        segments = self.meta(layer, name, version).get("segments", [version])
-        reader = self.spark.read
+        return self.read_segments(layer, name, self.meta(layer, name, version).get("segments", [version]), schema)
+
+    def read_segments(self, layer: str, name: str, segments: list[str], schema=None) -> DataFrame:
+        """The rows of the version folders named, committed or only staged, as one table."""
+        reader = self.spark.read.option("basePath", self.table_dir(layer, name))
         if schema is not None:
             reader = reader.schema(schema)
         if len(segments) > 1:
             reader = reader.option("mergeSchema", "true")
-        return reader.parquet(*[self.version_dir(layer, name, s) for s in segments])
+        return reader.parquet(*[self.version_dir(layer, name, s) for s in segments]).drop(VERSION)
 
     def row_count(self, layer: str, name: str) -> int:
         """Rows of the current version."""

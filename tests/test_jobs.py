@@ -64,10 +64,10 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir, scratch_dir):
     tables = [staging.read_loans(spark, small_dir), staging.read_borrowers(spark, small_dir), staging.read_branches(spark, small_dir)]
     first = [t.where(F.col("filename") == t.agg(F.min("filename")).first()[0]) for t in tables]
     store = TableStore(spark, scratch_dir)
-    incremental.refresh_mart(spark, store, *first)
-    incremental.refresh_mart(spark, store, *tables)
+    incremental.refresh_mart(store, *first)
+    incremental.refresh_mart(store, *tables)
     version = store.current_version("analytics", "analytics")
-    mart = incremental.refresh_mart(spark, store, *tables)
+    mart = incremental.refresh_mart(store, *tables)
     assert store.current_version("analytics", "analytics") == version
     assert_same_bag(mart, reference_sql("build_loan_mart"), small_dir)
 
@@ -219,13 +219,25 @@ def test_merge_folds_segments_and_stays_equal(spark, small_dir, scratch_dir, mon
     assert_same_bag(incremental.read_current_loans(store), reference_sql("latest_loan_state"), small_dir)
 
 
-def test_incremental_refresh_folds_segments(spark, small_dir, scratch_dir, monkeypatch):
-    monkeypatch.setattr(incremental, "REFRESH_COMPACT_AFTER", 1)
+def test_incremental_refresh_keeps_old_rows_where_they_are(spark, small_dir, scratch_dir):
     tables = [staging.read_loans(spark, small_dir), staging.read_borrowers(spark, small_dir), staging.read_branches(spark, small_dir)]
     files = sorted(r[0] for r in tables[0].select("filename").distinct().collect())
     store = TableStore(spark, scratch_dir)
+    segments = []
     for upto in range(1, len(files) + 1):
         loans = tables[0].where(F.col("filename").isin(files[:upto]))
-        incremental.refresh_mart(spark, store, loans, tables[1], tables[2])
-    assert all(len(v) == 1 for v in store.meta(incremental.INCREMENTAL, "state")["tables"].values())
-    assert_same_bag(store.read("analytics", "analytics").select(*refresh.warehouse.MART_COLUMNS), reference_sql("build_loan_mart"), small_dir)
+        mart = incremental.refresh_mart(store, loans, tables[1], tables[2])
+        now = store.meta("analytics", "analytics")["segments"]
+        assert now[:-1] == segments
+        segments = now
+    assert_same_bag(mart, reference_sql("build_loan_mart"), small_dir)
+    plan = mart.where("disbursement_year = 2024")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(disbursement_year" in plan
+
+
+def test_incremental_refresh_after_a_full_rebuild_starts_anew(spark, small_dir, scratch_dir):
+    tables = [staging.read_loans(spark, small_dir), staging.read_borrowers(spark, small_dir), staging.read_branches(spark, small_dir)]
+    store = TableStore(spark, scratch_dir)
+    incremental.refresh_mart(store, *tables)
+    refresh.publish_partitioned_mart(spark, small_dir, scratch_dir)
+    assert_same_bag(incremental.refresh_mart(store, *tables), reference_sql("build_loan_mart"), small_dir)
