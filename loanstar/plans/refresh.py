@@ -69,7 +69,7 @@ class Written:
 def _stage_counted(store: TableStore, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), meta=None) -> Written:
     staged = store.stage(df, layer, name, partition_by, meta)
     # Counting a just-written Parquet folder reads only the files' footers, not the rows.
-    rows = store.spark.read.parquet(store.version_dir(layer, name, staged.version)).count()
+    rows = store.read_staged(staged).count()
     return Written(staged, int(rows))
 
 
@@ -139,8 +139,7 @@ def transform_warehouse(
 
     def stage(df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         written[(layer, name)] = _stage_counted(store, df, layer, name, partition_by)
-        staged = written[(layer, name)].staged
-        return spark.read.parquet(store.version_dir(layer, name, staged.version))
+        return store.read_staged(written[(layer, name)].staged)
 
     customers, location, fact = _together(
         lambda: stage(warehouse.dim_customers(cleaning.clean_customers(borrowers, strict)), TRANSFORMED, "customers"),

@@ -32,6 +32,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 VERSION = "_version"
@@ -42,6 +43,10 @@ def new_version() -> str:
     return f"v{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
 
 
+def _schema(marker: dict) -> StructType | None:
+    return StructType.fromJson(marker["schema"]) if "schema" in marker else None
+
+
 @dataclass
 class StagedVersion:
     """A written but not yet visible version of a table."""
@@ -90,7 +95,9 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_dir(layer, name, version))
         self._own.add((layer, name, version))
-        return StagedVersion(layer, name, version, dict(meta or {}))
+        # Without rows a partitioned write leaves no file that could tell the columns.
+        schema = {"schema": df.schema.jsonValue()} if partition_by else {}
+        return StagedVersion(layer, name, version, {**schema, **(meta or {})})
 
     def commit(self, staged: StagedVersion, segments: list[str] | None = None) -> None:
         """Make a staged version the current one.
@@ -186,14 +193,19 @@ class TableStore:
         version = version or self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return self.read_segments(layer, name, self.meta(layer, name, version).get("segments", [version]), schema)
+        marker = self.meta(layer, name, version)
+        return self.read_segments(layer, name, marker.get("segments", [version]), schema or _schema(marker))
+
+    def read_staged(self, staged: StagedVersion) -> DataFrame:
+        """The rows of a version that is not published yet."""
+        return self.read_segments(staged.layer, staged.name, [staged.version], _schema(staged.meta))
 
     def read_segments(self, layer: str, name: str, segments: list[str], schema=None) -> DataFrame:
-        """The rows of the version folders named, committed or only staged, as one table."""
+        """The rows of the version folders named, as one table."""
         reader = self.spark.read.option("basePath", self.table_dir(layer, name))
         if schema is not None:
             reader = reader.schema(schema)
-        if len(segments) > 1:
+        elif len(segments) > 1:
             reader = reader.option("mergeSchema", "true")
         return reader.parquet(*[self.version_dir(layer, name, s) for s in segments]).drop(VERSION)
 

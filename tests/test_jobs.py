@@ -241,3 +241,12 @@ def test_incremental_refresh_after_a_full_rebuild_starts_anew(spark, small_dir,
     incremental.refresh_mart(store, *tables)
     refresh.publish_partitioned_mart(spark, small_dir, scratch_dir)
     assert_same_bag(incremental.refresh_mart(store, *tables), reference_sql("build_loan_mart"), small_dir)
+
+
+def test_builds_without_loans_store_an_empty_mart(spark, small_dir, scratch_dir):
+    loans, others = staging.read_loans(spark, small_dir), [staging.read_borrowers(spark, small_dir), staging.read_branches(spark, small_dir)]
+    built = refresh.transform_warehouse(spark, loans.limit(0), *others, TableStore(spark, f"{scratch_dir}/full"), AS_OF, False)
+    assert {r["table_name"]: r["row_count"] for r in built.collect()}["analytics"] == 0
+    store = TableStore(spark, f"{scratch_dir}/increments")
+    assert incremental.refresh_mart(store, loans.limit(0), *others).count() == 0
+    assert_same_bag(incremental.refresh_mart(store, loans, *others), reference_sql("build_loan_mart"), small_dir)
