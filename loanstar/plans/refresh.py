@@ -134,7 +134,11 @@ def transform_warehouse(
     as_of=None,
     strict: bool = True,
 ) -> DataFrame:
-    """Rebuild the seven warehouse tables from staged rows; report the rows stored in each."""
+    """Rebuild the seven warehouse tables from staged rows; report the rows stored in each.
+
+    Without ``as_of`` all datasets take the date on which the build starts.
+    """
+    as_of = as_of or spark.sql("SELECT current_date()").first()[0]
     written: dict[tuple[str, str], Written] = {}
 
     def stage(df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

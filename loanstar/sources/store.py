@@ -3,14 +3,12 @@
 Layout::
 
     <root>/<layer>/<name>/_version=v<time>-<id>/                 the rows one build wrote, as Parquet
-    <root>/_commits/table=<layer>.<name>/version=v<time>-<id>/   its commit marker
-
-Readers take the newest version that has a commit marker. A marker's data file reaches its
-final folder only when Spark commits the marker job, so its presence means the version is
-complete. Markers of several tables are written by one job, so a build that replaces several
-tables publishes them together. A build that fails or is stopped part-way leaves at most
-an unmarked folder that no reader ever sees, so the previous contents stay complete and
-readable until the swap. Listing markers uses Spark's own file listing (``binaryFile``), so the
+    <root>/_commits/v<time>-<id>/                                the file that one commit wrote
+
+Readers take the newest version that a commit names. A commit is a single small file with a line for
+each table it publishes, and Spark moves that file into place when all its rows are written. So a build
+that replaces several tables publishes all of them or none, and one that fails or is stopped part-way
+leaves at most folders that no reader ever sees. Spark reads the commits like any text files, so the
 same code works on any file system Spark can reach.
 
 A version may also *append*: its marker then lists the folders of the previous version plus the
@@ -32,6 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
@@ -107,16 +106,27 @@ class TableStore:
         self.commit_all([(staged, segments)])
 
     def commit_all(self, versions: list[tuple[StagedVersion, list[str] | None]]) -> None:
-        """Publish several staged versions with one marker job (all of them, or none)."""
-        rows = []
-        for staged, segments in versions:
-            marker = {"version": staged.version, "segments": segments or [staged.version], **staged.meta}
-            rows.append((json.dumps(marker, sort_keys=True), f"{staged.layer}.{staged.name}", staged.version))
-        markers = self.spark.createDataFrame(rows, "value string, table string, version string")
-        markers.repartition(1).write.mode("append").partitionBy("table", "version").text(f"{self.root}/{COMMITS}")
-
-    def _marker_dir(self, layer: str, name: str, version: str) -> str:
-        return f"{self.root}/{COMMITS}/table={layer}.{name}/version={version}"
+        """Publish several staged versions in one step: all of them, or none."""
+        self._record(
+            [
+                {"table": f"{s.layer}.{s.name}", "version": s.version, "segments": segments or [s.version], **s.meta}
+                for s, segments in versions
+            ]
+        )
+
+    def _record(self, lines: list[dict]) -> None:
+        """Write one commit file with these lines."""
+        rows = self.spark.createDataFrame([(json.dumps(line, sort_keys=True),) for line in lines], "value string")
+        rows.coalesce(1).write.text(f"{self.root}/{COMMITS}/{new_version()}")
+
+    def _commits(self, layer: str, name: str) -> DataFrame | None:
+        """The commit lines of one table, or None before the first commit to the store."""
+        try:
+            lines = self.spark.read.text(f"{self.root}/{COMMITS}/*/part-*")
+        except AnalysisException:
+            return None
+        fields = [F.get_json_object("value", f"$.{field}").alias(field) for field in ("table", "version", "expired")]
+        return lines.select("value", *fields).where(F.col("table") == f"{layer}.{name}")
 
     def replace(
         self,
@@ -141,12 +151,9 @@ class TableStore:
 
     def versions(self, layer: str, name: str) -> list[str]:
         """Committed versions, oldest first."""
-        pattern = f"{self.root}/{COMMITS}/table={layer}.{name}/version=*/part-*"
-        try:
-            paths = self.spark.read.format("binaryFile").load(pattern).select("path").collect()
-        except AnalysisException:
-            return []
-        return sorted({p["path"].rstrip("/").split("/")[-2][len("version="):] for p in paths})
+        commits = self._commits(layer, name)
+        rows = commits.select("version", "expired").collect() if commits is not None else []
+        return sorted({r["version"] for r in rows if r["version"]} - {r["expired"] for r in rows})
 
     def current_version(self, layer: str, name: str) -> str | None:
         """The newest committed version, or None before the first commit."""
@@ -158,7 +165,7 @@ class TableStore:
         version = version or self.current_version(layer, name)
         if version is None:
             return {}
-        row = self.spark.read.text(self._marker_dir(layer, name, version)).first()
+        row = self._commits(layer, name).where(F.col("version") == version).select("value").first()
         return json.loads(row["value"]) if row else {}
 
     def exists(self, layer: str, name: str) -> bool:
@@ -168,7 +175,7 @@ class TableStore:
     def expire(self, layer: str, name: str, keep: int = 1) -> list[str]:
         """Remove superseded versions that this object wrote, but for the ``keep`` newest; returns their names.
 
-        Folders that a kept version still reads stay. A version's marker goes before its rows, so no
+        Folders that a kept version still reads stay. A version is struck off before its rows go, so no
         reader finds a version without rows.
         """
         if keep < 1:
@@ -178,8 +185,9 @@ class TableStore:
         own = [v for v in versions[:-keep] if (layer, name, v) in self._own]
         in_use = {s for v in versions if v not in own for s in self.meta(layer, name, v).get("segments", [v])} if own else set()
         removed = [v for v in own if v not in in_use and v not in kept]
+        if removed:
+            self._record([{"table": f"{layer}.{name}", "expired": version} for version in removed])
         for version in removed:
-            self._remove(self._marker_dir(layer, name, version))
             self._remove(self.version_dir(layer, name, version))
             self._own.discard((layer, name, version))
         return removed
