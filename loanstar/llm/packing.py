@@ -9,11 +9,13 @@ it. The patterns are then filled with the ranked rests in parallel.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +23,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loanstar.llm.tables import number_rows, with_text
 from loanstar.session import checkpoint_dir
@@ -28,6 +31,8 @@ from loanstar.session import checkpoint_dir
 #: How the vocabulary's byte-level encoding splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 0
+#: tiktoken fails on runs of about a million blanks; texts with a run of this many do without it.
+LONG_BLANKS = 50_000
 #: Rests are planned in steps of so many tokens, which bounds the linear program's size.
 GRAIN = 8
 SLICE_BITS = 12
@@ -36,22 +41,40 @@ TOLERANCE = 1e-4
 
 
 @lru_cache(maxsize=2)
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+def load_encoder(ranks: bytes, vocabulary: bytes) -> Callable[[str], list[int]]:
+    """A function from a text to its ids as the tokenizer file ``vocabulary`` defines them.
+
+    tiktoken gives the same ids several times faster, except that it takes the file's added tokens
+    for plain text and fails on very long runs of blanks. Texts with either go to the tokenizer.
+    """
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    added = [token["content"] for token in json.loads(vocabulary)["added_tokens"]]
+    blanks = re.compile(rf"(?<!\s)\s{{{LONG_BLANKS}}}")
+    tokenizer = lru_cache(lambda: Tokenizer.from_str(vocabulary.decode()))
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or (len(text) >= LONG_BLANKS and blanks.search(text)):
+            return tokenizer().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str, sequence_length: int, id_col: str, text_col: str) -> DataFrame:
     """Cut every document's ids into full sequences and a rest: ``id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``."""
-    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = []
+    for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json"):
+        with open(os.path.join(tokenizer_dir, name), "rb") as file:
+            files.append(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(files)
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(ranks.value)
+        encode = load_encoder(*vocabulary.value)
         for texts in batches:
             found = []
             for text in texts:
-                ids = array("I", encoding.encode_ordinary(text))
+                ids = array("I", encode(text))
                 ids.append(END_OF_TEXT)
                 pieces = []
                 for start in range(0, len(ids), sequence_length):

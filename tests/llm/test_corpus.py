@@ -67,6 +67,18 @@ def test_pieces_hold_every_id_once_and_fill_sequences(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, os.environ["TOKENIZER_DIR"]).count() == 0
 
 
+def test_added_tokens_and_long_blanks_are_encoded_as_the_tokenizer_does(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["one<|endoftext|>two", "a" + " " * 1_500_000 + "b", "a" + "\n" * packing.LONG_BLANKS]  # made up for this test
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["id"]: r for r in packing.document_pieces(frame, folder, 1 << 22, "doc_id", "text").collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], dtype="<u4")
+        assert (got[i]["doc_tokens"], got[i]["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes()))
+    assert 50256 in tokenizer.encode(texts[0], add_special_tokens=False).ids
+
+
 def test_plan_meets_the_demand_with_few_sequences():
     demand = {size: 50 + size % 7 for size in range(1, 129)}
     plan = packing.plan_sequences(demand, 128)
