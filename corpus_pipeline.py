@@ -18,8 +18,11 @@ SEQUENCE_LENGTH = 1024
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, the only ones that get no language."""
-    return language_id.predict_languages(docs, language_id.train_on(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    """Drop documents without a letter. All others stay, also if no document is labelled to learn languages from."""
+    network = language_id.train_on(docs)
+    if network is None:
+        return docs.where(language_id.has_letter(docs))
+    return language_id.predict_languages(docs, network).where("score > 0").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.llm.tables import uniform, with_text
@@ -114,6 +114,11 @@ def train(texts: list[str], answers: list[str], epochs: int = 12, batch: int = 6
     return network
 
 
+def has_letter(docs: DataFrame, text_col: str = "text") -> Column:
+    """Whether the text has a letter of any script; without one it has no language."""
+    return with_text(docs, text_col).rlike(r"\p{L}")
+
+
 def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", per_language: int = 1000, snippets: int = 2) -> ByteNetwork | None:
     """Fit to about ``per_language`` documents of each label, ``snippets`` windows from each.
 
@@ -152,13 +157,11 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None, text_col: st
             yield pd.DataFrame({"lang_pred": np.array(network.languages, dtype=object)[best], "score": np.clip(means.max(axis=1, initial=0), 0, 1)})
 
     rows = docs.drop("lang_pred", "score")
-    text = with_text(rows, text_col)
     if network is None:
         return rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    has_letter = text.rlike(r"\p{L}")
-    guess = F.pandas_udf(predict, "struct<lang_pred string, score double>")(text)
+    guess = F.pandas_udf(predict, "struct<lang_pred string, score double>")(with_text(rows, text_col))
     return (
-        rows.withColumns({"_guess": guess, "_letter": has_letter})
+        rows.withColumns({"_guess": guess, "_letter": has_letter(rows, text_col)})
         .withColumns({"lang_pred": F.when(F.col("_letter"), F.col("_guess.lang_pred")).otherwise(UNDETERMINED), "score": F.when(F.col("_letter"), F.col("_guess.score")).otherwise(0.0)})
         .drop("_guess", "_letter")
     )

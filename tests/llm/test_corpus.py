@@ -131,3 +131,9 @@ def test_stages_keep_the_columns_and_clean_documents(spark, small_dir, docs):
     languages = corpus_pipeline.keep_known_languages(spark, docs, small_dir)
     assert languages.count() == docs.count() - 4
     assert corpus_pipeline.run(spark, small_dir).count() > 0
+
+
+def test_unlabelled_documents_stay(spark, small_dir, docs):
+    for label in (None, language_id.UNDETERMINED):
+        same = docs.withColumn("lang", F.lit(label).cast("string"))
+        assert corpus_pipeline.keep_known_languages(spark, same, small_dir).count() == docs.count() - 4
