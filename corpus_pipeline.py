@@ -27,12 +27,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the fullest document of each group of equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept").select("doc_id"))
+    rows = _with_keys(spark, docs)
+    return _only(rows, exact_dedup.exact_duplicates(rows, id_col="_key").where("kept")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return _only(docs, simhash.near_duplicates(docs, shingle_words=4, max_distance=4).where("doc_id = component_id").select("doc_id"))
+    rows = _with_keys(spark, docs)
+    return _only(rows, simhash.near_duplicates(rows, id_col="_key", shingle_words=4, max_distance=4).where("_key = component_id")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +47,19 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], SEQUENCE_LENGTH)
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids; a row that was delivered twice stays once."""
-    return docs.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents, stored, with ``_row``, which no two rows share, and ``_key``, which sorts them by id first.
+
+    Ids may be null or repeated, so they cannot say which rows to keep.
+    """
+    path = work_dir(spark, f"keyed-{uuid.uuid4().hex}")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path).withColumn("_key", F.struct("doc_id", "_row"))
+
+
+def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose keys were chosen."""
+    return rows.join(chosen.select("_key._row"), "_row", "left_semi")
 
 
 STAGES = [

@@ -214,7 +214,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
     One row per document: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (the runs removed),
     ``kept_sha256`` and ``kept``, the bytes that are left. A string is repeated if it starts at
     another place of the same or another text; all its occurrences are removed. Texts are UTF-8;
-    null is empty. Ids must be unique. Other columns of ``docs`` are ignored.
+    null is empty. Ids may be null or repeated: rows are told apart by id and text together, and
+    those that share both get the same result. Other columns of ``docs`` are ignored.
     """
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -228,7 +229,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
         for texts, spans in batches:
             yield pd.DataFrame([clean(t.encode(), [] if s is None else s) for t, s in zip(texts, spans)], columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    texts = docs.select(docs[id_col].alias("id"), with_text(docs, text_col).alias("text"))
+    text = with_text(docs, text_col)
+    texts = docs.select(F.struct(docs[id_col].alias("id"), F.xxhash64(text).alias("text_hash")).alias("id"), text.alias("text"))
     spans = repeated_strings(texts, length).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     cleaned = F.pandas_udf(cut, "struct<n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary>")("text", "spans")
-    return texts.join(spans, "id", "left").select(F.col("id").alias(id_col), cleaned.alias("c")).select(id_col, "c.*")
+    return texts.join(spans, "id", "left").select(F.col("id.id").alias(id_col), cleaned.alias("c")).select(id_col, "c.*")

@@ -137,3 +137,11 @@ def test_unlabelled_documents_stay(spark, small_dir, docs):
     for label in (None, language_id.UNDETERMINED):
         same = docs.withColumn("lang", F.lit(label).cast("string"))
         assert corpus_pipeline.keep_known_languages(spark, same, small_dir).count() == docs.count() - 4
+
+
+def test_copies_are_dropped_by_row_not_by_id(spark, small_dir, texts):
+    rows = [(None, texts[10]), (None, texts[11]), (7, texts[12]), (7, texts[13]), (7, texts[13]), (8, texts[13]), (None, texts[14])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = Counter((r["doc_id"], r["text"]) for r in stage(spark, docs, small_dir).collect())
+        assert kept == Counter(set(rows) - {(8, texts[13])})

@@ -98,6 +98,16 @@ def test_repeated_strings_match_brute_force(docs, texts, tile, monkeypatch):
         assert (row["n_bytes"], row["n_removed"], bytes(row["kept"])) == (len(body), int(inside.sum()), kept)
 
 
+def test_repeated_strings_of_rows_without_an_id_of_their_own(spark, texts):
+    shared = texts[10][:300]
+    bodies = [texts[11] + "1" + shared, shared + "2" + texts[12], texts[13] + "3" + shared + "4" + texts[14], texts[15], texts[16], texts[16]]
+    for ids in ([None] * 6, [1] * 6, [None, 1, 1, None, 1, 1]):
+        frame = spark.createDataFrame(list(zip(ids, bodies)), "doc_id long, text string")
+        got = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in suffix_dedup.remove_repeated_strings(frame).collect())
+        left = [texts[11] + "1", "2" + texts[12], texts[13] + "34" + texts[14], texts[15], "", ""]
+        assert got == sorted((i or 0, t) for i, t in zip(ids, left))
+
+
 def test_empty_tables(no_docs):
     for find in (exact_dedup.exact_duplicates, simhash.near_duplicates, sentence_spans.remove_repeated_spans, suffix_dedup.remove_repeated_strings):
         assert find(no_docs).count() == 0
