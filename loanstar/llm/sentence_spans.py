@@ -16,6 +16,14 @@ from loanstar.llm.tables import with_text
 #: A sentence ends after its closing marks and the blanks behind them, or at a line break.
 SENTENCE = re.compile(r"[^.!?\n。！？]*(?:[.!?。！？]+[^\S\n]*|\n\s*|$)")
 
+#: What counts as a word where words are written without blanks: a Chinese or Japanese character, or
+#: up to four Thai, Lao, Burmese or Khmer ones.
+UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{1,4}")
+
+
+def count_words(text: str) -> int:
+    return len((text if text.isascii() else UNSPACED.sub(" x ", text)).split())
+
 
 def split_sentences(text: str) -> list[str]:
     """The text's sentences with the blanks behind them; joined, they are the text."""
@@ -32,7 +40,7 @@ def span_hashes(parts: list[str], sentences: int, min_words: int) -> dict[bytes,
     """
     words = [part.lower().split() for part in parts]
     filled = [i for i, w in enumerate(words) if w]
-    totals = [0, *accumulate(len(words[i]) for i in filled)]
+    totals = [0, *accumulate(count_words(parts[i]) for i in filled)]
     joined = [" ".join(words[i]) for i in filled]
 
     def counts(first: int, end: int) -> bool:

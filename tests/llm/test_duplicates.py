@@ -75,6 +75,13 @@ def test_shared_passage_stays_in_its_first_document_only(docs, texts):
     assert got[60]["text"].strip() == "" and got[1]["text"] is None and got[15]["text"] == texts[15]
 
 
+def test_shared_passages_without_blanks_count(spark):
+    passage = "春天来了，山上的花都开了。孩子们在河边放风筝，老人坐在树下喝茶。"  # made up for this test
+    docs = spark.createDataFrame([(1, f"今天是星期一。{passage}"), (2, f"他昨天回家了。{passage}我们走吧。")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert got == {1: f"今天是星期一。{passage}", 2: "他昨天回家了。我们走吧。"}
+
+
 def test_suffix_array_matches_sorting():
     draw = np.random.default_rng(1)
     for size in [1, 2, 3, *range(5, 60)] * 5:
