@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.llm import exact_dedup, language_id, mixing, packing, sentence_spans, sharding, simhash, suffix_dedup, warc
+from loanstar.llm import exact_dedup, language_id, license_scan, mixing, packing, sentence_spans, sharding, simhash, suffix_dedup, warc
 from loanstar.session import work_dir
 
 SHARDS = 40
@@ -85,3 +85,8 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("type").alias("record_type"),
         F.when(F.col("type") == "revisit", F.col("first_page")).alias("refers_to"),
     )
+
+
+def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names, and where."""
+    return license_scan.scan_licenses(documents(spark, sf_dir))
