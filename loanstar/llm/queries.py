@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.llm import exact_dedup, language_id, license_scan, mixing, packing, sentence_spans, sharding, simhash, suffix_dedup, warc
+from loanstar.llm import exact_dedup, filter_audit, language_id, license_scan, mixing, packing, sentence_spans, sharding, simhash, suffix_dedup, warc
 from loanstar.session import work_dir
 
 SHARDS = 40
@@ -90,3 +90,8 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names, and where."""
     return license_scan.scan_licenses(documents(spark, sf_dir))
+
+
+def audit_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each quality filter removes from each language, for every order of the filters."""
+    return filter_audit.audit_filters(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
