@@ -10,6 +10,7 @@ combination of failed filters, the orders of the filters are played through on t
 from __future__ import annotations
 
 import json
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import count, permutations
@@ -25,7 +26,7 @@ from loanstar.llm.tables import with_text
 
 FILTERS = "ABCDE"
 #: Entries of the matrix after which a shard is closed.
-SHARD_ENTRIES = 1 << 20
+SHARD_ENTRIES = 1 << 17
 
 
 def word_codes(words: list[bytes], seed: int) -> np.ndarray:
@@ -37,7 +38,7 @@ def word_dictionary(texts: DataFrame, seed: int) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = list({w for text in batch.column("text").to_pylist() for w in text.encode().split()})
+            words = list({w for text in batch.column("text") for w in text.as_py().encode().split()})
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(word_codes(words, seed))], ["word", "code"])
 
     return texts.select("text").mapInArrow(listed, "word binary, code long").distinct()
@@ -59,18 +60,18 @@ def term_shards(texts: DataFrame, seed: int) -> DataFrame:
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, starts, places, counts, vocabulary = 0, [0], [], [], {}
-            for number, text in enumerate(batch.column("text").to_pylist(), 1):
-                row = Counter(text.encode().split())
-                places.extend([vocabulary.setdefault(w, len(vocabulary)) for w in row])
+            first, starts, places, counts, vocabulary = 0, [0], array("q"), array("i"), {}
+            for number, text in enumerate(batch.column("text"), 1):
+                row = Counter(text.as_py().encode().split())
+                places.extend(vocabulary.setdefault(w, len(vocabulary)) for w in row)
                 counts.extend(row.values())
                 starts.append(len(counts))
                 if len(counts) >= SHARD_ENTRIES or number == batch.num_rows:
-                    codes = word_codes(list(vocabulary), seed)[np.array(places, dtype=np.int64)]
+                    codes = word_codes(list(vocabulary), seed)[np.frombuffer(places, dtype=np.int64)]
                     docs = pa.ListArray.from_arrays(pa.array([0, number - first], pa.int32()), batch.column("doc").slice(first, number - first))
-                    rows = [docs, pa.array([starts], pa.list_(pa.int64())), pa.array([codes], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int32()))]
+                    rows = [docs, pa.array([starts], pa.list_(pa.int64())), pa.array([codes], pa.list_(pa.int64())), pa.array([np.frombuffer(counts, dtype=np.int32)], pa.list_(pa.int32()))]
                     yield pa.RecordBatch.from_arrays(rows, ["docs", "starts", "codes", "counts"])
-                    first, starts, places, counts, vocabulary = number, [0], [], [], {}
+                    first, starts, places, counts, vocabulary = number, [0], array("q"), array("i"), {}
 
     kind = texts.schema["doc"].dataType.simpleString()
     return texts.select("doc", "text").mapInArrow(shards, f"docs array<{kind}>, starts array<long>, codes array<long>, counts array<int>")
