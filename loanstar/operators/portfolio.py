@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanstar.functions import arrears_bucket_name, balance_at_risk_ratio, default_status, round_decimal, safe_divide
 from loanstar.operators.topk import top_k_with_ties
+from loanstar.operators.warehouse import rank_months
 
 BUCKETS = ("par_0", "par_30", "par_60", "par_90")
 SEGMENTS = ("gender", "marital_status", "employment_status", "income_bracket")
@@ -69,12 +70,16 @@ def par_ratio_balance_basis(mart: DataFrame) -> DataFrame:
 
 
 def cohort_default_rates(mart: DataFrame) -> DataFrame:
-    """Default rate per monthly disbursement cohort, numbered by the mart's month rank."""
-    return mart.groupBy("disbursement_month_rank", "disbursement_year", "disbursement_month").agg(
+    """Default rate per monthly disbursement cohort, numbered by the mart's month rank.
+
+    The months are numbered after the loans are counted, so the mart's rows need no rank of their own.
+    """
+    cohorts = mart.groupBy("disbursement_year", "disbursement_month").agg(
         _rows().alias("loan_rows"),
         _defaults().alias("default_loans"),
         F.sum("disbursed_amt").alias("disbursed"),
-    ).select(
+    )
+    return rank_months(cohorts).select(
         "disbursement_month_rank",
         "disbursement_year",
         "disbursement_month",

@@ -15,7 +15,7 @@ Plan shape of the mart (one shuffle on ``customer_id``):
 * the month rank is computed over the *distinct months* of the joined rows (at most
   10,000 years x 12 months + 1, since dates are guarded to four-digit years), ranked in one
   small window and broadcast back with a null-safe join, instead of a global window that would
-  move every loan to a single task.
+  move every loan to a single task. The joined rows are stored first, so they are made once.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from loanstar.functions import (
     year_month,
 )
 from loanstar.operators.relational import skew_safe_join
+from loanstar.session import store_rows
 
 # Largest branch dimension that is broadcast to the fact side; beyond it the join shuffles.
 BRANCH_BROADCAST_ROWS = 100_000
@@ -162,12 +163,13 @@ def join_customers(fact: DataFrame, customers: DataFrame, salt_hot_keys: bool |
 
 
 def rank_distinct_months(rows: DataFrame) -> DataFrame:
-    """The disbursement months of ``rows`` with a dense rank, ascending from 1 with a NULL month last.
+    """The disbursement months of ``rows`` with a dense rank, ascending from 1 with a NULL month last."""
+    return rank_months(rows.select("disbursement_year", "disbursement_month").distinct())
 
-    Only the distinct months are ranked (a partial aggregate, then a window over at most 120,001 rows).
-    """
+
+def rank_months(months: DataFrame) -> DataFrame:
+    """Number rows that each stand for a month: at most 120,001, so one task orders them."""
     order = Window.orderBy(F.col("disbursement_year").asc_nulls_last(), F.col("disbursement_month").asc_nulls_last())
-    months = rows.select("disbursement_year", "disbursement_month").distinct()
     return months.withColumn("disbursement_month_rank", F.dense_rank().over(order).cast("bigint"))
 
 
@@ -204,14 +206,14 @@ def star_join(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_h
     )
 
 
-def rank_months(unranked: DataFrame) -> DataFrame:
-    """Add the gapless disbursement-month rank to star-joined rows, in mart column order."""
-    return join_month_rank(unranked, rank_distinct_months(unranked)).select(*MART_COLUMNS)
-
-
 def loan_mart(fact: DataFrame, customers: DataFrame, branches: DataFrame, salt_hot_keys: bool | None = None) -> DataFrame:
-    """The loan-level mart: one row per (fact row, matching borrower row, matching branch row)."""
-    return rank_months(star_join(fact, customers, branches, salt_hot_keys))
+    """The loan-level mart: one row per (fact row, matching borrower row, matching branch row).
+
+    The joined rows are stored in the work folder, because their months are needed before any row
+    can be numbered; so the tables are joined once.
+    """
+    joined = store_rows(star_join(fact, customers, branches, salt_hot_keys), "joined-loans")
+    return join_month_rank(joined, rank_distinct_months(joined)).select(*MART_COLUMNS)
 
 
 def matched_fact_rows(fact: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.operators import datasets
+from loanstar.operators import datasets, lineage
 from loanstar.plans.warehouse import report_mart
-from loanstar.session import checkpoint_dir
+from loanstar.session import checkpoint_dir, store_rows
 
 LABEL = "target_default"
 CATEGORICAL = ("loan_product", "gender", "marital_status", "employment_status", "income_bracket", "region", "branch_type")
@@ -93,9 +93,7 @@ def evaluate(model: PipelineModel, testing_rows: DataFrame) -> DataFrame:
 
 def save(model: PipelineModel, models_dir: str) -> str:
     """Store a fitted model in a new folder under ``models_dir`` and return its path."""
-    from loanstar.sources.store import new_version
-
-    path = f"{models_dir.rstrip('/')}/default-model-{new_version()}"
+    path = f"{models_dir.rstrip('/')}/default-model-{lineage.new_load_id()}"
     model.write().save(path)
     return path
 
@@ -126,12 +124,9 @@ def coefficients(model: PipelineModel) -> DataFrame:
 
 
 def labelled_rows(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:
-    """The mart rows of the training and testing windows, built once and checkpointed."""
-    checkpoint_dir(spark)
-    mart = report_mart(spark, staging_dir)
-    return datasets.in_window(mart, datasets.TRAINING, as_of).unionByName(
-        datasets.in_window(mart, datasets.TESTING, as_of)
-    ).checkpoint()
+    """The mart rows of the training and testing windows, joined once and stored."""
+    labelled = datasets.split_label(as_of).isin("training", "testing")
+    return store_rows(report_mart(spark, staging_dir).where(labelled), "labelled-loans")
 
 
 def train_default_model(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:

@@ -32,16 +32,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loanstar.operators import cleaning, datasets, history, lineage, portfolio, warehouse
 from loanstar.session import work_dir
-from loanstar.sources import csv_folder, database, staging
+from loanstar.sources import csv_folder, database, local_dates, staging
 from loanstar.sources.store import StagedVersion, TableStore
 
 log = logging.getLogger(__name__)
 
 # Landing folder -> staging table.
 LANDING_FOLDERS = (("fact_db", "loans"), ("customer", "customers"), ("location", "location"))
+DATE_COLUMNS = ["disbursement_date", "maturity_date", "delinquency_start_date", "dob", "opened_date"]
 STAGING = "staging"
 TRANSFORMED = "transformed"
 ANALYTICS = "analytics"
@@ -55,6 +57,8 @@ WAREHOUSE_TABLES = (
     (ANALYTICS, "ml_inference"),
 )
 MART_PARTITION = ("disbursement_year",)
+# The mart's months and their ranks, stored beside its rows.
+MONTHS = "months"
 # Layer of what an incremental refresh keeps to extend the mart.
 INCREMENTAL = "incremental"
 
@@ -88,14 +92,26 @@ def default_store(spark: SparkSession, root: str | None) -> TableStore:
     return TableStore(spark, root or work_dir(spark, "loanstar-warehouse"))
 
 
-def ingest_portfolio(spark: SparkSession, landing_root: str, store: TableStore, on_bad_record: str = "fail") -> DataFrame:
+def ingest_portfolio(
+    spark: SparkSession, landing_root: str, store: TableStore, on_bad_record: str = "fail", date_formats: tuple[str, ...] = ()
+) -> DataFrame:
     """Load the three landing folders into staging tables; report rows stored and set aside.
 
     ``on_bad_record='fail'`` stops before any table is replaced when a record's field count
     differs from its header's; ``'quarantine'`` stores such records in ``<table>_quarantine``
     with file and line, and loads the rest. Every stored row carries the load's time and id and a
     row id (``loaded_at``, ``_load_id``, ``_row_id``).
+
+    With ``date_formats`` (``dd/MM/yyyy``), the dates of each file whose every date fits one of them are
+    stored as ``YYYY-MM-DD``. Otherwise they stay as written.
     """
+    return _publish_delivery(spark, store, _stage_delivery(spark, landing_root, store, on_bad_record, date_formats))
+
+
+def _stage_delivery(
+    spark: SparkSession, landing_root: str, store: TableStore, on_bad_record: str, date_formats: tuple[str, ...]
+) -> list[tuple[Written, Written]]:
+    """Write the rows of the landing folders and the records set aside, without publishing them."""
     if on_bad_record not in ("fail", "quarantine"):
         raise ValueError("on_bad_record must be 'fail' or 'quarantine'")
 
@@ -103,7 +119,8 @@ def ingest_portfolio(spark: SparkSession, landing_root: str, store: TableStore,
 
     def load(folder: str, table: str):
         read = csv_folder.read_csv_folder(spark, landing_root, folder)
-        rows = _stage_counted(store, lineage.stamp_load(read.rows, load_id, loaded_at, table), STAGING, table)
+        delivered = local_dates.to_iso_dates(read.rows, DATE_COLUMNS, date_formats) if date_formats else read.rows
+        rows = _stage_counted(store, lineage.stamp_load(delivered, load_id, loaded_at, table), STAGING, table)
         bad = _stage_counted(store, read.quarantine, STAGING, f"{table}_quarantine")
         first = read.quarantine.orderBy("file_path", "line_no").first() if bad.rows else None
         return folder, rows, bad, first
@@ -115,6 +132,10 @@ def ingest_portfolio(spark: SparkSession, landing_root: str, store: TableStore,
                 f"{bad.rows} malformed records in {folder}; first in {first['file_path']} line {first['line_no']}"
             )
         staged.append((rows, bad))
+    return staged
+
+
+def _publish_delivery(spark: SparkSession, store: TableStore, staged: list[tuple[Written, Written]]) -> DataFrame:
     store.commit_all([(w.staged, None) for pair in staged for w in pair])
     for rows, bad in staged:
         log.info("staged %s: %d rows, %d set aside", rows.staged.name, rows.rows, bad.rows)
@@ -150,14 +171,15 @@ def transform_warehouse(
         lambda: stage(warehouse.dim_branches(cleaning.clean_branches(branches, strict)), TRANSFORMED, "location"),
         lambda: stage(warehouse.fact_loans(cleaning.clean_loans(loans, strict)), TRANSFORMED, "fact_tables"),
     )
-    mart = stage(warehouse.loan_mart(fact, customers, location), ANALYTICS, "analytics", MART_PARTITION)
-    mart = mart.select(*warehouse.MART_COLUMNS)
+    mart_rows, months = stage_mart(store, warehouse.star_join(fact, customers, location))
+    mart = warehouse.join_month_rank(store.read_staged(mart_rows), store.read_staged(months)).select(*warehouse.MART_COLUMNS)
+    written[(ANALYTICS, "analytics")] = Written(mart_rows, store.read_staged(mart_rows).count())
     _together(
         lambda: stage(datasets.training_set(mart, as_of), ANALYTICS, "ml_training"),
         lambda: stage(datasets.testing_set(mart, as_of), ANALYTICS, "ml_testing"),
         lambda: stage(datasets.inference_set(mart), ANALYTICS, "ml_inference"),
     )
-    store.commit_all([(written[key].staged, None) for key in WAREHOUSE_TABLES])
+    store.commit_all([(months, None), *[(written[key].staged, None) for key in WAREHOUSE_TABLES]])
     log.info("published %s", ", ".join(f"{n}={written[(l, n)].rows}" for l, n in WAREHOUSE_TABLES))
     return _report(
         spark, [(name, written[(layer, name)].rows) for layer, name in WAREHOUSE_TABLES], "table_name string, row_count bigint"
@@ -197,6 +219,7 @@ def refresh_warehouse(
     as_of=None,
     strict: bool = True,
     on_bad_record: str = "fail",
+    date_formats: tuple[str, ...] = (),
 ) -> DataFrame:
     """Daily refresh: ingest the landing folders, then rebuild every warehouse table.
 
@@ -204,7 +227,7 @@ def refresh_warehouse(
     ``<layer>.<table>`` (staging and warehouse both hold a ``customers`` and a ``location``).
     Running it again after a stop, or on the same files, stores the same tables.
     """
-    staged = ingest_portfolio(spark, landing_root, store, on_bad_record).collect()
+    staged = ingest_portfolio(spark, landing_root, store, on_bad_record, date_formats).collect()
     built = transform_staged_tables(spark, store, as_of, strict).collect()
     layer = dict((name, lay) for lay, name in WAREHOUSE_TABLES)
     rows = [(f"{STAGING}.{r['table_name']}", r["row_count"]) for r in staged]
@@ -212,6 +235,36 @@ def refresh_warehouse(
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
+def refresh_if_complete(
+    spark: SparkSession,
+    landing_root: str,
+    store: TableStore,
+    min_share: float = 0.9,
+    as_of=None,
+    strict: bool = True,
+    on_bad_record: str = "fail",
+    date_formats: tuple[str, ...] = (),
+) -> DataFrame:
+    """:func:`refresh_warehouse`, unless a landing folder holds far fewer rows than its staging table.
+
+    Below ``min_share`` of the stored rows in any of the three folders the delivery is taken for a
+    broken one, and all ten tables stay as they are. One row per staging table: the rows delivered,
+    whether the delivery was accepted, and the rows stored now.
+    """
+    stored = {table: store.row_count(STAGING, table) if store.exists(STAGING, table) else 0 for _, table in LANDING_FOLDERS}
+    staged = _stage_delivery(spark, landing_root, store, on_bad_record, date_formats)
+    delivered = {rows.staged.name: rows.rows for rows, _ in staged}
+    accepted = all(rows >= min_share * stored[table] for table, rows in delivered.items())
+    if accepted:
+        _publish_delivery(spark, store, staged)
+        transform_staged_tables(spark, store, as_of, strict)
+    else:
+        log.warning("delivery refused: %s", ", ".join(f"{t}={n} of {stored[t]} rows" for t, n in delivered.items()))
+    now = delivered if accepted else stored
+    rows = [(f"{STAGING}.{table}", delivered[table], accepted, now[table]) for _, table in LANDING_FOLDERS]
+    return _report(spark, rows, "table_name string, delivered_rows bigint, accepted boolean, stored_rows bigint")
+
+
 def deliver_to_database(spark: SparkSession, store: TableStore, url: str, properties: dict | None = None) -> None:
     """Replace the ten database tables (``<layer>.<table>``) with the stored staging and warehouse tables."""
     keys = [(STAGING, table) for _, table in LANDING_FOLDERS] + list(WAREHOUSE_TABLES)
@@ -236,17 +289,26 @@ def _stored(store: TableStore, layer: str, name: str) -> DataFrame:
     return read_mart(store) if (layer, name) == (ANALYTICS, "analytics") else store.read(layer, name)
 
 
-def read_mart(store: TableStore) -> DataFrame:
-    """The stored mart, columns in mart order (the partition column is read back last).
+def stage_mart(store: TableStore, joined: DataFrame, old_months: DataFrame | None = None) -> tuple[StagedVersion, StagedVersion]:
+    """Write the mart's joined rows, then their months with the ranks, taken from what was written.
 
-    An incrementally kept mart has its month ranks in a table of their own, joined here.
+    ``old_months`` are those of rows that stay. The mart's marker names the months that belong to it.
     """
-    version = store.current_version(ANALYTICS, "analytics")
-    rows = store.read(ANALYTICS, "analytics", version=version)
-    months = store.meta(ANALYTICS, "analytics", version).get("tables", {}).get("months")
-    if months:
-        rows = warehouse.join_month_rank(rows, store.read_segments(INCREMENTAL, "months", months))
-    return rows.select(*warehouse.MART_COLUMNS)
+    rows = store.stage(joined, ANALYTICS, "analytics", MART_PARTITION)
+    found = store.read_staged(rows).select("disbursement_year", "disbursement_month")
+    if old_months is not None:
+        found = found.unionByName(old_months.select(*found.columns))
+    months = store.stage(warehouse.rank_distinct_months(found), ANALYTICS, MONTHS)
+    rows.meta[MONTHS] = months.folder
+    return rows, months
+
+
+def read_mart(store: TableStore) -> DataFrame:
+    """The stored mart: its rows with the ranks of their months, columns in mart order."""
+    marker = store.meta(ANALYTICS, "analytics")
+    rows = store.read_segments(ANALYTICS, "analytics", marker["segments"], StructType.fromJson(marker["schema"]))
+    months = store.read_segments(ANALYTICS, MONTHS, [marker[MONTHS]])
+    return warehouse.join_month_rank(rows, months).select(*warehouse.MART_COLUMNS)
 
 
 def current_staged_loans(store: TableStore) -> DataFrame:
@@ -270,12 +332,12 @@ def publish_partitioned_mart(spark: SparkSession, staging_dir: str, store_root:
     scans only that year's folder.
     """
     store = default_store(spark, store_root)
-    mart = warehouse.loan_mart(
+    joined = warehouse.star_join(
         warehouse.fact_loans(cleaning.clean_loans(staging.read_loans(spark, staging_dir), False)),
         warehouse.dim_customers(cleaning.clean_customers(staging.read_borrowers(spark, staging_dir), False)),
         warehouse.dim_branches(cleaning.clean_branches(staging.read_branches(spark, staging_dir), False)),
     )
-    store.replace(mart, ANALYTICS, "analytics", MART_PARTITION)
+    store.commit_all([(staged, None) for staged in stage_mart(store, joined)])
     return read_mart(store)
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.operators import (
-    cleaning, current_state, datasets, drift, entities, exposure, history, lineage, portfolio, quality, sketches, warehouse,
+    cashflow, cleaning, current_state, datasets, drift, entities, exposure, history, lineage, portfolio, quality, sketches, warehouse,
 )
 from loanstar.operators.relational import union_by_name
-from loanstar.plans.warehouse import build_loan_fact, build_loan_mart, report_mart, star_schema
+from loanstar.plans.warehouse import build_loan_fact, report_mart, star_schema
+from loanstar.session import store_rows
 from loanstar.sources import staging
 
 
@@ -60,7 +61,7 @@ def par_ratio_balance_basis(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def cohort_default_rates(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Default rate and amount disbursed per monthly disbursement cohort, numbered by the mart's month rank."""
-    return portfolio.cohort_default_rates(build_loan_mart(spark, staging_dir, strict=False))
+    return portfolio.cohort_default_rates(report_mart(spark, staging_dir))
 
 
 def product_portfolio_summary(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def orphan_loan_report(spark: SparkSession, staging_dir: str) -> DataFrame:
 def reconcile_layer_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Loan rows at each layer (staged, fact, matched, mart): losses to blank keys and orphans, gains from repeated keys."""
     fact, customers, branches = star_schema(spark, staging_dir, strict=False)
-    mart = warehouse.loan_mart(fact, customers, branches)
+    mart = warehouse.star_join(fact, customers, branches)
     return quality.layer_counts(staging.read_loans(spark, staging_dir), fact, customers, branches, mart)
 
 
@@ -282,5 +283,11 @@ def branch_concentration_report(spark: SparkSession, staging_dir: str) -> DataFr
 
 def ml_set_drift_report(spark: SparkSession, staging_dir: str, as_of=None) -> DataFrame:
     """How far each model feature has moved from the training set to the inference set."""
-    mart = report_mart(spark, staging_dir)
+    compared = datasets.split_label(as_of).isin("training", "inference")
+    mart = store_rows(report_mart(spark, staging_dir).where(compared), "compared-loans")
     return drift.feature_drift(datasets.training_set(mart, as_of), datasets.inference_set(mart))
+
+
+def expected_installment_inflow(spark: SparkSession, staging_dir: str, as_of) -> DataFrame:
+    """Instalments due in each month after ``as_of`` from the current loans, in all and without loans in default."""
+    return cashflow.expected_instalments(history.current_loans(staging.read_loans(spark, staging_dir)), as_of)

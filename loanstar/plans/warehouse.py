@@ -59,5 +59,5 @@ def build_loan_mart(spark: SparkSession, staging_dir: str, strict: bool = True)
 
 
 def report_mart(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The mart's rows as reports read them: bad values are NULL, and there is no month rank, which costs a second join."""
+    """The mart's rows as reports read them: bad values are NULL, and there is no month rank, for which the rows have to be stored."""
     return warehouse.star_join(*star_schema(spark, staging_dir, strict=False))

@@ -8,8 +8,9 @@ so tests and laptop runs work without configuration.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +56,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return "/".join([checkpoint_dir(spark).rstrip("/"), *parts])
+
+
+def store_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the work folder as Parquet and read back, for results that are used more than once."""
+    path = work_dir(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -2,46 +2,36 @@
 
 Layout::
 
-    <root>/<layer>/<name>/_version=v<time>-<id>/                 the rows one build wrote, as Parquet
-    <root>/_commits/v<time>-<id>/                                the file that one commit wrote
-
-Readers take the newest version that a commit names. A commit is a single small file with a line for
-each table it publishes, and Spark moves that file into place when all its rows are written. So a build
-that replaces several tables publishes all of them or none, and one that fails or is stopped part-way
-leaves at most folders that no reader ever sees. Spark reads the commits like any text files, so the
-same code works on any file system Spark can reach.
-
-A version may also *append*: its marker then lists the folders of the previous version plus the
-newly written one, so adding a file's rows costs a write of those rows only. Version folders are named
-like partition values, so Spark reads several of them as one table and still skips partitions.
-
-Old versions are kept for readers still using them until :meth:`TableStore.expire` removes them. It
-removes only versions that the same store object wrote; folders left by earlier runs are for the
-store's owner to clear. A store has one writing application at a time (the scheduled
-refresh); any number of readers.
+    <root>/<layer>/<name>/_version=<number>/     rows as Parquet, in a few numbered folders
+    <root>/_commits/<0 or 1>/                    the last two states of the store
+
+A state is one small file that says which folders hold each table. A commit writes the next state over
+the older of the two, and Spark moves its file into place when it is whole; readers take the newer one.
+So a build that replaces several tables publishes all of them or none, and a reader looks at two small
+files however long the store has been in use.
+
+A table is written to the lowest folder that its current version doesn't use, over whatever is there.
+Full refreshes thus alternate between two folders: the version before the current one stays readable
+until the next is written, and rows of superseded or stopped builds, also those of earlier runs, give way.
+A version may also *append*: it then reads the folders of the one before and a new one.
+
+A store has one writing application at a time (the scheduled refresh); any number of readers.
 """
 
 from __future__ import annotations
 
 import json
-import time
-import uuid
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 VERSION = "_version"
 
 
-def new_version() -> str:
-    """A version name that sorts by creation time."""
-    return f"v{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
-
-
 def _schema(marker: dict) -> StructType | None:
     return StructType.fromJson(marker["schema"]) if "schema" in marker else None
 
@@ -52,25 +42,42 @@ class StagedVersion:
 
     layer: str
     name: str
-    version: str
+    folder: str
     meta: dict = field(default_factory=dict)
 
 
 class TableStore:
-    """Stored tables under one root folder, grouped in layers (``staging``, ``transformed``, ...)."""
+    """Stored tables under one root folder, grouped in layers (``staging``, ``transformed``, ...).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``keep`` newest versions of a table can be read by number, the current one included. Storage holds
+    two of them at least, because a new one is written before the current one goes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        if keep < 1:
+            raise ValueError("the current version always stays: keep must be at least 1")
         self.spark = spark
         self.root = root.rstrip("/")
-        self._own: set[tuple[str, str, str]] = set()
+        self.keep = keep
 
     def table_dir(self, layer: str, name: str) -> str:
         """Folder holding every version of a table."""
         return f"{self.root}/{layer}/{name}"
 
-    def version_dir(self, layer: str, name: str, version: str) -> str:
-        """Folder of one version of a table."""
-        return f"{self.table_dir(layer, name)}/{VERSION}={version}"
+    def version_dir(self, layer: str, name: str, folder: str) -> str:
+        """One of the folders that versions of a table are written to."""
+        return f"{self.table_dir(layer, name)}/{VERSION}={folder}"
+
+    def _state(self) -> dict:
+        """The newest state: its ``number`` and the kept versions of each table, newest last."""
+        try:
+            lines = self.spark.read.option("ignoreMissingFiles", True).text(f"{self.root}/{COMMITS}/*/part-*").collect()
+        except AnalysisException:
+            lines = []
+        return max((json.loads(line["value"]) for line in lines), key=lambda state: state["number"], default={"number": 0, "tables": {}})
+
+    def _versions(self, layer: str, name: str) -> list[dict]:
+        return self._state()["tables"].get(f"{layer}.{name}", [])
 
     def stage(
         self,
@@ -80,53 +87,44 @@ class TableStore:
         partition_by: tuple[str, ...] = (),
         meta: dict | None = None,
     ) -> StagedVersion:
-        """Write ``df`` as a new, not yet visible version.
+        """Write ``df`` as a new, not yet visible version. A table has one such version at a time.
 
         With ``partition_by`` the rows are first brought together by partition value, so that not every
         task writes a small file for every value. Adaptive execution splits large values into tasks of
         its advisory size and merges small ones; keep it on for this.
         """
-        version = new_version()
+        kept = self._versions(layer, name)[-max(1, self.keep - 1) :]
+        used = {folder for version in kept for folder in version["segments"]}
+        folder = next(str(n) for n in count() if str(n) not in used)
         if partition_by:
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_dir(layer, name, version))
-        self._own.add((layer, name, version))
+        writer.parquet(self.version_dir(layer, name, folder))
         # Without rows a partitioned write leaves no file that could tell the columns.
         schema = {"schema": df.schema.jsonValue()} if partition_by else {}
-        return StagedVersion(layer, name, version, {**schema, **(meta or {})})
+        return StagedVersion(layer, name, folder, {**schema, **(meta or {})})
 
-    def commit(self, staged: StagedVersion, segments: list[str] | None = None) -> None:
-        """Make a staged version the current one.
+    def commit(self, staged: StagedVersion, segments: list[str] | None = None) -> int:
+        """Make a staged version the current one; returns its number.
 
-        ``segments`` lists the version folders the table reads (default: the staged one only).
+        ``segments`` lists the folders the table reads (default: the staged one only).
         """
-        self.commit_all([(staged, segments)])
-
-    def commit_all(self, versions: list[tuple[StagedVersion, list[str] | None]]) -> None:
-        """Publish several staged versions in one step: all of them, or none."""
-        self._record(
-            [
-                {"table": f"{s.layer}.{s.name}", "version": s.version, "segments": segments or [s.version], **s.meta}
-                for s, segments in versions
-            ]
-        )
-
-    def _record(self, lines: list[dict]) -> None:
-        """Write one commit file with these lines."""
-        rows = self.spark.createDataFrame([(json.dumps(line, sort_keys=True),) for line in lines], "value string")
-        rows.coalesce(1).write.text(f"{self.root}/{COMMITS}/{new_version()}")
-
-    def _commits(self, layer: str, name: str) -> DataFrame | None:
-        """The commit lines of one table, or None before the first commit to the store."""
-        try:
-            lines = self.spark.read.text(f"{self.root}/{COMMITS}/*/part-*")
-        except AnalysisException:
-            return None
-        fields = [F.get_json_object("value", f"$.{field}").alias(field) for field in ("table", "version", "expired")]
-        return lines.select("value", *fields).where(F.col("table") == f"{layer}.{name}")
+        return self.commit_all([(staged, segments)])
+
+    def commit_all(self, versions: list[tuple[StagedVersion, list[str] | None]]) -> int:
+        """Publish several staged versions in one step: all of them, or none. They share a number."""
+        state = self._state()
+        number, tables = state["number"] + 1, state["tables"]
+        for staged, segments in versions:
+            table = f"{staged.layer}.{staged.name}"
+            current = {**staged.meta, "version": number, "segments": segments or [staged.folder]}
+            tables[table] = [*tables.get(table, []), current][-self.keep :]
+        line = json.dumps({"number": number, "tables": tables}, sort_keys=True)
+        written = self.spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("overwrite")
+        written.text(f"{self.root}/{COMMITS}/{number % 2}")
+        return number
 
     def replace(
         self,
@@ -135,81 +133,49 @@ class TableStore:
         name: str,
         partition_by: tuple[str, ...] = (),
         meta: dict | None = None,
-    ) -> str:
-        """Write and publish a new version in one call; returns the version name."""
-        staged = self.stage(df, layer, name, partition_by, meta)
-        self.commit(staged)
-        return staged.version
-
-    def append(self, df: DataFrame, layer: str, name: str, meta: dict | None = None) -> str:
-        """Publish a version holding the current rows plus ``df``'s rows (a new segment only)."""
-        current = self.current_version(layer, name)
-        previous = self.meta(layer, name, current).get("segments", [current]) if current else []
+    ) -> int:
+        """Write and publish a new version in one call; returns its number."""
+        return self.commit(self.stage(df, layer, name, partition_by, meta))
+
+    def append(self, df: DataFrame, layer: str, name: str, meta: dict | None = None) -> int:
+        """Publish a version holding the current rows plus ``df``'s rows (a new folder only)."""
         staged = self.stage(df, layer, name, meta=meta)
-        self.commit(staged, previous + [staged.version])
-        return staged.version
+        return self.commit(staged, self.segments(layer, name) + [staged.folder])
 
-    def versions(self, layer: str, name: str) -> list[str]:
-        """Committed versions, oldest first."""
-        commits = self._commits(layer, name)
-        rows = commits.select("version", "expired").collect() if commits is not None else []
-        return sorted({r["version"] for r in rows if r["version"]} - {r["expired"] for r in rows})
+    def versions(self, layer: str, name: str) -> list[int]:
+        """The versions that can be read, oldest first."""
+        return [version["version"] for version in self._versions(layer, name)]
 
-    def current_version(self, layer: str, name: str) -> str | None:
+    def current_version(self, layer: str, name: str) -> int | None:
         """The newest committed version, or None before the first commit."""
-        found = self.versions(layer, name)
-        return found[-1] if found else None
+        return self.meta(layer, name).get("version")
 
-    def meta(self, layer: str, name: str, version: str | None = None) -> dict:
-        """The metadata recorded with a committed version (the current one by default)."""
-        version = version or self.current_version(layer, name)
-        if version is None:
-            return {}
-        row = self._commits(layer, name).where(F.col("version") == version).select("value").first()
-        return json.loads(row["value"]) if row else {}
+    def meta(self, layer: str, name: str, version: int | None = None) -> dict:
+        """What was recorded with a version (the current one by default); empty without one."""
+        found = [v for v in self._versions(layer, name) if version in (None, v["version"])]
+        return found[-1] if found else {}
+
+    def segments(self, layer: str, name: str) -> list[str]:
+        """The folders that the current version reads."""
+        return self.meta(layer, name).get("segments", [])
 
     def exists(self, layer: str, name: str) -> bool:
         """True once a version of the table has been committed."""
-        return self.current_version(layer, name) is not None
-
-    def expire(self, layer: str, name: str, keep: int = 1) -> list[str]:
-        """Remove superseded versions that this object wrote, but for the ``keep`` newest; returns their names.
+        return bool(self.segments(layer, name))
 
-        Folders that a kept version still reads stay. A version is struck off before its rows go, so no
-        reader finds a version without rows.
-        """
-        if keep < 1:
-            raise ValueError("the current version always stays: keep must be at least 1")
-        versions = self.versions(layer, name)
-        kept = versions[-keep:]
-        own = [v for v in versions[:-keep] if (layer, name, v) in self._own]
-        in_use = {s for v in versions if v not in own for s in self.meta(layer, name, v).get("segments", [v])} if own else set()
-        removed = [v for v in own if v not in in_use and v not in kept]
-        if removed:
-            self._record([{"table": f"{layer}.{name}", "expired": version} for version in removed])
-        for version in removed:
-            self._remove(self.version_dir(layer, name, version))
-            self._own.discard((layer, name, version))
-        return removed
-
-    def _remove(self, folder: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-
-    def read(self, layer: str, name: str, schema=None, version: str | None = None) -> DataFrame:
+    def read(self, layer: str, name: str, schema=None, version: int | None = None) -> DataFrame:
         """A table's current version, or the one named."""
-        version = version or self.current_version(layer, name)
-        if version is None:
-            raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         marker = self.meta(layer, name, version)
-        return self.read_segments(layer, name, marker.get("segments", [version]), schema or _schema(marker))
+        if not marker:
+            raise FileNotFoundError(f"no such version of {layer}.{name} under {self.root}")
+        return self.read_segments(layer, name, marker["segments"], schema or _schema(marker))
 
     def read_staged(self, staged: StagedVersion) -> DataFrame:
         """The rows of a version that is not published yet."""
-        return self.read_segments(staged.layer, staged.name, [staged.version], _schema(staged.meta))
+        return self.read_segments(staged.layer, staged.name, [staged.folder], _schema(staged.meta))
 
     def read_segments(self, layer: str, name: str, segments: list[str], schema=None) -> DataFrame:
-        """The rows of the version folders named, as one table."""
+        """The rows of the folders named, as one table."""
         reader = self.spark.read.option("basePath", self.table_dir(layer, name))
         if schema is not None:
             reader = reader.schema(schema)

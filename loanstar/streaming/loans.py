@@ -32,8 +32,7 @@ class ChangelogTable:
 
     Built on :class:`TableStore`: each micro-batch's rows are written as a new segment and
     published together with the batch id in the table's commit marker. Batch ids only grow, so a batch
-    replayed after a restart is no newer than the published id and is skipped: nothing is written twice
-    and nothing is ever overwritten or deleted.
+    replayed after a restart is no newer than the published id and is skipped: nothing is written twice.
 
     Rows fold per key either to the newest one (``fold="latest"``) or to their sum
     (``fold="sum"``, for counters). Once more than ``compact_after`` segments accumulate, the

@@ -8,9 +8,10 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from loanstar.operators import entities
+from loanstar.operators import changes, entities
 from loanstar.plans import incremental, model, refresh, reports
 from loanstar.plans.reference_sql import reference_sql
+from loanstar.plans.warehouse import report_mart
 from loanstar.sources import staging
 from loanstar.sources.store import TableStore
 from loanstar.streaming import loans as streams
@@ -250,3 +251,33 @@ def test_builds_without_loans_store_an_empty_mart(spark, small_dir, scratch_dir)
     store = TableStore(spark, f"{scratch_dir}/increments")
     assert incremental.refresh_mart(store, loans.limit(0), *others).count() == 0
     assert_same_bag(incremental.refresh_mart(store, loans, *others), reference_sql("build_loan_mart"), small_dir)
+
+
+def test_a_delivery_with_few_rows_changes_nothing(spark, scratch_dir):
+    def deliver(folder, loans):
+        for name, header, rows in (("fact_db", "loan_id,days_past_due", loans), ("customer", "customer_id", 2), ("location", "branch_id", 2)):
+            os.makedirs(os.path.join(scratch_dir, folder, name))
+            with open(os.path.join(scratch_dir, folder, name, "a.csv"), "w", encoding="utf-8") as handle:
+                handle.write("\n".join([header, *[f"K{i}" + ",1" * header.count(",") for i in range(rows)]]) + "\n")
+        return os.path.join(scratch_dir, folder)
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    first = refresh._stage_delivery(spark, deliver("night1", 10), store, "fail", ())
+    refresh._publish_delivery(spark, store, first)
+    version = store.current_version("staging", "loans")
+    report = refresh.refresh_if_complete(spark, deliver("night2", 8), store, 0.9)
+    assert [tuple(r) for r in report.collect()] == [("staging.loans", 8, False, 10), ("staging.customers", 2, False, 2), ("staging.location", 2, False, 2)]
+    assert store.current_version("staging", "loans") == version and store.read("staging", "loans").count() == 10
+
+
+def test_mart_changes_name_the_columns(spark, small_dir):
+    mart = report_mart(spark, small_dir).checkpoint()
+    loans = [r[0] for r in mart.groupBy("loan_id").count().where("count = 1").orderBy("loan_id").limit(4).select("loan_id").collect()]
+    repeated = mart.where(F.col("loan_id") == loans[0])
+    new = mart.where(F.col("loan_id") != loans[1]).unionByName(repeated)
+    new = new.withColumn("region", F.when(F.col("loan_id") == loans[2], F.lit(None)).otherwise(F.col("region")))
+    new = new.withColumn("loan_product", F.when(F.col("loan_id") == loans[2], F.lit("other")).otherwise(F.col("loan_product")))
+    found = {r["loan_id"]: tuple(r)[1:] for r in changes.mart_changes(mart, new).collect()}
+    assert found == {loans[0]: ("changed", 1, 2, []), loans[1]: ("removed", 1, 0, None), loans[2]: ("changed", 1, 1, ["region", "loan_product"])}
+    assert {r["loan_id"]: r["change"] for r in changes.mart_changes(new, mart).collect()}[loans[1]] == "added"
+    assert changes.mart_changes(mart, mart).isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from loanstar.operators import warehouse as operators
 from loanstar.plans import landing, reports, warehouse
 
 JOBS = {
@@ -42,3 +43,13 @@ def test_mart_moves_only_distinct_months_to_one_task(spark, small_dir):
 def test_current_state_reduces_before_the_shuffle(spark, small_dir):
     plan = executed_plan(reports.latest_loan_state(spark, small_dir))
     assert "partial_max" in plan and "partial_count" in plan
+
+
+@pytest.mark.parametrize("job", ["mart", "cohorts"])
+def test_the_mart_is_joined_once(spark, small_dir, job, monkeypatch):
+    stored = []
+    keep = operators.store_rows
+    monkeypatch.setattr(operators, "store_rows", lambda df, name: stored.append(executed_plan(df)) or keep(df, name))
+    result = {"mart": JOBS["mart"], "cohorts": reports.cohort_default_rates}[job](spark, small_dir)
+    plans = "".join([*stored, executed_plan(result)])
+    assert plans.count("loan_records.parquet") == 1 and plans.count("borrower_records.parquet") == 1

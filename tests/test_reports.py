@@ -49,7 +49,7 @@ PLAIN = [
     "collections_worklist",
     "branch_concentration_report",
 ]
-DATED = ["ml_set_drift_report", "vintage_default_curve", "build_training_set", "build_testing_set", "training_set_without_leaky_columns", "assign_ml_split", "borrower_age_band_default_rates"]
+DATED = ["expected_installment_inflow", "ml_set_drift_report", "vintage_default_curve", "build_training_set", "build_testing_set", "training_set_without_leaky_columns", "assign_ml_split", "borrower_age_band_default_rates"]
 
 
 @pytest.mark.parametrize("name", PLAIN)

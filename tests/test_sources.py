@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanstar.plans import refresh
-from loanstar.sources import csv_folder, csv_lines, database
+from loanstar.sources import csv_folder, csv_lines, database, local_dates
 from loanstar.sources.store import TableStore
 
 # Made-up landing files: reordered, missing and extra columns, quoting, a byte-order mark,
@@ -137,17 +137,30 @@ def test_store_replaces_atomically(spark, scratch_dir):
     assert store.read("staging", "t").count() == 10
 
 
-def test_expiry_removes_own_old_versions_only(spark, scratch_dir):
-    earlier = TableStore(spark, scratch_dir).replace(spark.range(9).toDF("x"), "staging", "t")
-    store = TableStore(spark, scratch_dir)
-    first, second = (store.replace(spark.range(n).toDF("x"), "staging", "t") for n in (3, 2))
-    store.append(spark.range(1).toDF("x"), "staging", "t")  # still reads the second version's folder
-    assert store.expire("staging", "t") == [first]
-    assert store.expire("staging", "t") == []
-    assert store.versions("staging", "t")[:2] == [earlier, second] and store.read("staging", "t").count() == 3
-    assert not os.path.exists(store.version_dir("staging", "t", first))
+@pytest.mark.parametrize("keep", [1, 2, 3])
+def test_storage_does_not_grow_with_refreshes(spark, scratch_dir, keep):
+    numbers = []
+    for n in range(1, 8):
+        store = TableStore(spark, scratch_dir, keep)  # knows earlier runs only by what they left
+        store.stage(spark.range(100).toDF("x"), "staging", "t")  # a stopped run
+        numbers.append(store.replace(spark.range(n).toDF("x"), "staging", "t"))
+        assert len(os.listdir(store.table_dir("staging", "t"))) <= max(2, keep)
+        assert store.versions("staging", "t") == numbers[-keep:]
+    assert [store.read("staging", "t", version=v).count() for v in numbers[-keep:]] == list(range(8 - keep, 8))
+    assert len(os.listdir(os.path.join(scratch_dir, "_commits"))) == 2
+    with pytest.raises(FileNotFoundError):
+        store.read("staging", "t", version=numbers[0])
     with pytest.raises(ValueError):
-        store.expire("staging", "t", keep=0)
+        TableStore(spark, scratch_dir, keep=0)
+
+
+def test_a_new_version_spares_the_folders_in_use(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    for n in (1, 2, 3):
+        store.append(spark.range(n).toDF("x"), "s", "t")
+    store.replace(store.read("s", "t"), "s", "t")
+    store.append(spark.range(4).toDF("x"), "s", "t")
+    assert store.read("s", "t").count() == 10 and len(os.listdir(store.table_dir("s", "t"))) == 4
 
 
 def test_failed_build_leaves_old_table(spark, scratch_dir):
@@ -245,3 +258,61 @@ def test_a_failed_delivery_leaves_all_old_tables(spark):
     assert counts() == [2, 2]
     database.replace_tables(spark, {"staging.a": new, "staging.b": new}, url, props)
     assert counts() == [5, 5]
+
+
+def test_a_quoted_line_break_beside_stray_quotes_loses_no_record(spark, scratch_dir):
+    # Made up: both lines of the first record hold an even number of quotes.
+    write_file(scratch_dir, "f/a.csv", 'loan_id,a,b,c\nL1,5" pipe,"two\nlines",6" pipe\nL2,p,q,r\n')
+    read = csv_folder.read_csv_folder(spark, scratch_dir, "f")
+    assert sorted(tuple(r) for r in read.rows.drop("filename").collect()) == [("L1", '5" pipe', "two\nlines", '6" pipe'), ("L2", "p", "q", "r")]
+    assert read.quarantine.count() == 0
+
+
+def test_a_stray_quote_leaves_a_file_splittable(spark, scratch_dir):
+    body = "".join(f"L{i},note,x\n" for i in range(200_000))
+    write_file(scratch_dir, "plain/a.csv", "loan_id,note,c\n" + body)
+    write_file(scratch_dir, "stray/a.csv", "loan_id,note,c\n" + body.replace("L7,note", 'L7,5" pipe'))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        reads = {folder: csv_folder.read_csv_folder(spark, scratch_dir, folder).rows for folder in ("plain", "stray")}
+        tasks = {folder: rows.rdd.getNumPartitions() for folder, rows in reads.items()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks["stray"] == tasks["plain"] > 1 and reads["stray"].count() == 200_000
+    assert reads["stray"].where("loan_id = 'L7'").first()["note"] == '5" pipe'
+
+
+def write_file(root, rel, text):
+    os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+    with open(os.path.join(root, rel), "w", encoding="utf-8", newline="") as handle:
+        handle.write(text)
+
+
+def test_date_formats_are_kept_only_if_every_value_fits(spark):
+    days = [("31/12/2024", "01/02/2024", "05/05/2024", "2024-01-31", "n/a"), ("01/02/2024", "02/01/2024", "06/06/2024", "2024-02-01", None), (None, None, None, None, None)]
+    rows = spark.createDataFrame(days, "day_first string, unclear string, same string, iso string, text string")
+    types = csv_folder.infer_types(rows, (), ("dd/MM/yyyy", "MM/dd/yyyy"))
+    found = {r["column_name"]: (r["inferred_type"], r["date_format"]) for r in types.collect()}
+    assert found == {
+        "day_first": ("date", "dd/MM/yyyy"), "unclear": ("string", None), "same": ("date", "dd/MM/yyyy"), "iso": ("date", "yyyy-MM-dd"), "text": ("string", None)
+    }
+    assert [str(v) for v in csv_folder.typed(rows, types).orderBy("iso").collect()[1]] == ["2024-12-31", "01/02/2024", "2024-05-05", "2024-01-31", "n/a"]
+
+
+def test_each_file_keeps_its_own_date_format(spark):
+    values = [("a", "13/02/2024", "x"), ("a", "01/02/2024", ""), ("b", "02/13/2024", None), ("b", "01/02/2024", " "), ("c", "01/02/2024", "x"), ("d", "30.02.2024", "x"), (None, "13/02/2024", "x")]
+    rows = spark.createDataFrame(values, "filename string, dob string, note string")
+    got = local_dates.to_iso_dates(rows, ["dob", "opened_date"], ("dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy"))
+    assert sorted((r["filename"] or "", r["dob"]) for r in got.collect()) == [
+        ("", "2024-02-13"), ("a", "2024-02-01"), ("a", "2024-02-13"), ("b", "2024-01-02"), ("b", "2024-02-13"), ("c", "01/02/2024"), ("d", "30.02.2024")
+    ]
+
+
+def test_a_table_with_one_slice_value_is_read_in_parallel(spark):
+    url, props = "jdbc:derby:memory:loanstar_slices;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    keys = spark.range(500).selectExpr("concat('L', lpad(id, 6, '0')) loan_id", "1 load_no").union(spark.sql("SELECT * FROM VALUES (NULL, 1), ('', 1), ('x', 1)"))
+    database.write_table(keys, url, "loans", props)
+    back = database.read_table(spark, url, "loans", "load_no", 8, props)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 80
+    assert back.exceptAll(keys).count() == 0 and back.count() == 503
