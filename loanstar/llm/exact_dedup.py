@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.llm.tables import with_text
+from loanstar.operators.relational import hot_keys, salted_join
 from loanstar.session import checkpoint_dir
 
 BLANKS = b"\t\n\x0b\x0c\r "
@@ -91,7 +92,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = recipes.groupBy("recipe").agg(
         F.min(F.struct(-F.col("length"), F.col("id"), F.col("row"))).alias("first"), F.count("*").alias("group_size")
     )
-    return recipes.join(groups, "recipe").select(
+    joined = salted_join(recipes, groups.withColumnRenamed("recipe", "_recipe"), "recipe", "_recipe", hot_keys(recipes, "recipe"))
+    return joined.select(
         F.col("id").alias(id_col),
         F.col("first.id").alias("keep_id"),
         "group_size",

@@ -122,17 +122,18 @@ def has_letter(docs: DataFrame, text_col: str = "text") -> Column:
 def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", per_language: int = 1000, snippets: int = 2) -> ByteNetwork | None:
     """Fit to about ``per_language`` documents of each label, ``snippets`` windows from each.
 
-    The documents are chosen by a hash of their id. Rows without label or letters teach nothing;
+    The documents are chosen by a hash of their id, or of their text if they have none. Rows without label or letters teach nothing;
     None if there are no others.
     """
     known = docs.select(docs[id_col].alias("id"), with_text(docs, text_col).alias("text"), docs[label_col].cast("string").alias("label"))
     known = known.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    known = known.withColumn("drawn_by", F.coalesce(F.col("id").cast("long"), F.xxhash64("text")))
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, per_language / n)])[F.col("label")]
-    chosen = known.where(uniform(F.col("id"), F.lit(1)) < share)
-    start = F.floor(uniform(F.col("id"), F.col("n")) * F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
+    chosen = known.where(uniform(F.col("drawn_by"), F.lit(1)) < share)
+    start = F.floor(uniform(F.col("drawn_by"), F.col("n")) * F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     cut = chosen.withColumn("n", F.explode(F.sequence(F.lit(2), F.lit(snippets + 1)))).select("id", "n", "label", F.col("text").substr(start, F.lit(WINDOW)).alias("text"))
     rows = sorted(cut.collect(), key=lambda row: (str(row["id"]), row["n"], row["text"]))
     return train([row["text"] for row in rows], [row["label"] for row in rows])

@@ -51,21 +51,27 @@ def mix_sources(
     ``weights`` names the share of each source (a missing source gets none, ``""`` stands for null).
     Without it, shares follow each source's bytes to the power ``smoothing``: 1 leaves the mixture
     as it is, 0 makes all sources equal. The corpus keeps its size in bytes. Each document is used
-    a Poisson-distributed number of times around its source's rate, drawn from a hash of its id
-    and ``seed``; ``copy`` counts its uses from 1 and replaces an input column of that name. Rows
+    a Poisson-distributed number of times around its source's rate, drawn from a hash of its id, its
+    text and ``seed``; ``copy`` counts its uses from 1 and replaces an input column of that name. Rows
     come out in random order. A source without any text keeps rate 1.
+
+    Rows that share id and text are used equally often. Those without an id are drawn each by
+    itself, from their place in the table, so they only repeat a draw while its files stay the same.
     """
     checkpoint_dir(docs.sparkSession)
     rates = source_rates(docs, weights, smoothing, source_col, text_col).where("rate > 0")
     steps = broadcast_if_small(rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")))
-    draw = uniform(F.col(id_col), F.lit(seed))
+    place = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    own = F.xxhash64(docs[id_col], docs[text_col], place)
+    draw = uniform(F.col("_own"), F.lit(seed))
     repeated = (
-        docs.drop("copy")
+        docs.withColumn("_own", own)
+        .drop("copy")
         .join(steps, docs[source_col].eqNullSafe(steps["_source"]))
         .withColumn("_uses", F.size(F.filter("_steps", lambda step: step <= draw)))
         .where("_uses > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_uses"))))
         .drop("_source", "_steps", "_uses")
     )
-    order = F.xxhash64(F.col(id_col), F.col("copy"), F.lit(seed))
-    return repeated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    order = F.xxhash64(F.col("_own"), F.col("copy"), F.lit(seed))
+    return repeated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order", "_own")

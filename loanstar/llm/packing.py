@@ -174,8 +174,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, sequence_length: int = 1
     columns of ``docs`` are ignored.
     """
     checkpoint_dir(docs.sparkSession)
-    capacity = sequence_length // GRAIN
-    pieces = document_pieces(docs, tokenizer_dir, sequence_length, id_col, text_col).withColumn("size", F.ceil(F.col("length") / GRAIN).cast("int"))
+    capacity = max(1, sequence_length // GRAIN)
+    size = F.least(F.ceil(F.col("length") / GRAIN), F.lit(capacity)).cast("int")  # a piece of the full size has its sequence to itself
+    pieces = document_pieces(docs, tokenizer_dir, sequence_length, id_col, text_col).withColumn("size", size)
     pieces = pieces.withColumn("_hash", F.xxhash64("id", "start")).withColumn("_slice", F.shiftright("_hash", 64 - SLICE_BITS)).checkpoint()
     histogram = {row["size"]: row["count"] for row in pieces.groupBy("size").count().collect()}  # at most ``capacity`` rows
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.llm import exact_dedup, filter_audit, language_id, license_scan, mixing, packing, sentence_spans, sharding, simhash, suffix_dedup, warc
-from loanstar.session import work_dir
+from loanstar.session import store_rows, work_dir
 
 SHARDS = 40
 SEQUENCE_LENGTH = 1024
@@ -22,7 +22,7 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of them."""
     docs = documents(spark, sf_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     network = language_id.train_on(docs.where(~held_out))
     return language_id.predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), network).drop("text")
 
@@ -71,8 +71,8 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every page to WARC files, read them back and say how each page is archived."""
     path = work_dir(spark, f"archives-{uuid.uuid4().hex}")
     warc.write_warc(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
-    captures = warc.assemble_captures(warc.read_warc(spark, path).drop("payload"))
-    page_id = F.filter(F.col("metadata")[0]["fields"], lambda field: field["key"] == "id")[0]["value"].cast("long")
+    captures = warc.assemble_captures(store_rows(warc.read_warc(spark, path).drop("payload"), "records"))
+    page_id = F.filter(F.col("metadata")[0]["fields"], lambda field: field["key"] == "id")[0]["value"].try_cast("long")
     original = F.coalesce("refers_to", "record_id")  # a response stands for itself
     pages = captures.select("record_id", "type", original.alias("original"), "payload_bytes", "payload_digest", page_id.alias("page_id"))
     originals = pages.where("type = 'response'").select(

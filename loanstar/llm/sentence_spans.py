@@ -65,9 +65,9 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without the sentences of any repeated run but its first, and ``removed_sentences``.
 
     The first occurrence of a run is the one in the document with the smallest id, and there the
-    first in the text. A null text stays null; a text of repeated runs alone becomes empty. Rows
-    that share an id are treated as parts of one document: a run in both is kept in both. An input
-    column named ``removed_sentences`` is replaced.
+    first in the text. Null ids come last, and rows that share an id are ordered by a hash of their text;
+    rows that share both keep the same sentences. A null text stays null; a text of repeated runs alone
+    becomes empty. An input column named ``removed_sentences`` is replaced.
     """
 
     def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -86,11 +86,12 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pd.DataFrame([clean(t, set() if s is None else set(s)) for t, s in zip(texts, spans)], columns=["text", "removed"])
 
     rows = docs.drop("removed_sentences")
-    spans = rows.select(F.col(id_col).alias("_id"), F.explode(F.pandas_udf(hashed, "array<binary>")(with_text(rows, text_col))).alias("span"))
+    key = F.struct(rows[id_col].isNull().alias("unknown"), F.coalesce(rows[id_col], F.lit(0)).alias("id"), F.xxhash64(with_text(rows, text_col)).alias("text"))
+    spans = rows.select(key.alias("_id"), F.explode(F.pandas_udf(hashed, "array<binary>")(with_text(rows, text_col))).alias("span"))
     firsts = spans.groupBy("span").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last").select("span", "first")
     repeated = spans.join(firsts, "span").where(F.col("_id") > F.col("first")).groupBy("_id").agg(F.collect_set("span").alias("_spans"))
     cleaned = F.pandas_udf(without, "struct<text string, removed long>")(with_text(rows, text_col), F.col("_spans"))
-    marked = rows.join(repeated, rows[id_col] == repeated["_id"], "left").withColumn("_clean", cleaned)
+    marked = rows.join(repeated, key == repeated["_id"], "left").withColumn("_clean", cleaned)
     return marked.select(
         *[F.when(F.col(c).isNotNull(), F.col("_clean.text")).alias(c) if c == text_col else F.col(c) for c in rows.columns],
         F.col("_clean.removed").alias("removed_sentences"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loanstar.llm.tables import pair_tiles, with_text
 from loanstar.operators.components import connected_components
+from loanstar.operators.relational import hot_keys, salted_join
 from loanstar.session import checkpoint_dir
 
 BITS = 64
@@ -125,7 +126,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = labelled.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select(
+    smallest = smallest.withColumnRenamed("component", "_component")
+    found = salted_join(labelled, smallest, "component", "_component", hot_keys(labelled, "component")).select("fingerprint", "component_id")
+    joined = salted_join(prints, found.withColumnRenamed("fingerprint", "_print"), "fingerprint", "_print", hot_keys(prints, "fingerprint"))
+    return joined.select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

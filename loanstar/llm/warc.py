@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstar.operators.relational import hot_keys, salted_join
+from loanstar.session import store_rows
+
 LINE = "\r\n"
 #: Repeated payloads from this size on are archived once; later captures refer to the first.
 REVISIT_BYTES = 100
@@ -42,45 +46,54 @@ def write_warc(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z",
 
     Null payloads are empty. Of equal payloads of ``REVISIT_BYTES`` or more, the page with the
     smallest id is archived in full; the others become revisit records that refer to it. The
-    metadata record carries the page's id. Blanks and control characters in a URL are
-    percent-encoded; a null URL becomes ``about:blank``. Other columns are ignored.
+    metadata record carries the page's id. Every row has records of its own, also if its id is null
+    (which counts as the highest) or repeated; of rows with the smallest id, one is archived in full. Blanks
+    and control characters in a URL are percent-encoded; a null URL becomes ``about:blank``. Other
+    columns are ignored.
     """
     payload = F.coalesce(pages[payload_col].cast("string"), F.lit(""))
     plain_url = F.coalesce(pages[url_col].cast("string"), F.lit("about:blank"))
     for char in " \r\n\t":
         plain_url = F.replace(plain_url, F.lit(char), F.lit(f"%{ord(char):02X}"))
-    rows = pages.select(pages[id_col].alias("id"), plain_url.alias("url"), payload.alias("payload"))
-    digests = rows.select("id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("bytes")).where(F.col("bytes") >= REVISIT_BYTES)
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    revisits = digests.join(firsts, "digest").where("id > first_id").select("id", "first_id").distinct()
-
-    def name(kind: str, key: str) -> Column:
-        return F.concat(F.lit(f"<urn:sha256:{kind}-"), F.sha2(F.coalesce(F.col(key).cast("string"), F.lit("")), 256), F.lit(">"))
-
-    again = F.col("first_id").isNotNull()
+    numbered = pages.select(F.monotonically_increasing_id().alias("row"), pages[id_col].alias("id"), plain_url.alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = store_rows(numbered, "pages")  # fixes the rows' numbers, by which records refer to each other
+    digests = rows.where(F.octet_length("payload") >= REVISIT_BYTES).select("row", "id", "digest")
+    key = F.struct(F.col("id").isNull().alias("unknown"), "id", "row")
+    firsts = digests.groupBy(F.col("digest").alias("_digest")).agg(F.min(key).alias("first"), F.count("*").alias("uses")).where("uses > 1")
+    revisits = salted_join(digests, firsts, "digest", "_digest", hot_keys(digests, "digest")).where("row <> first.row").select("row", "first")
+
+    def name(kind: str, of: str = "") -> Column:
+        parts = F.concat_ws("-", F.col(f"{of}id").cast("string"), F.col(f"{of}row").cast("string"))
+        return F.concat(F.lit(f"<urn:sha256:{kind}-"), F.sha2(parts, 256), F.lit(">"))
+
+    again = F.col("first").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), F.octet_length("payload").cast("string"), F.lit(LINE * 2))
-    digest = F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.sha2("payload", 256))
-    capture, concurrent = name("capture", "id"), F.concat(F.lit("WARC-Concurrent-To: "), name("capture", "id"))
+    digest = F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"))
+    capture, concurrent = name("capture"), F.concat(F.lit("WARC-Concurrent-To: "), name("capture"))
     answer = "application/http;msgtype=response"
-    refers = F.concat(F.lit("WARC-Refers-To: "), name("capture", "first_id"))
+    refers = F.concat(F.lit("WARC-Refers-To: "), name("capture", "first."))
     full = _record("response", capture, F.col("url"), date, answer, F.concat(http, F.col("payload")), digest)
     short = _record("revisit", capture, F.col("url"), date, answer, http, digest, F.lit(f"WARC-Profile: {REVISIT_PROFILE}"), refers)
     asked = F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{LINE * 2}"))
-    request = _record("request", name("request", "id"), F.col("url"), date, "application/http;msgtype=request", asked, concurrent)
+    request = _record("request", name("request"), F.col("url"), date, "application/http;msgtype=request", asked, concurrent)
     fields = F.concat(F.lit("id: "), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(LINE))
-    metadata = _record("metadata", name("metadata", "id"), F.col("url"), date, "application/warc-fields", fields, concurrent)
-    records = rows.join(revisits, "id", "left").select(F.explode(F.array(request, F.when(again, short).otherwise(full), metadata)).alias("value"))
+    metadata = _record("metadata", name("metadata"), F.col("url"), date, "application/warc-fields", fields, concurrent)
+    records = rows.join(revisits, "row", "left").select(F.explode(F.array(request, F.when(again, short).otherwise(full), metadata)).alias("value"))
     records.write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
-    """The records of one archive, plain or gzipped, in order."""
-    data, at = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive, 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        header = _fields(data[at:end])
-        start, at = end + 4, end + 4 + int(header["content-length"])
-        block, fields = data[start:at], {}
+    """The records of one archive, plain or gzipped, in order. One record at a time is unpacked."""
+    packed = io.BytesIO(archive)
+    data = gzip.GzipFile(fileobj=packed) if archive[:2] == b"\x1f\x8b" else packed
+    while line := data.readline():
+        if not line.startswith(b"WARC/"):  # the blank lines behind a record
+            continue
+        lines = [line]
+        while (line := data.readline()).strip():
+            lines.append(line)
+        header = _fields(b"".join(lines))
+        block, fields = data.read(int(header["content-length"])), {}
         if header["warc-type"] == "metadata":
             fields = _fields(b"\r\n" + block)
         elif header.get("content-type", "").startswith("application/http"):

@@ -1,7 +1,9 @@
 """Document fingerprints by winnowing: local minima of k-gram hashes, with their positions.
 
 From every window of consecutive k-gram hashes the smallest is kept, the rightmost of equal ones.
-Two texts that share a run of ``gram + window - 1`` code points therefore share a kept hash.
+Two texts that share a run of ``gram + window - 1`` code points therefore share a kept hash. Short texts
+have narrower windows. What a wide window keeps, a narrow one keeps too, so the wider of two texts' windows
+counts for them.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAM = 16
+GRAM = 8
+#: The widest window, and how many windows a text with a narrower one is long at least.
 WINDOW = 64
+WINDOWS = 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -34,17 +38,22 @@ def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def window_for(length: int, widest: int = WINDOW) -> int:
+    """The window for a text: the largest power of two that fits it ``WINDOWS`` times, within 1 and ``widest``."""
+    return min(widest, 1 << max(0, (length // WINDOWS).bit_length() - 1))
+
+
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
     """Kept k-grams in text order, each as one number: hash in the upper 32 bits, position in the lower.
 
-    A text shorter than ``gram`` is one k-gram; the empty text has none.
+    ``window`` is the widest window; see :func:`window_for`. A text shorter than ``gram`` is one k-gram; the empty text has none.
     """
     points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     if not len(points):
         return points
     hashes = over_runs(points, min(gram, len(points)), mix) * MULTIPLIER
     from_end = LOW_HALF - np.arange(len(hashes), dtype=np.uint64)  # makes the rightmost of equal hashes the smallest
-    lowest = over_runs((hashes & ~LOW_HALF) | from_end, min(window, len(hashes)), np.minimum)
+    lowest = over_runs((hashes & ~LOW_HALF) | from_end, min(window_for(len(points), window), len(hashes)), np.minimum)
     kept = lowest[np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))]
     return kept ^ LOW_HALF  # turns the number from the end back into the position
 

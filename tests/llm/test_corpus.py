@@ -18,11 +18,11 @@ from loanstar.llm import language_id, mixing, packing, queries, sharding, warc,
 
 def test_winnowing_keeps_the_rightmost_minimum_of_each_window():
     draw = random.Random(2)
-    for size in (1, 5, 16, 17, 79, 80, 500):
+    for size in (1, 5, 16, 17, 79, 80, 500, 5000):
         text = "".join(draw.choices("ab", k=size))
-        hashes = winnowing.over_runs(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64), min(16, size), winnowing.mix) * winnowing.MULTIPLIER
+        hashes = winnowing.over_runs(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64), min(winnowing.GRAM, size), winnowing.mix) * winnowing.MULTIPLIER
         top = (hashes >> np.uint64(32)).tolist()
-        window = min(64, len(top))
+        window = min(winnowing.window_for(size), len(top))
         kept = sorted({max(range(i, i + window), key=lambda j: (-top[j], j)) for i in range(len(top) - window + 1)})
         assert winnowing.winnow(text).tolist() == [top[j] << 32 | j for j in kept]
 
