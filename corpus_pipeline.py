@@ -18,11 +18,16 @@ SEQUENCE_LENGTH = 1024
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter. All others stay, also if no document is labelled to learn languages from."""
-    network = language_id.train_on(docs)
+    """Label each document with the language that its text is in; drop those without a letter, which have none.
+
+    The network learns from the labels that are there and then replaces them all, so missing and wrong ones
+    are mended. If no document has a label, there is nothing to learn from and ``lang`` stays null.
+    """
+    written = docs.where(language_id.has_letter(docs))
+    network = language_id.train_on(written)
     if network is None:
-        return docs.where(language_id.has_letter(docs))
-    return language_id.predict_languages(docs, network).where("score > 0").select(docs.columns)
+        return written
+    return language_id.predict_languages(written, network).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
