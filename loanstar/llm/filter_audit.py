@@ -29,8 +29,15 @@ FILTERS = "ABCDE"
 SHARD_ENTRIES = 1 << 17
 
 
-def word_codes(words: list[bytes], seed: int) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w, seed) for w in words], dtype=np.uint64).view(np.int64)
+class Codes(dict):
+    """The code of each word asked for, as an unsigned number."""
+
+    def __init__(self, seed: int):
+        self.seed = seed
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = xxhash.xxh64_intdigest(word, self.seed)
+        return code
 
 
 def word_dictionary(texts: DataFrame, seed: int) -> DataFrame:
@@ -38,8 +45,11 @@ def word_dictionary(texts: DataFrame, seed: int) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = list({w for text in batch.column("text") for w in text.as_py().encode().split()})
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(word_codes(words, seed))], ["word", "code"])
+            words: set[bytes] = set()
+            for text in batch.column("text"):
+                words.update(text.as_py().encode().split())
+            codes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array(codes.view(np.int64))], ["word", "code"])
 
     return texts.select("text").mapInArrow(listed, "word binary, code long").distinct()
 
@@ -60,18 +70,17 @@ def term_shards(texts: DataFrame, seed: int) -> DataFrame:
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, starts, places, counts, vocabulary = 0, [0], array("q"), array("i"), {}
+            first, starts, codes, counts, code_of = 0, [0], array("Q"), array("i"), Codes(seed)
             for number, text in enumerate(batch.column("text"), 1):
                 row = Counter(text.as_py().encode().split())
-                places.extend(vocabulary.setdefault(w, len(vocabulary)) for w in row)
+                codes.extend(map(code_of.__getitem__, row))
                 counts.extend(row.values())
                 starts.append(len(counts))
                 if len(counts) >= SHARD_ENTRIES or number == batch.num_rows:
-                    codes = word_codes(list(vocabulary), seed)[np.frombuffer(places, dtype=np.int64)]
                     docs = pa.ListArray.from_arrays(pa.array([0, number - first], pa.int32()), batch.column("doc").slice(first, number - first))
-                    rows = [docs, pa.array([starts], pa.list_(pa.int64())), pa.array([codes], pa.list_(pa.int64())), pa.array([np.frombuffer(counts, dtype=np.int32)], pa.list_(pa.int32()))]
+                    rows = [docs, pa.array([starts], pa.list_(pa.int64())), pa.array([np.frombuffer(codes, dtype=np.int64)], pa.list_(pa.int64())), pa.array([np.frombuffer(counts, dtype=np.int32)], pa.list_(pa.int32()))]
                     yield pa.RecordBatch.from_arrays(rows, ["docs", "starts", "codes", "counts"])
-                    first, starts, places, counts, vocabulary = number, [0], array("q"), array("i"), {}
+                    first, starts, codes, counts, code_of = number, [0], array("Q"), array("i"), Codes(seed)
 
     kind = texts.schema["doc"].dataType.simpleString()
     return texts.select("doc", "text").mapInArrow(shards, f"docs array<{kind}>, starts array<long>, codes array<long>, counts array<int>")
