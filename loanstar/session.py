@@ -61,5 +61,5 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def store_rows(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the work folder as Parquet and read back, for results that are used more than once."""
     path = work_dir(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
