@@ -16,6 +16,7 @@ from loanstar.functions.measures import (
     safe_divide,
     sum_or_zero,
     surrogate_key,
+    utc_date,
     year_month,
 )
 from loanstar.functions.text import is_blank, normalize_code, snake_case_name, title_case, to_text, trim_text
@@ -46,5 +47,6 @@ __all__ = [
     "to_int",
     "to_text",
     "trim_text",
+    "utc_date",
     "year_month",
 ]

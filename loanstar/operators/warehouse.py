@@ -86,7 +86,7 @@ def dim_customers(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def dim_branches(clean: DataFrame) -> DataFrame:
+def dim_branches(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Branch dimension over cleaned branches: usable keys and an MD5 surrogate key."""
     return drop_blank_keys(clean, "branch_id").select(
         surrogate_key(F.col("branch_id")).alias("branch_id_sur"),
@@ -97,6 +97,7 @@ def dim_branches(clean: DataFrame) -> DataFrame:
         "manager_name",
         "opened_date",
         "branch_type",
+        *keep,
     )
 
 

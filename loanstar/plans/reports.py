@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.operators import (
-    cashflow, cleaning, current_state, datasets, drift, entities, exposure, history, lineage, portfolio, quality, sketches, warehouse,
+    cashflow, cleaning, current_state, datasets, drift, entities, exposure, history, lineage, point_in_time, portfolio, quality, sketches, warehouse,
 )
 from loanstar.operators.relational import union_by_name
 from loanstar.plans.warehouse import build_loan_fact, report_mart, star_schema
@@ -46,6 +46,13 @@ def assign_ml_split(spark: SparkSession, staging_dir: str, as_of=None) -> DataFr
     return datasets.split_counts(report_mart(spark, staging_dir), as_of)
 
 
+def build_point_in_time_training_set(spark: SparkSession, staging_dir: str, months: int = 6) -> DataFrame:
+    """Loans as first delivered, labelled by their arrears ``months`` after disbursement."""
+    return point_in_time.training_rows(
+        staging.read_loans(spark, staging_dir), staging.read_borrowers(spark, staging_dir), staging.read_branches(spark, staging_dir), months
+    )
+
+
 # Portfolio reports over the mart -------------------------------------------------------------
 
 

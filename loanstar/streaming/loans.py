@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanstar.functions import utc_date
 from loanstar.operators import cleaning, current_state, warehouse
 from loanstar.sources.store import TableStore
 
@@ -179,16 +180,11 @@ def read_branch_defaults(branch_deltas: ChangelogTable) -> DataFrame:
 # Daily load totals ------------------------------------------------------------------------------
 
 
-def load_date(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
-
-
 def daily_pair_updates(stream: DataFrame) -> DataFrame:
     """Per (load day, cleaned loan key): rows and amount disbursed so far."""
     clean = cleaning.clean_loans(stream, strict=False, keep=("loaded_at",))
     key = F.coalesce(F.col("loan_id"), F.lit(""))
-    return clean.groupBy(load_date(F.col("loaded_at")).alias("load_date"), key.alias("loan_key")).agg(
+    return clean.groupBy(utc_date(F.col("loaded_at")).alias("load_date"), key.alias("loan_key")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("loan_amount").alias("disbursed")
     )
 

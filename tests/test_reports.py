@@ -48,6 +48,7 @@ PLAIN = [
     "month_end_portfolio_trend",
     "collections_worklist",
     "branch_concentration_report",
+    "build_point_in_time_training_set",
 ]
 DATED = ["expected_installment_inflow", "ml_set_drift_report", "vintage_default_curve", "build_training_set", "build_testing_set", "training_set_without_leaky_columns", "assign_ml_split", "borrower_age_band_default_rates"]
 
@@ -65,6 +66,7 @@ def test_dated_report_matches_reference_sql(spark, small_dir, name):
 ODD = [
     "latest_loan_state", "duplicate_key_report", "profile_raw_columns", "orphan_loan_report", "borrower_history_dimension",
     "loan_correction_log", "month_end_portfolio_trend", "collections_worklist", "branch_concentration_report",
+    "build_point_in_time_training_set",
 ]
 
 
