@@ -26,6 +26,7 @@ from itertools import count
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
@@ -86,16 +87,19 @@ class TableStore:
         name: str,
         partition_by: tuple[str, ...] = (),
         meta: dict | None = None,
+        folder: str | None = None,
     ) -> StagedVersion:
         """Write ``df`` as a new, not yet visible version. A table has one such version at a time.
 
+        ``folder`` names one that the current version doesn't use, in place of the lowest.
+
         With ``partition_by`` the rows are first brought together by partition value, so that not every
         task writes a small file for every value. Adaptive execution splits large values into tasks of
         its advisory size and merges small ones; keep it on for this.
         """
         kept = self._versions(layer, name)[-max(1, self.keep - 1) :]
         used = {folder for version in kept for folder in version["segments"]}
-        folder = next(str(n) for n in count() if str(n) not in used)
+        folder = folder or next(str(n) for n in count() if str(n) not in used)
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -159,6 +163,14 @@ class TableStore:
         """The folders that the current version reads."""
         return self.meta(layer, name).get("segments", [])
 
+    def folders(self, layer: str, name: str) -> set[str]:
+        """Every folder of a table that holds rows, whether or not a version still reads it."""
+        try:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.table_dir(layer, name))
+        except AnalysisException:
+            return set()
+        return {row[0] for row in files.select(F.regexp_extract("path", f"/{VERSION}=([^/]+)/", 1)).distinct().collect()}
+
     def exists(self, layer: str, name: str) -> bool:
         """True once a version of the table has been committed."""
         return bool(self.segments(layer, name))
