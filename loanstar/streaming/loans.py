@@ -208,12 +208,17 @@ def read_daily_totals(pairs: ChangelogTable) -> DataFrame:
 
 
 def first_arrears(stream: DataFrame, threshold: int) -> DataFrame:
-    """Per loan, the earliest load time of a row with ``threshold`` days past due or more, and the most days at that time."""
+    """Per loan, the earliest load time of a row with ``threshold`` days past due or more, and the most days at that time.
+
+    ``is_new`` tells that no earlier micro-batch had such a row. All rows of a micro-batch share its
+    timestamp, which a replay repeats, so a loan is new while the first and the last one are the same.
+    """
     clean = cleaning.clean_loans(stream, strict=False, keep=("loaded_at",))
     hits = clean.where((F.col("days_past_due") >= threshold) & (F.col("loan_id") != ""))
     earliest = F.min(F.struct(F.col("loaded_at").isNull().alias("undated"), "loaded_at", (-F.col("days_past_due")).alias("days")))
-    return hits.groupBy("loan_id").agg(earliest.alias("first")).select(
-        "loan_id", F.col("first.loaded_at").alias("alert_loaded_at"), (-F.col("first.days")).cast("decimal(6,2)").alias("days_past_due")
+    seen = hits.withColumn("seen_at", F.current_timestamp())
+    return seen.groupBy("loan_id").agg(earliest.alias("first"), (F.min("seen_at") == F.max("seen_at")).alias("is_new")).select(
+        "loan_id", F.col("first.loaded_at").alias("alert_loaded_at"), (-F.col("first.days")).cast("decimal(6,2)").alias("days_past_due"), "is_new"
     )
 
 
@@ -221,14 +226,13 @@ def run_arrears_alerts(stream: DataFrame, alert_state: ChangelogTable, alerts: C
     """Emit one alert per loan the first time it reaches ``threshold`` days; keep the corrected first time.
 
     Each micro-batch sends the loans that no earlier one has alerted, then stores the first load time of
-    all loans it touched. A batch replayed in between sends nothing again.
+    all loans it touched. A batch replayed in between sends nothing again. Stored rows are never read.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        known = alert_state.latest()
-        alerts.write(batch if known is None else batch.join(known.select("loan_id"), "loan_id", "left_anti"), batch_id)
-        alert_state.write(batch, batch_id)
+        alerts.write(batch.where("is_new").drop("is_new"), batch_id)
+        alert_state.write(batch.drop("is_new"), batch_id)
         batch.unpersist()
 
     _foreach(first_arrears(stream, threshold), handle, checkpoint)
