@@ -281,3 +281,13 @@ def test_mart_changes_name_the_columns(spark, small_dir):
     assert found == {loans[0]: ("changed", 1, 2, []), loans[1]: ("removed", 1, 0, None), loans[2]: ("changed", 1, 1, ["region", "loan_product"])}
     assert {r["loan_id"]: r["change"] for r in changes.mart_changes(new, mart).collect()}[loans[1]] == "added"
     assert changes.mart_changes(mart, mart).isEmpty()
+
+
+def test_merges_write_each_row_a_few_times_only():
+    merges, written = [], 0
+    for _ in range(2000):
+        left = incremental._segments_left(merges)
+        merges = [*merges[:left], sum(merges[left:]) + 1]
+        written += merges[-1]
+    assert sum(merges) == 2000 and len(merges) < 3 * incremental.MERGE_COMPACT_AFTER
+    assert written < 3 * 2000

@@ -316,3 +316,12 @@ def test_a_table_with_one_slice_value_is_read_in_parallel(spark):
     sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 80
     assert back.exceptAll(keys).count() == 0 and back.count() == 503
+
+
+def test_an_append_reads_the_state_once(spark, scratch_dir, monkeypatch):
+    store = TableStore(spark, scratch_dir)
+    store.append(spark.range(2).toDF("x"), "s", "t")
+    reads, read = [], TableStore._state
+    monkeypatch.setattr(TableStore, "_state", lambda self: reads.append(1) or read(self))
+    store.append(spark.range(3).toDF("x"), "s", "t")
+    assert len(reads) == 1 and store.read("s", "t").count() == 5
