@@ -37,8 +37,8 @@ def erase_borrowers(spark: SparkSession, store: TableStore, customer_ids: DataFr
     """Erase the borrowers in the column ``customer_id`` of ``customer_ids``, in whatever spelling, from every table.
 
     Their rows leave the staged borrowers; their staged loans stay without borrower and officer's note.
-    The warehouse tables and the borrowers' history are built anew from that. All is written as often as
-    the store keeps versions, so that nothing is left in superseded ones either. If a run stops, run it
+    The warehouse tables and the borrowers' history are built anew from that. Then the rows of superseded
+    versions are dropped from storage, and these versions show the current rows. If a run stops, run it
     again: it ends the same, and erasing twice changes no row. Ids are never logged.
 
     ``customer_ids`` must not be read from the store, which changes meanwhile. Malformed records that were
@@ -48,16 +48,10 @@ def erase_borrowers(spark: SparkSession, store: TableStore, customer_ids: DataFr
     erased = warehouse.drop_blank_keys(customer_ids.select(normalize_code(F.col("customer_id")).alias("_erased")), "_erased").distinct()
     before = {table: store.row_count(*table) if store.exists(*table) else 0 for table in TABLES}
     rewrite = {"customers": without_borrowers, "loans": without_borrowers_of_loans}
-    old = {name: store.folders(refresh.STAGING, name) for name in rewrite}
-    for _ in range(max(2, store.keep)):
-        staged = [store.stage(erase(store.read(refresh.STAGING, name), erased), refresh.STAGING, name) for name, erase in rewrite.items()]
-        store.commit_all([(version, None) for version in staged])
-        for version in staged:
-            old[version.name].discard(version.folder)
-        refresh.transform_staged_tables(spark, store, as_of, strict)
-        store.replace(history.borrower_history(store.read(refresh.STAGING, "customers")), *HISTORY)
-    for name, folders in old.items():  # left by rows that were appended load by load
-        for folder in sorted(folders):
-            store.commit(store.stage(store.read(refresh.STAGING, name), refresh.STAGING, name, folder=folder))
+    staged = [store.stage(erase(store.read(refresh.STAGING, name), erased), refresh.STAGING, name) for name, erase in rewrite.items()]
+    store.commit_all([(version, None) for version in staged])
+    refresh.transform_staged_tables(spark, store, as_of, strict)
+    store.replace(history.borrower_history(store.read(refresh.STAGING, "customers")), *HISTORY)
+    store.drop_old_rows([table for table in TABLES if table != (refresh.STAGING, "location")])
     rows = [(".".join(table), before[table], store.row_count(*table)) for table in TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

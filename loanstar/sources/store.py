@@ -157,6 +157,19 @@ class TableStore:
         staged = self.stage(df, layer, name, meta=meta, folder=self._free_folder(versions))
         return self._publish(state, [(staged, (versions[-1]["segments"] if versions else []) + [staged.folder])])
 
+    def drop_old_rows(self, tables: list[tuple[str, str]]) -> None:
+        """Leave no row of the tables in storage but their current ones, which earlier versions then show too."""
+        state = self._state()
+        for layer, name in tables:
+            versions = state["tables"][f"{layer}.{name}"]
+            versions[:] = [{**versions[-1], "version": version["version"]} for version in versions]
+        self._write_state(state["number"] + 1, state["tables"])
+        for layer, name in tables:
+            current = state["tables"][f"{layer}.{name}"][-1]
+            nothing = self.read_segments(layer, name, current["segments"], _schema(current)).limit(0)
+            for folder in sorted(self.folders(layer, name) - set(current["segments"])):
+                self.stage(nothing, layer, name, folder=folder)
+
     def versions(self, layer: str, name: str) -> list[int]:
         """The versions that can be read, oldest first."""
         return [version["version"] for version in self._versions(layer, name)]

@@ -325,3 +325,13 @@ def test_an_append_reads_the_state_once(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(TableStore, "_state", lambda self: reads.append(1) or read(self))
     store.append(spark.range(3).toDF("x"), "s", "t")
     assert len(reads) == 1 and store.read("s", "t").count() == 5
+
+
+def test_dropped_rows_are_in_no_folder(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.append(spark.range(5).toDF("x"), "s", "t")
+    store.append(spark.range(5).toDF("x"), "s", "t")
+    store.replace(spark.range(3).toDF("x"), "s", "t")
+    store.drop_old_rows([("s", "t")])
+    assert sorted(store.read_segments("s", "t", [folder]).count() for folder in store.folders("s", "t")) == [0, 0, 3]
+    assert [store.read("s", "t", version=v).count() for v in store.versions("s", "t")] == [3, 3]
