@@ -11,7 +11,6 @@ k-gram is joined to one text, whose suffix array puts equal strings side by side
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loanstar.llm.tables import pair_tiles, with_text
 from loanstar.llm.winnowing import LOW_HALF, MULTIPLIER, mix, over_runs
-from loanstar.session import work_dir
+from loanstar.session import store_rows
 
 GRAM = 100
 #: The most passages of a k-gram whose suffixes are sorted with as many others at once.
@@ -188,11 +187,9 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
                 found.append([{"passage": m["passage"], "first": a, "end": b} for m, mark in zip(members, marks) for a, b in _as_runs(mark)])
             yield pd.Series(found)
 
-    folder = work_dir(texts.sparkSession, f"passages-{uuid.uuid4().hex}")
-    file_passages(texts, length).write.parquet(folder)
-    filed = texts.sparkSession.read.parquet(folder)
+    filed = store_rows(file_passages(texts, length), "passages")
     shared = filed.groupBy("gram").agg(F.count("*").alias("uses")).where("uses > 1").select("gram")
-    passages = filed.join(shared, "gram").checkpoint()
+    passages = store_rows(filed.join(shared, "gram"), "shared-passages")
 
     kinds = passages.groupBy("gram", "passage").agg(F.count("*").alias("uses"), F.min(F.struct("id", "start", "size", "ahead")).alias("example")).checkpoint()
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("uses").alias("fewest")).where("kinds > 1 and fewest = 1")

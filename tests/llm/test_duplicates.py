@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 import xxhash
 
 from loanstar.llm import exact_dedup, sentence_spans, simhash, suffix_dedup
+from loanstar.session import work_dir
 
 
 def normalised(text):
@@ -118,3 +120,11 @@ def test_repeated_strings_of_rows_without_an_id_of_their_own(spark, texts):
 def test_empty_tables(no_docs):
     for find in (exact_dedup.exact_duplicates, simhash.near_duplicates, sentence_spans.remove_repeated_spans, suffix_dedup.remove_repeated_strings):
         assert find(no_docs).count() == 0
+
+
+def test_stored_passages_are_compressed(spark, docs):
+    folder = work_dir(spark).removeprefix("file:")
+    known = set(os.listdir(folder))
+    suffix_dedup.remove_repeated_strings(docs)
+    passages = [n for n in set(os.listdir(folder)) - known if "passages" in n]
+    assert len(passages) == 2 and all(any(".zstd." in f for f in os.listdir(f"{folder}/{n}")) for n in passages)
