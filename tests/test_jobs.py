@@ -61,6 +61,20 @@ def test_merge_batches_in_any_order_equals_latest_state(spark, small_dir, scratc
     assert_same_bag(incremental.read_current_loans(store), reference_sql("latest_loan_state"), small_dir)
 
 
+def test_many_loan_files_are_merged_at_once(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_COMPACT_AFTER", 2)
+    loans = staging.read_loans(spark, small_dir)
+    files = sorted(r[0] for r in loans.select("filename").distinct().collect())
+    store = TableStore(spark, scratch_dir)
+    assert incremental.merge_loan_batch(store, loans.where(F.col("filename") == files[1]), files[1])
+    before = store.current_version(incremental.CURRENT, "loans")
+    assert incremental.merge_loan_files(store, loans, [*files, files[0]]) == [files[0], *files[2:]]
+    assert store.current_version(incremental.CURRENT, "loans") == before + 1
+    assert incremental.merge_loan_files(store, loans, files) == []
+    assert not incremental.merge_loan_batch(store, loans.where(F.col("filename") == files[0]), files[0])
+    assert_same_bag(incremental.read_current_loans(store), reference_sql("latest_loan_state"), small_dir)
+
+
 def test_incremental_refresh_equals_full_rebuild(spark, small_dir, scratch_dir):
     tables = [staging.read_loans(spark, small_dir), staging.read_borrowers(spark, small_dir), staging.read_branches(spark, small_dir)]
     first = [t.where(F.col("filename") == t.agg(F.min("filename")).first()[0]) for t in tables]
